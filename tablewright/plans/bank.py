@@ -21,7 +21,7 @@ from tablewright.operators.joins import left_join_hot_right
 from tablewright.operators.quality import Validation, duplicates, null_violations
 from tablewright.operators.sampling import sample_n
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
-from tablewright.plans.common import RUN_DATE, Run, load_table, most_common, year_range
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, Run, load_table, most_common, year_range
 
 # Suffix of the payee account built from an order id for sampled payments.
 PAYEE_ACCOUNT_SUFFIX = "00000123456"
@@ -331,3 +331,92 @@ def run_bank_sample_transactions(
         keyed = with_identity(rows, "transaction_id", "detail_id", after=int(last), check_order=False)
         wh.append("transactions", keyed.select("transaction_id", *TRANSACTION_COLUMNS), token)
     return rows.drop("detail_id")
+
+
+# -- DuckDB statements of the packaged runs -------------------------------------------
+BANK_CLIENTS_SQL = f"""
+SELECT person_id AS client_id,
+       CASE WHEN strpos(contact_name, ' ') = 0 THEN '' ELSE split_part(contact_name, ' ', 1) END AS first_name,
+       CASE WHEN strpos(contact_name, ' ') = 0 THEN contact_name
+            ELSE substr(contact_name, strpos(contact_name, ' ') + 1) END AS last_name,
+       city,
+       CASE WHEN strpos(contact_name, ' ') = 0 THEN '' ELSE split_part(contact_name, ' ', 1) END || '.' ||
+       CASE WHEN strpos(contact_name, ' ') = 0 THEN contact_name
+            ELSE substr(contact_name, strpos(contact_name, ' ') + 1) END || '@bank.example' AS email,
+       phones[1] AS phone
+FROM ({CURRENT_PERSONS_SQL}) p
+WHERE person_id IN (SELECT customer_id FROM order_headers
+                    WHERE ordered_on >= DATE '2013-01-01' AND ordered_on < DATE '2014-01-01')
+"""
+
+OPENED_ACCOUNTS_SQL = """
+WITH v AS (
+  SELECT * FROM accounts
+  WHERE length(number) <= 16 AND (person_id IS NULL OR person_id IN (SELECT person_id FROM persons))),
+f AS (SELECT rtrim(number) AS n, min(account_id) AS account_id FROM v GROUP BY rtrim(number))
+SELECT account_id, person_id AS client_id, COALESCE(opened_on, DATE '2014-07-01') AS opened_on, type, number, balance
+FROM v WHERE account_id IN (SELECT account_id FROM f)
+"""
+
+SAMPLED_TRANSACTIONS_SQL = f"""
+WITH h AS ({CURRENT_ORDER_HEADERS_SQL}),
+c AS (SELECT DISTINCT ON (detail_id) * FROM order_details WHERE order_id IN (SELECT order_id FROM h)),
+s AS (SELECT * FROM c ORDER BY md5('42:' || CAST(detail_id AS VARCHAR)), detail_id LIMIT 10)
+SELECT CAST(1 AS BIGINT) AS account_id, h.ordered_on AS paid_on, h.ship_name AS payee,
+       CAST(s.order_id AS VARCHAR) || '00000123456' AS payee_account, h.ship_city AS payee_city,
+       h.ship_address AS payee_address, CAST(NULL AS VARCHAR) AS purpose,
+       CAST(s.quantity * s.unit_price AS DECIMAL(18,2)) AS amount
+FROM s JOIN h ON s.order_id = h.order_id
+"""
+
+CLIENT_ACCOUNTS_SQL = f"""
+SELECT p.person_id, p.first_name, p.last_name, p.city, p.email, a.account_id, a.type, a.number, a.balance
+FROM ({CURRENT_PERSONS_SQL}) p JOIN accounts a ON a.person_id = p.person_id
+"""
+
+CREDITED_ACCOUNTS_SQL = f"""
+WITH cur AS ({CURRENT_PERSONS_SQL}),
+top AS (SELECT city FROM cur WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 1),
+own AS (SELECT person_id FROM cur WHERE rtrim(city) ILIKE rtrim((SELECT city FROM top)))
+SELECT account_id, person_id, opened_on, type, number,
+       CAST(CASE WHEN person_id IN (SELECT person_id FROM own) AND month(opened_on) = 6
+                 THEN balance + 500 ELSE balance END AS DECIMAL(18,2)) AS balance
+FROM accounts
+"""
+
+CLIENT_ACTIVITY_SQL = f"""
+SELECT p.person_id, p.first_name || ' ' || p.last_name AS full_name, p.city, p.email, p.phones[1] AS phone,
+       a.account_id, a.type, a.number, a.balance, t.payment_id, t.payee, t.payee_account, t.amount
+FROM ({CURRENT_PERSONS_SQL}) p
+LEFT JOIN accounts a ON a.person_id = p.person_id
+LEFT JOIN (SELECT DISTINCT ON (payment_id) * FROM payments) t ON t.account_id = a.account_id
+"""
+
+ACCOUNT_SUMMARY_SQL = f"""
+SELECT full_name, city, phone, COALESCE(number, 'N/A') AS account,
+       COALESCE(CAST(balance AS VARCHAR), 'N/A') AS balance,
+       COALESCE(CAST(CAST(SUM(amount) AS DECIMAL(38,2)) AS VARCHAR), 'N/A') AS total
+FROM ({CLIENT_ACTIVITY_SQL}) x
+GROUP BY full_name, city, phone, number, balance
+"""
+
+ERASED_CLIENTS_SQL = """
+WITH gone AS (SELECT account_id FROM accounts WHERE person_id IN (20001))
+SELECT 'persons' AS "table", (SELECT count(*) FROM persons) AS rows_before,
+       (SELECT count(*) FROM persons WHERE person_id NOT IN (20001)) AS rows_after
+UNION ALL
+SELECT 'accounts', (SELECT count(*) FROM accounts),
+       (SELECT count(*) FROM accounts WHERE person_id IS NULL OR person_id NOT IN (20001))
+UNION ALL
+SELECT 'payments', (SELECT count(*) FROM payments),
+       (SELECT count(*) FROM payments WHERE account_id IS NULL OR account_id NOT IN (SELECT account_id FROM gone))
+"""
+
+LOADED_PAYMENTS_SQL = """
+SELECT payment_id AS transaction_id, account_id, paid_on, payee, payee_account, payee_city, payee_address, purpose, amount
+FROM (SELECT DISTINCT ON (payment_id) * FROM payments) p
+WHERE coalesce(length(payee), 0) <= 50 AND coalesce(length(payee_account), 0) <= 50
+  AND coalesce(length(payee_city), 0) <= 50 AND coalesce(length(payee_address), 0) <= 50
+  AND coalesce(length(purpose), 0) <= 200
+  AND (account_id IS NULL OR account_id IN (SELECT account_id FROM accounts))
+"""

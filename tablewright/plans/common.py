@@ -99,3 +99,14 @@ def most_common(df: DataFrame, column: str, rank: int = 1):
         .collect()
     )
     return top[rank - 1][0] if len(top) >= rank else None
+
+
+# -- DuckDB statements of what the packaged runs return ---------------------------
+# They read the raw tables as views under their own names, and restate each
+# job's rules in SQL, so tests can compare the Spark result with them.
+CURRENT_PERSONS_SQL = (
+    "SELECT * FROM persons QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY modified_at DESC) = 1"
+)
+CURRENT_ORDER_HEADERS_SQL = (
+    "SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC) = 1"
+)

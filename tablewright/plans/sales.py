@@ -18,7 +18,7 @@ from tablewright.functions.text import equals_ci, like_ci, text_key
 from tablewright.operators.change import lost_keys
 from tablewright.operators.quality import Validation, duplicates, key_violations, orphans
 from tablewright.operators.versions import current_order_headers
-from tablewright.plans.common import Run, load_table, year_range
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, Run, load_table, year_range
 
 # Year the packaged runs load (the source holds mid-2011 to mid-2014).
 DEFAULT_YEAR = 2014
@@ -264,3 +264,61 @@ def run_stock_adjust(spark: SparkSession, source_dir: str) -> DataFrame:
     moves, unmatched = matched_moves(stock, run.source("stock_moves"))
     run.report("stock.unmatched_moves", unmatched)
     return run.warehouse.write("stock", adjust_stock(stock, moves))
+
+
+# -- DuckDB statements of the packaged runs (year 2014) ------------------------------
+LOADED_PRODUCTS_SQL = """
+SELECT product_id, product_number AS code, name, category, CAST(list_price AS DECIMAL(18,2)) AS list_price
+FROM products
+WHERE subcategory IS NOT NULL
+  AND product_id IN (
+    SELECT product_id FROM order_details WHERE order_id IN (
+      SELECT order_id FROM order_headers WHERE shipped_on >= DATE '2014-01-01' AND shipped_on < DATE '2015-01-01'))
+"""
+
+LOADED_ORDERS_SQL = f"""
+SELECT order_id, order_number AS number, ordered_on, CAST(total_due AS DECIMAL(18,2)) AS total
+FROM ({CURRENT_ORDER_HEADERS_SQL}) cur
+WHERE ordered_on >= DATE '2014-01-01' AND ordered_on < DATE '2015-01-01'
+"""
+
+LOADED_LINES_SQL = f"""
+SELECT product_id, order_id, CAST(SUM(quantity) AS INTEGER) AS quantity,
+       CAST(MAX(unit_price) AS DECIMAL(18,2)) AS price, CAST(MAX(discount) AS DECIMAL(18,2)) AS discount,
+       CAST(SUM(line_total) AS DECIMAL(18,2)) AS amount
+FROM (SELECT DISTINCT ON (detail_id) * FROM order_details) d
+WHERE order_id IN (SELECT order_id FROM ({LOADED_ORDERS_SQL}) o)
+  AND product_id IN (SELECT product_id FROM products)
+GROUP BY product_id, order_id
+"""
+
+SALES_BY_PRODUCT_SQL = f"""
+SELECT p.code, p.name, p.list_price, CAST(SUM(l.quantity) AS BIGINT) AS quantity,
+       CAST(SUM(l.price * l.quantity) AS DECIMAL(38,2)) AS revenue
+FROM ({LOADED_PRODUCTS_SQL}) p JOIN ({LOADED_LINES_SQL}) l ON p.product_id = l.product_id
+GROUP BY p.code, p.name, p.list_price
+"""
+
+SALES_BY_CODE_SQL = f"SELECT quantity, revenue FROM ({SALES_BY_PRODUCT_SQL}) r"
+
+FIND_PRODUCT_SQL = """
+SELECT product_id, product_number AS code, name FROM products WHERE rtrim(product_number) ILIKE 'FR-%'
+"""
+
+PROTECTED_PRODUCTS_SQL = "SELECT DISTINCT product_id FROM products WHERE product_id IN (707)"
+
+INITIAL_STOCK_SQL = """
+SELECT w.warehouse_id, w.warehouse, p.product_id, CAST(0 AS BIGINT) AS quantity
+FROM (VALUES (1, 'Central'), (2, 'North'), (3, 'South')) w(warehouse_id, warehouse)
+CROSS JOIN (SELECT DISTINCT product_id FROM products) p
+"""
+
+ADJUSTED_STOCK_SQL = f"""
+WITH s AS ({INITIAL_STOCK_SQL}),
+m AS (SELECT DISTINCT ON (move_id) * FROM stock_moves),
+mm AS (SELECT s2.warehouse_id, m.product_id, m.quantity
+       FROM m JOIN (SELECT DISTINCT warehouse_id, warehouse FROM s) s2 ON lower(trim(m.warehouse)) = lower(s2.warehouse))
+SELECT s.warehouse_id, s.warehouse, s.product_id, CAST(COALESCE(SUM(mm.quantity), 0) AS BIGINT) AS quantity
+FROM s LEFT JOIN mm ON s.warehouse_id = mm.warehouse_id AND s.product_id = mm.product_id
+GROUP BY s.warehouse_id, s.warehouse, s.product_id
+"""

@@ -14,7 +14,7 @@ from tablewright.functions.text import equals_ci, like_ci
 from tablewright.operators.change import change_history, keep_referenced, update_where
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons
-from tablewright.plans.common import RUN_TIME, Run, load_table, most_common
+from tablewright.plans.common import CURRENT_PERSONS_SQL, RUN_TIME, Run, load_table, most_common
 
 DEFAULT_TITLE_PATTERN = "%Sales%"
 
@@ -244,3 +244,86 @@ def run_travel_prune_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.open(spark, "travel", source_dir)
     kept = prune_clients(run.source("persons"), _accepted_bookings(run))
     return run.warehouse.write("clients", kept)
+
+
+# -- DuckDB statements of the packaged runs -------------------------------------------
+TRAVEL_CLIENTS_SQL = f"""
+SELECT person_id, first_name, last_name, country_code AS country, city, email, unnest(phones) AS phone
+FROM ({CURRENT_PERSONS_SQL}) p
+WHERE rtrim(job_title) ILIKE '%Sales%' AND email IS NOT NULL
+"""
+
+
+def _parsed_date_sql(c: str) -> str:
+    t = f"trim({c})"
+    return (
+        f"CAST(COALESCE(try_strptime({t}, '%Y%m%d'), try_strptime({t}, '%Y-%m-%d'), "
+        f"try_strptime({t}, '%d/%m/%Y'), try_strptime({t}, '%d.%m.%Y')) AS DATE)"
+    )
+
+
+LOADED_TRIPS_SQL = f"""
+SELECT trip_id, code, name, {_parsed_date_sql('departs')} AS departs, {_parsed_date_sql('returns')} AS returns,
+       price, description
+FROM trips
+"""
+
+ACCEPTED_BOOKINGS_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (client_id, trip_id, booked_at) * FROM bookings
+  WHERE client_id IN (SELECT person_id FROM persons) AND trip_id IN (SELECT trip_id FROM trips)
+    AND children IS NOT NULL)
+SELECT client_id, trip_id, booked_at, adults, children FROM v
+QUALIFY booked_at = min(booked_at) OVER (PARTITION BY client_id, trip_id)
+"""
+
+TRIP_TOTALS_SQL = f"""
+SELECT trip_id, count(*) AS bookings, CAST(sum(adults) AS BIGINT) AS adults, CAST(sum(children) AS BIGINT) AS children
+FROM ({ACCEPTED_BOOKINGS_SQL}) b GROUP BY trip_id
+"""
+
+DISCOUNTED_TRIPS_SQL = f"""
+SELECT t.trip_id, t.code, t.name, t.departs, t.returns,
+       CAST(CASE WHEN n.bookings > 3 THEN t.price - t.price * 0.10 ELSE t.price END AS DECIMAL(18,2)) AS price,
+       t.description
+FROM ({LOADED_TRIPS_SQL}) t LEFT JOIN ({TRIP_TOTALS_SQL}) n ON n.trip_id = t.trip_id
+"""
+
+TRIP_SUMMARY_SQL = f"""
+SELECT t.trip_id, t.code, t.name, strftime(t.departs, '%d.%m.%Y') AS departs, strftime(t.returns, '%d.%m.%Y') AS returns,
+       t.price, n.bookings, n.adults + n.children AS travellers, n.children, n.adults
+FROM ({LOADED_TRIPS_SQL}) t JOIN ({TRIP_TOTALS_SQL}) n ON n.trip_id = t.trip_id
+"""
+
+TRIP_REVENUE_SQL = f"""
+WITH code AS (SELECT rtrim(code) AS c FROM trips GROUP BY rtrim(code) ORDER BY count(*) DESC, rtrim(code) LIMIT 1),
+b AS ({ACCEPTED_BOOKINGS_SQL})
+SELECT t.trip_id, t.name,
+       CAST(sum(t.price * b.adults) AS DECIMAL(38,2)) AS adult_revenue,
+       CAST(sum(t.price * b.children) AS DECIMAL(38,2)) AS child_revenue,
+       CAST(sum(t.price * b.children) - sum(t.price * b.children) * 0.5 AS DECIMAL(38,2)) AS child_discount,
+       CAST(sum(t.price * b.adults) + sum(t.price * b.children) AS DECIMAL(38,2)) AS total
+FROM trips t JOIN b ON b.trip_id = t.trip_id
+WHERE lower(rtrim(t.code)) = lower((SELECT c FROM code))
+GROUP BY t.trip_id, t.name
+"""
+
+PRICE_LOG_SQL = f"""
+SELECT t.trip_id, TIMESTAMP '2014-07-01 12:00:00' AS changed_at, t.price AS old_price,
+       CAST(t.price - t.price * 0.10 AS DECIMAL(18,2)) AS new_price
+FROM trips t JOIN ({TRIP_TOTALS_SQL}) n ON n.trip_id = t.trip_id
+WHERE n.bookings > 3
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH k AS (SELECT trip_id FROM ({ACCEPTED_BOOKINGS_SQL}) b GROUP BY trip_id ORDER BY count(*) DESC, trip_id LIMIT 1)
+SELECT d.name, d.departs, d.returns, d.price, l.changed_at, l.old_price, l.new_price
+FROM ({DISCOUNTED_TRIPS_SQL}) d JOIN ({PRICE_LOG_SQL}) l ON l.trip_id = d.trip_id
+WHERE d.trip_id = (SELECT trip_id FROM k)
+"""
+
+PRUNED_CLIENTS_SQL = f"""
+SELECT person_id, first_name, last_name, city, email
+FROM ({CURRENT_PERSONS_SQL}) p
+WHERE person_id IN (SELECT client_id FROM ({ACCEPTED_BOOKINGS_SQL}) b)
+"""
