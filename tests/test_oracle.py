@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewright.plans import bank, sales, travel
+from tablewright.plans import bank, publishing, sales, travel
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -33,6 +33,16 @@ CASES = {
     "travel_track_prices": (travel.run_travel_track_prices, travel.PRICE_LOG_SQL),
     "travel_price_history": (travel.run_travel_price_history, travel.PRICE_HISTORY_SQL),
     "travel_prune_clients": (travel.run_travel_prune_clients, travel.PRUNED_CLIENTS_SQL),
+    "pub_load_authors": (publishing.run_pub_load_authors, publishing.LOADED_AUTHORS_SQL),
+    "pub_load_publishers": (publishing.run_pub_load_publishers, publishing.LOADED_PUBLISHERS_SQL),
+    "pub_load_titles": (publishing.run_pub_load_titles, publishing.LOADED_TITLES_SQL),
+    "pub_load_title_authors": (publishing.run_pub_load_title_authors, publishing.TITLE_AUTHORS_SQL),
+    "pub_build_cities": (publishing.run_pub_build_cities, publishing.CITIES_SQL),
+    "pub_assign_first_city": (publishing.run_pub_assign_first_city, publishing.FIRST_CITY_AUTHORS_SQL),
+    "pub_fill_missing_city": (publishing.run_pub_fill_missing_city, publishing.FILLED_CITY_AUTHORS_SQL),
+    "pub_catalog": (publishing.run_pub_catalog, publishing.CATALOG_SQL),
+    "pub_generate_emails": (publishing.run_pub_generate_emails, publishing.AUTHOR_EMAILS_SQL),
+    "pub_purge_restore": (publishing.run_pub_purge_restore, publishing.PURGE_RESTORE_SQL),
 }
 
 
