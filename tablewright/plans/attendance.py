@@ -10,7 +10,7 @@ from tablewright.operators.change import AmbiguousUpdate
 from tablewright.operators.identity import with_identity
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons, once_per_key
-from tablewright.plans.common import Run, load_table
+from tablewright.plans.common import CURRENT_PERSONS_SQL, Run, load_table
 
 # Study mode given to new students: full-time.
 DEFAULT_STUDY_MODE = "Redovan"
@@ -182,3 +182,23 @@ def class_attendance_report(spark: SparkSession, source_dir: str, requests: Data
     subjects, sessions, students, attendance = _add_sessions(run, n)
     remaining = run.warehouse.write("attendance_current", remove_attendance(attendance, requests))
     return attendance_report(remaining, students, sessions, subjects)
+
+
+# -- DuckDB statements of the packaged runs (n = 10) ---------------------------------------
+SUBJECTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY code) AS BIGINT) AS subject_id, code, name
+FROM (SELECT upper(trim(subject_code)) AS code, min(subject_name) AS name FROM class_records GROUP BY 1) s
+"""
+
+STUDENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY person_id) AS BIGINT) AS student_id, person_id,
+       substr(phones[1], 1, 3) AS file_no, first_name, last_name, 2 AS study_year, 'Redovan' AS study_mode, email
+FROM (SELECT * FROM ({CURRENT_PERSONS_SQL}) p WHERE len(phones) > 0 ORDER BY person_id LIMIT 10) s
+"""
+
+NEW_ATTENDANCE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY s.session_id, st.student_id) AS BIGINT) AS attendance_id,
+       s.session_id, st.student_id
+FROM (SELECT DISTINCT session_id FROM class_records WHERE kind = 'attendance' AND session_id IS NOT NULL) s
+CROSS JOIN ({STUDENTS_SQL}) st
+"""

@@ -26,7 +26,7 @@ from tablewright.operators.quality import duplicates, key_violations, length_vio
 from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot
 from tablewright.operators.spec import TableSpec, conform, validation
 from tablewright.operators.versions import current_order_headers, current_persons, latest_version, once_per_key
-from tablewright.plans.common import RUN_DATE, RUN_TIME, Run, most_common
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, most_common
 from tablewright.sources.raw import SchemaMismatch, read_source
 from tablewright.sources.schemas import RAW_TABLES
 
@@ -297,3 +297,136 @@ def run_conform_append(spark: SparkSession, source_dir: str, run_date=RUN_DATE)
             run.report(f"publishers.{check}", bad)
         return stored
     return run.warehouse.append("publishers", rows, token="publishers-without-info")
+
+
+# -- DuckDB statements of the packaged runs -------------------------------------------
+
+
+def _repeats_sql(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS \"table\", (SELECT count(*) FROM {table}) AS rows, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS repeats"
+    )
+
+
+RAW_INGEST_SQL = "\nUNION ALL\n".join(_repeats_sql(t) for t in RAW_TABLES)
+
+NULL_CONTACTS_SQL = """
+SELECT CAST(person_id AS VARCHAR) AS row_key, 'contact_name' AS "column" FROM persons WHERE contact_name IS NULL
+UNION ALL
+SELECT CAST(person_id AS VARCHAR), 'email' FROM persons WHERE email IS NULL
+"""
+
+LONG_PAYMENT_TEXT_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST(payment_id AS VARCHAR) AS row_key, '{c}' AS \"column\", CAST(length({c}) AS INTEGER) AS length "
+    f"FROM payments WHERE length({c}) > {n}"
+    for c, n in {"payee": 50, "payee_account": 50, "payee_city": 50, "payee_address": 50, "purpose": 200}.items()
+)
+
+ORDER_KEY_VIOLATIONS_SQL = """
+SELECT COALESCE(CAST(order_id AS VARCHAR), 'NULL') AS key, count(*) AS rows,
+       CASE WHEN order_id IS NULL THEN 'null' ELSE 'duplicate' END AS problem
+FROM order_headers GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
+"""
+
+DUPLICATE_CODES_SQL = """
+SELECT COALESCE(lower(rtrim(product_number)), 'NULL') AS value, count(*) AS rows
+FROM products GROUP BY lower(rtrim(product_number)) HAVING count(*) > 1
+"""
+
+UNKNOWN_PRODUCTS_SQL = """
+SELECT CAST(order_id AS VARCHAR) AS row_key, CAST(product_id AS VARCHAR) AS value
+FROM order_details WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+"""
+
+LINE_KEYS_SQL = """
+SELECT detail_id, 5000 + row_number() OVER (ORDER BY detail_id) AS line_key
+FROM (SELECT DISTINCT detail_id FROM order_details) d
+"""
+
+
+def _date_sql(c: str) -> str:
+    t = f"trim({c})"
+    return (
+        f"CAST(COALESCE(try_strptime({t}, '%Y%m%d'), try_strptime({t}, '%Y-%m-%d'), "
+        f"try_strptime({t}, '%d/%m/%Y'), try_strptime({t}, '%d.%m.%Y')) AS DATE)"
+    )
+
+
+NORMALIZED_DATES_SQL = f"""
+SELECT trip_id, departs AS departs_text, {_date_sql('departs')} AS departs,
+       returns AS returns_text, {_date_sql('returns')} AS returns
+FROM trips
+"""
+
+LATEST_PERSONS_SQL = CURRENT_PERSONS_SQL
+
+MERGED_ORDERS_SQL = CURRENT_ORDER_HEADERS_SQL
+
+BALANCE_HISTORY_SQL = """
+SELECT account_id, TIMESTAMP '2014-07-01 12:00:00' AS changed_at, balance AS old_balance,
+       CAST(balance + 10.00 AS DECIMAL(18,2)) AS new_balance
+FROM accounts WHERE lower(rtrim(type)) = 'savings'
+"""
+
+KEPT_BOOKINGS_SQL = "SELECT * FROM bookings WHERE NOT coalesce(children = 0 OR adults = 0, false)"
+
+PERSONS_NOT_IN_ACCOUNTS_SQL = """
+SELECT DISTINCT person_id FROM persons WHERE person_id NOT IN (SELECT person_id FROM accounts)
+"""
+
+CASCADE_COUNTS_SQL = f"""
+WITH top AS (SELECT lower(city) AS c FROM ({CURRENT_PERSONS_SQL}) p WHERE city IS NOT NULL
+             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+roots AS (SELECT person_id FROM ({CURRENT_PERSONS_SQL}) p WHERE lower(city) = (SELECT c FROM top)),
+gone_accounts AS (SELECT account_id FROM accounts WHERE person_id IN (SELECT person_id FROM roots)),
+gone_orders AS (SELECT order_id FROM order_headers WHERE customer_id IN (SELECT person_id FROM roots))
+SELECT 'persons' AS "table", (SELECT count(*) FROM persons) AS rows_before,
+       (SELECT count(*) FROM persons WHERE person_id NOT IN (SELECT person_id FROM roots)) AS rows_after
+UNION ALL SELECT 'accounts', (SELECT count(*) FROM accounts),
+       (SELECT count(*) FROM accounts WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM roots))
+UNION ALL SELECT 'payments', (SELECT count(*) FROM payments),
+       (SELECT count(*) FROM payments WHERE account_id IS NULL OR account_id NOT IN (SELECT account_id FROM gone_accounts))
+UNION ALL SELECT 'bookings', (SELECT count(*) FROM bookings),
+       (SELECT count(*) FROM bookings WHERE client_id IS NULL OR client_id NOT IN (SELECT person_id FROM roots))
+UNION ALL SELECT 'order_headers', (SELECT count(*) FROM order_headers),
+       (SELECT count(*) FROM order_headers WHERE customer_id IS NULL OR customer_id NOT IN (SELECT person_id FROM roots))
+UNION ALL SELECT 'order_details', (SELECT count(*) FROM order_details),
+       (SELECT count(*) FROM order_details WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM gone_orders))
+UNION ALL SELECT 'class_records', (SELECT count(*) FROM class_records),
+       (SELECT count(*) FROM class_records WHERE student_id IS NULL OR student_id NOT IN (SELECT person_id FROM roots))
+"""
+
+SNAPSHOT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS rows" for t in RAW_TABLES
+)
+
+_BASE_ORDERS_SQL = (
+    "SELECT * FROM order_headers WHERE modified_at <= TIMESTAMP '2014-01-01 00:00:00' "
+    "QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC) = 1"
+)
+
+ORDER_CHANGES_SQL = f"""
+SELECT CASE WHEN b.order_id IS NULL THEN 'insert' WHEN c.order_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       COALESCE(c.order_id, b.order_id) AS order_id,
+       CASE WHEN c.order_id IS NULL THEN b.order_number ELSE c.order_number END AS order_number,
+       CASE WHEN c.order_id IS NULL THEN b.customer_id ELSE c.customer_id END AS customer_id,
+       CASE WHEN c.order_id IS NULL THEN b.ordered_on ELSE c.ordered_on END AS ordered_on,
+       CASE WHEN c.order_id IS NULL THEN b.shipped_on ELSE c.shipped_on END AS shipped_on,
+       CASE WHEN c.order_id IS NULL THEN b.status ELSE c.status END AS status,
+       CASE WHEN c.order_id IS NULL THEN b.ship_name ELSE c.ship_name END AS ship_name,
+       CASE WHEN c.order_id IS NULL THEN b.ship_city ELSE c.ship_city END AS ship_city,
+       CASE WHEN c.order_id IS NULL THEN b.ship_address ELSE c.ship_address END AS ship_address,
+       CASE WHEN c.order_id IS NULL THEN b.total_due ELSE c.total_due END AS total_due,
+       CASE WHEN c.order_id IS NULL THEN b.modified_at ELSE c.modified_at END AS modified_at
+FROM ({_BASE_ORDERS_SQL}) b FULL OUTER JOIN ({CURRENT_ORDER_HEADERS_SQL}) c ON b.order_id = c.order_id
+WHERE b.order_id IS NULL OR c.order_id IS NULL OR
+      (b.order_number, b.customer_id, b.ordered_on, b.shipped_on, b.status, b.ship_name, b.ship_city,
+       b.ship_address, b.total_due, b.modified_at) IS DISTINCT FROM
+      (c.order_number, c.customer_id, c.ordered_on, c.shipped_on, c.status, c.ship_name, c.ship_city,
+       c.ship_address, c.total_due, c.modified_at)
+"""
+
+RESTORED_ORDERS_SQL = CURRENT_ORDER_HEADERS_SQL
+
+PRODUCT_LAYOUT_SQL = "SELECT product_number, name, lower(rtrim(product_number)) AS lookup_key FROM products"

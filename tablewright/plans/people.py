@@ -11,7 +11,7 @@ from tablewright.operators.layout import write_sorted
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons, once_per_key
 from tablewright.plans.attendance import DEFAULT_STUDY_MODE, STUDY_YEAR, load_subjects_rows, subject_code
-from tablewright.plans.common import Run, load_table, most_common
+from tablewright.plans.common import CURRENT_PERSONS_SQL, Run, load_table, most_common
 
 TOKEN_CHARS = 24
 
@@ -225,3 +225,53 @@ def run_contacts_by_prefix(spark: SparkSession, source_dir: str, prefix: str = "
 def run_contacts_drop_cardholders(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.open(spark, "contacts", source_dir)
     return run.warehouse.write("contacts_without_cards", drop_cardholders(_contacts(run)))
+
+
+# -- DuckDB statements of the packaged runs -------------------------------------------
+GRADE_STUDENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY person_id) AS BIGINT) AS student_id, person_id, account_number AS file_no,
+       first_name, last_name, 2 AS study_year, 'Redovan' AS study_mode, email
+FROM ({CURRENT_PERSONS_SQL}) p WHERE email IS NOT NULL AND account_number IS NOT NULL
+"""
+
+RECORDED_GRADES_SQL = """
+WITH subjects AS (
+  SELECT row_number() OVER (ORDER BY code) AS subject_id, code
+  FROM (SELECT DISTINCT upper(trim(subject_code)) AS code FROM class_records) s),
+g AS (SELECT DISTINCT ON (record_id) * FROM class_records WHERE kind = 'grade'),
+v AS (SELECT s.subject_id, g.* FROM g JOIN subjects s ON s.code = upper(trim(g.subject_code))
+      WHERE g.student_id IN (SELECT person_id FROM persons) AND g.grade IS NOT NULL AND g.points IS NOT NULL)
+SELECT CAST(subject_id AS BIGINT) AS subject_id, student_id, grade, points, event_date AS taken_on FROM v
+QUALIFY row_number() OVER (PARTITION BY subject_id, student_id ORDER BY recorded_at, record_id) = 1
+"""
+
+PEOPLE_BY_TITLE_SQL = f"""
+SELECT person_id, first_name, last_name, title FROM ({CURRENT_PERSONS_SQL}) p WHERE rtrim(title) ILIKE 'Mr.'
+"""
+
+CARD_HOLDERS_SQL = f"""
+SELECT person_id, last_name, first_name, card.number AS card_number, card.type AS card_type
+FROM ({CURRENT_PERSONS_SQL}) p WHERE card IS NOT NULL
+"""
+
+CARDS_BY_TYPE_SQL = f"SELECT * FROM ({CARD_HOLDERS_SQL}) h WHERE rtrim(card_type) ILIKE 'Vista%'"
+
+CARDS_SEARCH_SQL = f"""
+WITH top AS (SELECT lower(rtrim(last_name)) AS k FROM ({CARD_HOLDERS_SQL}) h WHERE last_name IS NOT NULL
+             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT * FROM ({CARD_HOLDERS_SQL}) h WHERE lower(rtrim(last_name)) = (SELECT k FROM top)
+"""
+
+CONTACT_POSITIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY last_name NULLS FIRST, first_name NULLS FIRST, person_id, phone, pos) AS position,
+       person_id, last_name, first_name, phone,
+       first_name || '.' || last_name AS user_name
+FROM (SELECT person_id, last_name, first_name, unnest(phones) AS phone,
+             unnest(generate_series(1, len(phones))) AS pos
+      FROM ({CURRENT_PERSONS_SQL}) p) x
+"""
+
+CONTACTS_BY_PREFIX_SQL = f"""
+SELECT CAST(position AS BIGINT) AS position, last_name, first_name, user_name
+FROM ({CONTACT_POSITIONS_SQL}) c WHERE starts_with(lower(last_name), 'k')
+"""

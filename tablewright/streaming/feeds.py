@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.versions import latest_version
-from tablewright.plans.common import Run
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, Run
 from tablewright.sources.schemas import declared_schema
 from tablewright.sources.warehouse import Warehouse
 
@@ -188,3 +188,34 @@ run_trip_bookings_stream = _packaged(trip_bookings, "bookings", "trip_bookings_s
 run_payments_daily_stream = _packaged(payments_daily, "payments", "payments_daily_stream")
 run_class_attendance_stream = _packaged(class_attendance, "class_records", "class_attendance_stream")
 run_orders_current_stream = _packaged(orders_current, "order_headers", "orders_current_stream")
+
+
+# -- DuckDB statements of the final results over whole feeds -------------------------------------
+STOCK_LEVELS_SQL = """
+SELECT product_id, lower(trim(warehouse)) AS warehouse, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(*) AS moves, max(moved_at) AS last_moved_at
+FROM (SELECT DISTINCT ON (move_id) * FROM stock_moves WHERE warehouse IS NOT NULL) m
+GROUP BY product_id, lower(trim(warehouse))
+"""
+
+TRIP_BOOKINGS_SQL = """
+WITH f AS (SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY client_id, trip_id ORDER BY booked_at) = 1)
+SELECT trip_id, count(*) AS bookings, CAST(sum(adults) AS BIGINT) AS adults,
+       CAST(coalesce(sum(children), 0) AS BIGINT) AS children, count(*) > 3 AS popular
+FROM f GROUP BY trip_id
+"""
+
+PAYMENTS_DAILY_SQL = """
+SELECT account_id, paid_on, count(*) AS payments, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM (SELECT DISTINCT ON (payment_id) * FROM payments WHERE account_id IS NOT NULL) p
+GROUP BY account_id, paid_on
+"""
+
+SESSION_PRESENCE_SQL = """
+SELECT session_id, max(upper(trim(subject_code))) AS subject_code, max(event_date) AS event_date,
+       count(DISTINCT student_id) AS present
+FROM class_records WHERE kind = 'attendance' AND student_id IS NOT NULL
+GROUP BY session_id
+"""
+
+CURRENT_ORDERS_SQL = CURRENT_ORDER_HEADERS_SQL

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tablewright.plans import bank, publishing, sales, travel
+from tablewright.plans import attendance, bank, maintenance, people, publishing, sales, travel
+from tablewright.streaming import feeds
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -43,6 +44,38 @@ CASES = {
     "pub_catalog": (publishing.run_pub_catalog, publishing.CATALOG_SQL),
     "pub_generate_emails": (publishing.run_pub_generate_emails, publishing.AUTHOR_EMAILS_SQL),
     "pub_purge_restore": (publishing.run_pub_purge_restore, publishing.PURGE_RESTORE_SQL),
+    "grades_load_students": (people.run_grades_load_students, people.GRADE_STUDENTS_SQL),
+    "grades_record": (people.run_grades_record, people.RECORDED_GRADES_SQL),
+    "people_by_title": (people.run_people_by_title, people.PEOPLE_BY_TITLE_SQL),
+    "cards_by_type": (people.run_cards_by_type, people.CARDS_BY_TYPE_SQL),
+    "cards_search": (people.run_cards_search, people.CARDS_SEARCH_SQL),
+    "contacts_by_prefix": (people.run_contacts_by_prefix, people.CONTACTS_BY_PREFIX_SQL),
+    "class_load_subjects": (attendance.run_class_load_subjects, attendance.SUBJECTS_SQL),
+    "class_load_students": (attendance.run_class_load_students, attendance.STUDENTS_SQL),
+    "class_add_sessions": (attendance.run_class_add_sessions, attendance.NEW_ATTENDANCE_SQL),
+    "raw_ingest": (maintenance.run_raw_ingest, maintenance.RAW_INGEST_SQL),
+    "check_not_null": (maintenance.run_check_not_null, maintenance.NULL_CONTACTS_SQL),
+    "check_length": (maintenance.run_check_length, maintenance.LONG_PAYMENT_TEXT_SQL),
+    "check_primary_key": (maintenance.run_check_primary_key, maintenance.ORDER_KEY_VIOLATIONS_SQL),
+    "check_unique": (maintenance.run_check_unique, maintenance.DUPLICATE_CODES_SQL),
+    "check_foreign_key": (maintenance.run_check_foreign_key, maintenance.UNKNOWN_PRODUCTS_SQL),
+    "assign_identity": (maintenance.run_assign_identity, maintenance.LINE_KEYS_SQL),
+    "date_normalize": (maintenance.run_date_normalize, maintenance.NORMALIZED_DATES_SQL),
+    "latest_version": (maintenance.run_latest_version, maintenance.LATEST_PERSONS_SQL),
+    "orders_merge_feed": (maintenance.run_orders_merge_feed, maintenance.MERGED_ORDERS_SQL),
+    "change_history": (maintenance.run_change_history, maintenance.BALANCE_HISTORY_SQL),
+    "delete_where": (maintenance.run_delete_where, maintenance.KEPT_BOOKINGS_SQL),
+    "join_not_in": (maintenance.run_join_not_in, maintenance.PERSONS_NOT_IN_ACCOUNTS_SQL),
+    "delete_cascade": (maintenance.run_delete_cascade, maintenance.CASCADE_COUNTS_SQL),
+    "snapshot_export": (maintenance.run_snapshot_export, maintenance.SNAPSHOT_COUNTS_SQL),
+    "snapshot_diff": (maintenance.run_snapshot_diff, maintenance.ORDER_CHANGES_SQL),
+    "snapshot_restore": (maintenance.run_snapshot_restore, maintenance.RESTORED_ORDERS_SQL),
+    "sorted_layout": (maintenance.run_sorted_layout, maintenance.PRODUCT_LAYOUT_SQL),
+    "stock_levels_stream": (feeds.run_stock_levels_stream, feeds.STOCK_LEVELS_SQL),
+    "trip_bookings_stream": (feeds.run_trip_bookings_stream, feeds.TRIP_BOOKINGS_SQL),
+    "payments_daily_stream": (feeds.run_payments_daily_stream, feeds.PAYMENTS_DAILY_SQL),
+    "class_attendance_stream": (feeds.run_class_attendance_stream, feeds.SESSION_PRESENCE_SQL),
+    "orders_current_stream": (feeds.run_orders_current_stream, feeds.CURRENT_ORDERS_SQL),
 }
 
 
