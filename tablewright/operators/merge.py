@@ -20,4 +20,4 @@ def merge_latest(target: DataFrame, feed: DataFrame, key: str, version: str) ->
     touched = target.join(keys, key, "left_semi")
     untouched = target.join(keys, key, "left_anti")
     resolved = latest_version(touched.unionByName(feed.select(*target.columns)), key, version)
-    return untouched.unionByName(resolved)
+    return untouched.unionByName(resolved).select(*target.columns)

@@ -126,8 +126,19 @@ class Validation:
         return self
 
     def failures(self) -> dict[str, DataFrame]:
-        """Run every check; return those that found something."""
-        return {name: v for name, v in self.checks.items() if not v.isEmpty()}
+        """Run every check in one Spark job; return those that found something.
+
+        Each check contributes at most one marker row (``limit(1)``), so a
+        check stops as soon as it finds a violation.
+        """
+        if not self.checks:
+            return {}
+        markers = None
+        for name, v in self.checks.items():
+            m = v.limit(1).select(F.lit(name).alias("_check"))
+            markers = m if markers is None else markers.unionByName(m)
+        failed = {r["_check"] for r in markers.collect()}
+        return {name: v for name, v in self.checks.items() if name in failed}
 
     def enforce(self) -> None:
         failed = self.failures()

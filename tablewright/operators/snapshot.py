@@ -113,4 +113,4 @@ def apply_diff(base: DataFrame, changes: DataFrame | None, key: str | Sequence[s
     keys = [key] if isinstance(key, str) else list(key)
     kept = base.join(changes.select(*keys), keys, "left_anti")
     added = changes.where(F.col("change").isin("insert", "update")).select(*base.columns)
-    return kept.unionByName(added)
+    return kept.unionByName(added).select(*base.columns)

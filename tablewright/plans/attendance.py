@@ -33,7 +33,8 @@ def load_subjects_rows(class_records: DataFrame) -> DataFrame:
     """One subject per normalised code, named by its smallest name, keyed
     1, 2, ... in code order."""
     subjects = class_records.groupBy(subject_code().alias("code")).agg(F.min("subject_name").alias("name"))
-    return with_identity(subjects, "subject_id", "code").select("subject_id", "code", "name")
+    # Codes are unique after the grouping, so the order needs no check.
+    return with_identity(subjects, "subject_id", "code", check_order=False).select("subject_id", "code", "name")
 
 
 def subjects_validation(rows: DataFrame) -> Validation:
@@ -73,7 +74,7 @@ def load_students_rows(persons: DataFrame, n: int = 10) -> DataFrame:
         F.lit(DEFAULT_STUDY_MODE).alias("study_mode"),
         "email",
     )
-    keyed = with_identity(rows, "student_id", "person_id")
+    keyed = with_identity(rows, "student_id", "person_id", check_order=False)
     return keyed.select("student_id", "person_id", "file_no", "first_name", "last_name", "study_year", "study_mode", "email")
 
 

@@ -172,9 +172,9 @@ def erase_clients(persons: DataFrame, accounts: DataFrame, payments: DataFrame,
     ids = person_ids.select("person_id").where(F.col("person_id").isNotNull()).distinct()
     gone_accounts = accounts.join(ids, "person_id", "left_semi").select("account_id")
     return (
-        persons.join(ids, "person_id", "left_anti"),
-        accounts.join(ids, "person_id", "left_anti"),
-        payments.join(gone_accounts, "account_id", "left_anti"),
+        persons.join(ids, "person_id", "left_anti").select(*persons.columns),
+        accounts.join(ids, "person_id", "left_anti").select(*accounts.columns),
+        payments.join(gone_accounts, "account_id", "left_anti").select(*payments.columns),
     )
 
 

@@ -30,7 +30,7 @@ def grade_students_rows(persons: DataFrame) -> DataFrame:
         F.lit(DEFAULT_STUDY_MODE).alias("study_mode"),
         "email",
     )
-    return with_identity(rows, "student_id", "person_id").select(
+    return with_identity(rows, "student_id", "person_id", check_order=False).select(
         "student_id", "person_id", "file_no", "first_name", "last_name", "study_year", "study_mode", "email"
     )
 

@@ -163,7 +163,7 @@ def matched_moves(stock: DataFrame, stock_moves: DataFrame) -> tuple[DataFrame,
         "warehouse_id", names[F.lower(F.trim(F.col("warehouse")))]
     )
     keys = stock.select("warehouse_id", "product_id")
-    unmatched = moves.join(keys, ["warehouse_id", "product_id"], "left_anti").drop("warehouse_id")
+    unmatched = moves.join(keys, ["warehouse_id", "product_id"], "left_anti").select(*stock_moves.columns)
     return moves, unmatched
 
 
