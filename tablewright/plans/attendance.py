@@ -18,7 +18,7 @@ STUDY_YEAR = 2
 FILE_NO_CHARS = 3
 
 # Largest roster that is broadcast to every new session.
-MAX_ROSTER = 100_000
+MAX_ROSTER = 10_000
 
 
 class RosterTooLarge(ValueError):

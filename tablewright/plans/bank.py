@@ -280,17 +280,10 @@ def run_bank_erase_clients(spark: SparkSession, source_dir: str, person_ids: Ite
 
 
 def table_counts(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: rows before and after a change, repeats counted."""
-    parts = [
-        before[t].agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
-            after[t].agg(F.count(F.lit(1)).alias("rows_after"))
-        ).select(F.lit(t).alias("table"), "rows_before", "rows_after")
-        for t in before
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per table: rows before and after a change, repeats counted.
+    Only the counts reach the driver."""
+    counts = [(t, before[t].count(), after[t].count()) for t in before]
+    return spark.createDataFrame(counts, "table STRING, rows_before BIGINT, rows_after BIGINT")
 
 
 def run_bank_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:

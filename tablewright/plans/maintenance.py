@@ -26,6 +26,7 @@ from tablewright.operators.quality import duplicates, key_violations, length_vio
 from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot
 from tablewright.operators.spec import TableSpec, conform, validation
 from tablewright.operators.versions import current_order_headers, current_persons, latest_version, once_per_key
+from tablewright.plans.bank import table_counts
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, most_common
 from tablewright.sources.raw import SchemaMismatch, read_source
 from tablewright.sources.schemas import RAW_TABLES
@@ -208,8 +209,7 @@ def run_delete_cascade(spark: SparkSession, source_dir: str, city: str | None =
     roots = current.where(F.lower("city") == F.lower(F.lit(city))).select("person_id")
     after = delete_cascade(tables, PERSON_FOREIGN_KEYS, "persons", "person_id", roots)
     stored = run.warehouse.write_many(after)
-    rows = [(n, tables[n].count(), stored[n].count()) for n in names]
-    return spark.createDataFrame(rows, "table STRING, rows_before BIGINT, rows_after BIGINT")
+    return table_counts(spark, tables, stored)
 
 
 # -- snapshots and layouts ----------------------------------------------------------------

@@ -61,8 +61,16 @@ def products_validation(rows: DataFrame) -> Validation:
 
 
 def load_orders_rows(order_headers: DataFrame, year: int) -> DataFrame:
-    """Orders whose current header was placed in ``year``."""
-    current = current_order_headers(order_headers)
+    """Orders whose current header was placed in ``year``.
+
+    Only orders with some version placed in the year can qualify, so the
+    versions are first reduced to those orders (the year filter reaches
+    the Parquet scan); the current version is then resolved and filtered
+    again, since a correction may move an order out of the year.
+    """
+    candidates = order_headers.where(year_range("ordered_on", year)).select("order_id")
+    versions = order_headers.join(candidates, "order_id", "left_semi").select(*order_headers.columns)
+    current = current_order_headers(versions)
     return current.where(year_range("ordered_on", year)).select(
         "order_id", F.col("order_number").alias("number"), "ordered_on", to_money("total_due").alias("total")
     )
