@@ -234,8 +234,20 @@ def run_sales_by_product(spark: SparkSession, source_dir: str, year: int = DEFAU
     return sales_by_product(products, lines)
 
 
+# Quantity and revenue of the product sales report for one code, or for
+# every product when the code parameter is NULL.
+SALES_FOR_CODE_QUERY = """
+SELECT quantity, revenue FROM product_sales
+WHERE :code IS NULL OR lower(rtrim(code)) = lower(rtrim(:code))
+"""
+
+
 def run_sales_by_code(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, code: str | None = None) -> DataFrame:
-    return sales_by_code(run_sales_by_product(spark, source_dir, year), code)
+    """The report is named as a session view and queried with a bound
+    parameter, so other SQL can build on the same view; Catalyst folds the
+    parameter test away for a NULL or a given code."""
+    run_sales_by_product(spark, source_dir, year).createOrReplaceTempView("product_sales")
+    return spark.sql(SALES_FOR_CODE_QUERY, args={"code": code})
 
 
 def run_sales_find_product(spark: SparkSession, source_dir: str, pattern: str = "FR-%") -> DataFrame:
