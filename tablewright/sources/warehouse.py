@@ -70,7 +70,8 @@ class Warehouse:
         """The warehouse of one job over one source folder, under the
         session's checkpoint folder.  The same job over the same source
         always gets the same folder, so reruns find their earlier commits."""
-        digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        name = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+        digest = hashlib.sha1(name.rstrip("/").encode()).hexdigest()[:12]
         return cls(spark, f"{checkpoint_root(spark)}/tablewright/{job}/{digest}")
 
     # -- file system helpers -------------------------------------------------

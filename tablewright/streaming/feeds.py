@@ -27,7 +27,7 @@ from tablewright.sources.warehouse import Warehouse
 BATCH = "_batch"
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_batch: int = 8) -> DataFrame:
     """A raw table's feed folder as a stream with the declared schema.
 
     ``glob`` selects the feed's files inside the folder (for example the
