@@ -123,6 +123,25 @@ def sales_by_product(loaded_products: DataFrame, loaded_lines: DataFrame) -> Dat
     )
 
 
+def sales_by_category(loaded_products: DataFrame, loaded_lines: DataFrame) -> DataFrame:
+    """Per category of the loaded products: products sold, total quantity
+    and gross revenue.  Lines are summed per product first, so the join
+    and the roll-up see one row per product."""
+    per_product = loaded_lines.groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
+    )
+    return (
+        loaded_products.join(per_product, "product_id")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        )
+    )
+
+
 def sales_by_code(report: DataFrame, code: str | None) -> DataFrame:
     """Quantity and revenue of the report rows for one code (case and
     trailing spaces ignored), or of every row when ``code`` is None."""
@@ -234,6 +253,13 @@ def run_sales_by_product(spark: SparkSession, source_dir: str, year: int = DEFAU
     return sales_by_product(products, lines)
 
 
+def run_sales_by_category(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    run = Run.open(spark, "sales", source_dir)
+    products = _load_products(run, year).rows
+    lines = _load_lines(run, year, products).rows
+    return sales_by_category(products, lines)
+
+
 # Quantity and revenue of the product sales report for one code, or for
 # every product when the code parameter is NULL.
 SALES_FOR_CODE_QUERY = """
@@ -342,3 +368,12 @@ SELECT s.warehouse_id, s.warehouse, s.product_id, CAST(COALESCE(SUM(mm.quantity)
 FROM s LEFT JOIN mm ON s.warehouse_id = mm.warehouse_id AND s.product_id = mm.product_id
 GROUP BY s.warehouse_id, s.warehouse, s.product_id
 """
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT p.category, count(*) AS products, CAST(SUM(l.quantity) AS BIGINT) AS quantity,
+       CAST(SUM(l.revenue) AS DECIMAL(38,2)) AS revenue
+FROM ({LOADED_PRODUCTS_SQL}) p
+JOIN (SELECT product_id, SUM(quantity) AS quantity, SUM(price * quantity) AS revenue
+      FROM ({LOADED_LINES_SQL}) x GROUP BY product_id) l ON p.product_id = l.product_id
+GROUP BY p.category
+"""

@@ -12,6 +12,7 @@ CASES = {
     "sales_load_lines": (sales.run_sales_load_lines, sales.LOADED_LINES_SQL),
     "sales_by_product": (sales.run_sales_by_product, sales.SALES_BY_PRODUCT_SQL),
     "sales_by_code": (sales.run_sales_by_code, sales.SALES_BY_CODE_SQL),
+    "sales_by_category": (sales.run_sales_by_category, sales.SALES_BY_CATEGORY_SQL),
     "sales_find_product": (sales.run_sales_find_product, sales.FIND_PRODUCT_SQL),
     "sales_protect_products": (sales.run_sales_protect_products, sales.PROTECTED_PRODUCTS_SQL),
     "stock_initialize": (sales.run_stock_initialize, sales.INITIAL_STOCK_SQL),
