@@ -74,7 +74,9 @@ def load_table(run: Run | None, table: str, rows: DataFrame, validation: Validat
             for check, bad in failed.items():
                 run.report(f"{table}.{check}", bad)
         log.warning("load of %s rejected: %s", table, ", ".join(sorted(failed)))
-        return LoadResult(table, rows, False, failed)
+        # The offered rows are still the load's result and feed later
+        # steps; fix them once instead of recomputing their joins.
+        return LoadResult(table, rows.checkpoint(eager=True), False, failed)
     if run is None:
         return LoadResult(table, rows, False, {})
     return LoadResult(table, run.warehouse.write(table, rows), True, {})
