@@ -21,7 +21,7 @@ from tablewright.operators.change import ForeignKey, change_history, delete_casc
 from tablewright.operators.identity import with_identity
 from tablewright.operators.layout import write_sorted
 from tablewright.operators.merge import merge_latest
-from tablewright.operators.profile import distinct_per_group, profile_table
+from tablewright.operators.profile import distinct_per_group, profile_tables
 from tablewright.operators.quality import duplicates, key_violations, length_violations, null_violations, orphans
 from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot
 from tablewright.operators.spec import TableSpec, conform, validation
@@ -76,11 +76,7 @@ def run_raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    parts = [profile_table(read_source(spark, source_dir, t), t) for t in RAW_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profile_tables({t: read_source(spark, source_dir, t) for t in RAW_TABLES})
 
 
 def run_trip_distinct_clients_approx(spark: SparkSession, source_dir: str) -> DataFrame:
