@@ -45,7 +45,8 @@ def first_phone(phones: str = "phones") -> Column:
 def load_clients_rows(persons: DataFrame, order_headers: DataFrame, year: int, domain: str) -> DataFrame:
     """Current persons who ordered in ``year``, with the contact name split at
     its first space and an email ``first.last@domain`` (spaces kept)."""
-    buyers = order_headers.where(year_range("ordered_on", year)).select(F.col("customer_id").alias("person_id"))
+    # Distinct first: one customer may place a large share of the orders.
+    buyers = order_headers.where(year_range("ordered_on", year)).select(F.col("customer_id").alias("person_id")).distinct()
     clients = current_persons(persons).join(buyers, "person_id", "left_semi")
     first, last = split_first_space("contact_name")
     return clients.select(
