@@ -69,7 +69,7 @@ def clients_validation(rows: DataFrame) -> Validation:
 
 # -- accounts ------------------------------------------------------------------
 def open_accounts(requests: DataFrame, persons: DataFrame, run_date) -> tuple[DataFrame, DataFrame]:
-    """Judge account requests as if one at a time in ascending account_id.
+    """Screen account requests as if one at a time in ascending account_id.
 
     A request fails when its number is longer than 16 characters, when its
     client is given but unknown, or when an earlier accepted request has
@@ -84,16 +84,16 @@ def open_accounts(requests: DataFrame, persons: DataFrame, run_date) -> tuple[Da
     too_long = F.length("number") > ACCOUNT_NUMBER_LIMIT
     with_owner = r.join(known.withColumn("_known", F.lit(True)), "person_id", "left")
     unknown = F.col("person_id").isNotNull() & F.col("_known").isNull()
-    judged = with_owner.withColumn(
+    screened = with_owner.withColumn(
         "reason", F.when(too_long, F.lit("number_too_long")).when(unknown, F.lit("unknown_client"))
     )
-    valid = judged.where(F.col("reason").isNull())
+    valid = screened.where(F.col("reason").isNull())
     first = valid.groupBy("_num").agg(F.min("account_id").alias("account_id"))
     accepted = valid.join(first, ["_num", "account_id"], "left_semi")
     duplicate = valid.join(first, ["_num", "account_id"], "left_anti").withColumn(
         "reason", F.lit("duplicate_number")
     )
-    rejected = judged.where(F.col("reason").isNotNull()).unionByName(duplicate).select(*requests.columns, "reason")
+    rejected = screened.where(F.col("reason").isNotNull()).unionByName(duplicate).select(*requests.columns, "reason")
     out = accepted.select(
         "account_id",
         F.col("person_id").alias("client_id"),
@@ -180,7 +180,7 @@ def erase_clients(persons: DataFrame, accounts: DataFrame, payments: DataFrame,
 
 
 # -- payments ------------------------------------------------------------------
-def judge_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the payment feed into accepted transactions and rejected rows
     with the failed check."""
     feed = once_per_key(payments, "payment_id")
@@ -192,12 +192,12 @@ def judge_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
     reason = F.when(F.col("account_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_account")).otherwise(
         reason
     )
-    judged = checked.withColumn("reason", reason).drop("_known")
-    accepted = judged.where(F.col("reason").isNull()).select(
+    screened = checked.withColumn("reason", reason).drop("_known")
+    accepted = screened.where(F.col("reason").isNull()).select(
         F.col("payment_id").alias("transaction_id"),
         "account_id", "paid_on", "payee", "payee_account", "payee_city", "payee_address", "purpose", "amount",
     )
-    rejected = judged.where(F.col("reason").isNotNull()).select(*payments.columns, "reason")
+    rejected = screened.where(F.col("reason").isNotNull()).select(*payments.columns, "reason")
     return accepted, rejected
 
 
@@ -290,7 +290,7 @@ def table_counts(spark: SparkSession, before: dict[str, DataFrame], after: dict[
 def run_bank_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the payment feed into transactions, once per payment id."""
     run = Run.open(spark, "bank", source_dir)
-    accepted, rejected = judge_payments(run.source("payments"), run.source("accounts"))
+    accepted, rejected = screen_payments(run.source("payments"), run.source("accounts"))
     run.report("transactions.rejected", rejected)
     return append_transactions(run, accepted, token="payments-feed")
 

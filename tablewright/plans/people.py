@@ -35,21 +35,21 @@ def grade_students_rows(persons: DataFrame) -> DataFrame:
     )
 
 
-def judge_grades(class_records: DataFrame, persons: DataFrame, subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_grades(class_records: DataFrame, persons: DataFrame, subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept the earliest grade per (subject, student) among grade records
     with a known student, a grade and points; later ones are rejected, not
     applied.  Returns (accepted, rejected with ``reason``)."""
     grades = once_per_key(class_records.where(F.col("kind") == "grade"), "record_id")
     known = persons.select(F.col("person_id").alias("student_id")).distinct().withColumn("_known", F.lit(True))
     keyed = grades.withColumn("code", subject_code()).join(subjects.select("subject_id", "code"), "code", "left")
-    judged = keyed.join(known, "student_id", "left").withColumn(
+    screened = keyed.join(known, "student_id", "left").withColumn(
         "reason",
         F.when(F.col("student_id").isNull(), F.lit("missing_student"))
         .when(F.col("_known").isNull(), F.lit("unknown_student"))
         .when(F.col("grade").isNull(), F.lit("missing_grade"))
         .when(F.col("points").isNull(), F.lit("missing_points")),
     )
-    valid = judged.where(F.col("reason").isNull())
+    valid = screened.where(F.col("reason").isNull())
     first = valid.groupBy("subject_id", "student_id").agg(
         F.min(F.struct("recorded_at", "record_id")).getField("record_id").alias("record_id")
     )
@@ -57,7 +57,7 @@ def judge_grades(class_records: DataFrame, persons: DataFrame, subjects: DataFra
     later = valid.join(first, ["subject_id", "student_id", "record_id"], "left_anti").withColumn(
         "reason", F.lit("already_graded")
     )
-    rejected = judged.where(F.col("reason").isNotNull()).unionByName(later).select(*class_records.columns, "reason")
+    rejected = screened.where(F.col("reason").isNotNull()).unionByName(later).select(*class_records.columns, "reason")
     out = accepted.select(
         "subject_id", "student_id", "grade", "points", F.col("event_date").alias("taken_on")
     )
@@ -158,7 +158,7 @@ def run_grades_load_students(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_grades_record(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.open(spark, "grades", source_dir)
     subjects = load_subjects_rows(run.source("class_records"))
-    accepted, rejected = judge_grades(run.source("class_records"), run.source("persons"), subjects)
+    accepted, rejected = screen_grades(run.source("class_records"), run.source("persons"), subjects)
     run.report("grades.rejected", rejected)
     wh = run.warehouse
     token = "grade-records"

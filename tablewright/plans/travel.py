@@ -53,20 +53,20 @@ def unparsed_trips(trips: DataFrame, loaded: DataFrame) -> DataFrame:
     return trips.join(bad, "trip_id", "left_semi")
 
 
-def judge_bookings(bookings: DataFrame, persons: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_bookings(bookings: DataFrame, persons: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept at most one booking per (client, trip): the earliest by
     booking time among requests with a known client and trip and a
     children count.  Returns (accepted, rejected with ``reason``)."""
     feed = bookings.dropDuplicates(["client_id", "trip_id", "booked_at"])
     clients = persons.select(F.col("person_id").alias("client_id")).distinct().withColumn("_client", F.lit(True))
     known_trips = trips.select("trip_id").distinct().withColumn("_trip", F.lit(True))
-    judged = feed.join(clients, "client_id", "left").join(known_trips, "trip_id", "left").withColumn(
+    screened = feed.join(clients, "client_id", "left").join(known_trips, "trip_id", "left").withColumn(
         "reason",
         F.when(F.col("_client").isNull(), F.lit("unknown_client"))
         .when(F.col("_trip").isNull(), F.lit("unknown_trip"))
         .when(F.col("children").isNull(), F.lit("missing_children")),
     )
-    valid = judged.where(F.col("reason").isNull())
+    valid = screened.where(F.col("reason").isNull())
     first = valid.groupBy("client_id", "trip_id").agg(F.min("booked_at").alias("booked_at"))
     accepted = valid.join(first, ["client_id", "trip_id", "booked_at"], "left_semi").select(
         "client_id", "trip_id", "booked_at", "adults", "children"
@@ -74,7 +74,7 @@ def judge_bookings(bookings: DataFrame, persons: DataFrame, trips: DataFrame) ->
     later = valid.join(first, ["client_id", "trip_id", "booked_at"], "left_anti").withColumn(
         "reason", F.lit("already_booked")
     )
-    rejected = judged.where(F.col("reason").isNotNull()).unionByName(later).select(*bookings.columns, "reason")
+    rejected = screened.where(F.col("reason").isNotNull()).unionByName(later).select(*bookings.columns, "reason")
     return accepted, rejected
 
 
@@ -170,7 +170,7 @@ def _loaded_trips(run: Run) -> DataFrame:
 
 
 def _accepted_bookings(run: Run) -> DataFrame:
-    accepted, rejected = judge_bookings(run.source("bookings"), run.source("persons"), run.source("trips"))
+    accepted, rejected = screen_bookings(run.source("bookings"), run.source("persons"), run.source("trips"))
     run.report("bookings.rejected", rejected)
     wh = run.warehouse
     token = "bookings-feed"

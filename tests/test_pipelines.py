@@ -50,7 +50,7 @@ def travel_tables(spark):
     )
     persons = persons_df(spark, [person(i) for i in range(1, 11)])
     loaded = travel.load_trips_rows(trips)
-    accepted, rejected = travel.judge_bookings(bookings, persons, trips)
+    accepted, rejected = travel.screen_bookings(bookings, persons, trips)
     return trips, loaded, bookings, accepted, rejected, persons
 
 
@@ -86,7 +86,7 @@ def test_prune_and_orphan_bookings(spark, travel_tables):
     assert sorted(r.person_id for r in kept.collect()) == [1, 2, 4, 6, 7, 8, 10]
     # with trips keyed 1, 2 and 3 only the bookings of trip 2 resolve
     trips_123 = spark.createDataFrame([(1,), (2,), (3,)], "trip_id BIGINT")
-    ok, bad = travel.judge_bookings(bookings, persons, trips_123)
+    ok, bad = travel.screen_bookings(bookings, persons, trips_123)
     assert ok.count() == 3 and bad.where(F.col("reason") == "unknown_trip").count() == 7
 
 
@@ -97,7 +97,7 @@ def test_first_booking_wins(spark, travel_tables):
         [(1, 2, later, T0, 1, 1), (1, 2, T0, later, 2, 2), (1, 2, T0, later, 2, 2), (3, 2, T0, T0, 1, None)],
         "client_id BIGINT, trip_id BIGINT, booked_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, adults INT, children INT",
     )
-    ok, bad = travel.judge_bookings(feed, persons, trips)
+    ok, bad = travel.screen_bookings(feed, persons, trips)
     assert rows(ok) == [(1, 2, T0, 2, 2)]
     assert sorted(r.reason for r in bad.collect()) == ["already_booked", "missing_children"]
 
@@ -254,7 +254,7 @@ def test_grades_once_per_subject_and_student(spark):
     )
     persons = persons_df(spark, [person(i) for i in (1, 2, 3, 5)])
     subjects = attendance.load_subjects_rows(records)
-    ok, bad = people.judge_grades(records, persons, subjects)
+    ok, bad = people.screen_grades(records, persons, subjects)
     assert ok.count() == 5
     assert sorted(r.reason for r in bad.collect()) == ["already_graded", "missing_grade", "unknown_student"]
 
