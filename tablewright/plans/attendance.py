@@ -21,10 +21,6 @@ FILE_NO_CHARS = 3
 MAX_ROSTER = 10_000
 
 
-class RosterTooLarge(ValueError):
-    """More students than can be marked present by a broadcast."""
-
-
 def subject_code(c: str = "subject_code"):
     return F.upper(F.trim(F.col(c)))
 
@@ -99,13 +95,13 @@ def mark_everyone_present(sessions: DataFrame, students: DataFrame) -> DataFrame
     (session, student) order.
 
     Every session gets the whole roster, so the result is the product of
-    the two; the roster is broadcast, and its size is checked first.
+    the two.  A roster of at most ``MAX_ROSTER`` students (checked first)
+    is broadcast, so the sessions stay where they are; a larger one is
+    left to Spark's partitioned product.
     """
     roster = students.select("student_id")
-    size = roster.count()
-    if size > MAX_ROSTER:
-        raise RosterTooLarge(f"{size} students")
-    pairs = sessions.select("session_id").crossJoin(F.broadcast(roster))
+    small = roster.limit(MAX_ROSTER + 1).count() <= MAX_ROSTER
+    pairs = sessions.select("session_id").crossJoin(F.broadcast(roster) if small else roster)
     keyed = with_identity(pairs, "attendance_id", ["session_id", "student_id"], check_order=False)
     return keyed.select("attendance_id", "session_id", "student_id")
 
