@@ -90,3 +90,17 @@ def test_stream_restart_counts_each_move_once(spark, scratch):
     second = feeds.stock_levels(spark, f"{feed}/*", wh)
     assert rows(second.select("product_id", "warehouse", "quantity", "moves")) == [(7, "north", 18, 3)]
     assert rows(feeds.stock_levels(spark, f"{feed}/*", wh)) == rows(second)
+
+
+def test_mismatching_source_is_refused(spark, scratch):
+    from tablewright.sources.raw import SchemaMismatch, read_source
+
+    # a trips file whose price arrives as text instead of a decimal
+    bad = spark.createDataFrame(
+        [(1, "1", "x", "20190801", "20190802", "50.00", None)],
+        "trip_id BIGINT, code STRING, name STRING, departs STRING, returns STRING, price STRING, description STRING",
+    )
+    bad.write.parquet(f"{scratch}/trips.parquet")
+    with pytest.raises(SchemaMismatch) as err:
+        read_source(spark, scratch, "trips")
+    assert "price is string instead of decimal(18,2)" in str(err.value)
