@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.operators.change import (
@@ -192,3 +194,24 @@ def test_merge_never_applies_older_versions(spark):
 
 def test_ambiguous_update_type_exists():
     assert issubclass(AmbiguousUpdate, ValueError)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["A", "B"])), min_size=1, max_size=8),
+    st.lists(st.tuples(st.integers(0, 9), st.one_of(st.none(), st.integers(0, 6))), max_size=8, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.integers(0, 20), st.one_of(st.none(), st.integers(0, 10))), max_size=10),
+)
+def test_cascade_property_no_orphans(spark, persons_rows, account_rows, payment_rows):
+    persons = spark.createDataFrame(persons_rows, "person_id BIGINT, city STRING")
+    accounts = spark.createDataFrame(account_rows, "account_id BIGINT, person_id BIGINT")
+    payments = spark.createDataFrame(payment_rows, "payment_id BIGINT, account_id BIGINT")
+    fks = [ForeignKey("accounts", "person_id", "persons", "person_id"), ForeignKey("payments", "account_id", "accounts", "account_id")]
+    roots = persons.where(F.col("city") == "A").select("person_id")
+    out = delete_cascade({"persons": persons, "accounts": accounts, "payments": payments}, fks, "persons", "person_id", roots)
+    gone_people = {p for p, c in persons_rows if c == "A"}
+    gone_accounts = {a for a, p in account_rows if p in gone_people}
+    assert sorted(out["persons"].collect()) == sorted(r for r in persons.collect() if r.person_id not in gone_people)
+    assert all(r.person_id not in gone_people for r in out["accounts"].collect())
+    assert all(r.account_id not in gone_accounts for r in out["payments"].collect())
+    assert out["payments"].count() == sum(1 for _, a in payment_rows if a not in gone_accounts)
