@@ -56,6 +56,7 @@ def export_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder
 
 
 def snapshot_manifest(spark: SparkSession, path: str) -> dict:
+    """The manifest of a finished snapshot; raises when the export never finished."""
     p, fs = _fs(spark, f"{path}/{MANIFEST}")
     if not fs.exists(p):
         raise IncompleteSnapshot(path)

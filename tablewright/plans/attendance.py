@@ -22,6 +22,7 @@ MAX_ROSTER = 10_000
 
 
 def subject_code(c: str = "subject_code"):
+    """A subject code as keyed: outer spaces trimmed, upper-cased."""
     return F.upper(F.trim(F.col(c)))
 
 
@@ -34,6 +35,7 @@ def load_subjects_rows(class_records: DataFrame) -> DataFrame:
 
 
 def subjects_validation(rows: DataFrame) -> Validation:
+    """Subject codes and names must each be unique."""
     return (
         Validation("subjects")
         .add("unique_code", duplicates(rows, ["code"]))
@@ -139,6 +141,7 @@ def _students(run: Run, n: int):
 
 
 def run_class_load_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load subjects from the school export and write the sessions with a subject key in place of the subject text."""
     run = Run.open(spark, "attendance", source_dir)
     subjects, sessions = _subjects(run)
     run.warehouse.write("sessions", sessions)
@@ -146,10 +149,12 @@ def run_class_load_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_class_load_students(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Make the n persons with a phone and the smallest ids year-two students; a repeated file number rejects the load."""
     return _students(Run.open(spark, "attendance", source_dir), n)
 
 
 def class_set_study_mode(spark: SparkSession, source_dir: str, requests: DataFrame, n: int = 10) -> DataFrame:
+    """Apply study-mode requests to the students of the run and write the students table."""
     run = Run.open(spark, "attendance", source_dir)
     return run.warehouse.write("students", set_study_mode(_students(run, n), requests))
 
@@ -165,16 +170,19 @@ def _add_sessions(run: Run, n: int):
 
 
 def run_class_add_sessions(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Add a session per attendance session id and mark every student present; append both tables once."""
     return _add_sessions(Run.open(spark, "attendance", source_dir), n)[3]
 
 
 def class_remove_attendance(spark: SparkSession, source_dir: str, requests: DataFrame, n: int = 10) -> DataFrame:
+    """Remove the requested (session, student) marks and write the remaining attendance."""
     run = Run.open(spark, "attendance", source_dir)
     attendance = _add_sessions(run, n)[3]
     return run.warehouse.write("attendance_current", remove_attendance(attendance, requests))
 
 
 def class_attendance_report(spark: SparkSession, source_dir: str, requests: DataFrame, n: int = 10) -> DataFrame:
+    """Attendance report after the requested removals: file number, names, date, room, teacher and subject."""
     run = Run.open(spark, "attendance", source_dir)
     subjects, sessions, students, attendance = _add_sessions(run, n)
     remaining = run.warehouse.write("attendance_current", remove_attendance(attendance, requests))

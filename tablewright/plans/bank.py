@@ -60,6 +60,7 @@ def load_clients_rows(persons: DataFrame, order_headers: DataFrame, year: int, d
 
 
 def clients_validation(rows: DataFrame) -> Validation:
+    """Names and email are required, and the email is unique ignoring case and trailing spaces."""
     return (
         Validation("clients")
         .add("not_null", null_violations(rows, ["first_name", "last_name", "email"]))
@@ -231,12 +232,14 @@ DEFAULT_DOMAIN = "bank.example"
 
 
 def run_bank_load_clients(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Load bank clients from the persons who ordered in a year; a violation writes nothing and is reported."""
     run = Run.open(spark, "bank", source_dir)
     rows = load_clients_rows(run.source("persons"), run.source("order_headers"), year, domain)
     return load_table(run, "clients", rows, clients_validation(rows)).rows
 
 
 def run_bank_open_accounts(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Open accounts from the account requests; rejected requests are quarantined with their reason."""
     run = Run.open(spark, "bank", source_dir)
     accepted, rejected = open_accounts(run.source("accounts"), run.source("persons"), run_date)
     run.report("accounts.rejected", rejected)
@@ -244,6 +247,7 @@ def run_bank_open_accounts(spark: SparkSession, source_dir: str, run_date=RUN_DA
 
 
 def run_bank_client_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current clients with their accounts."""
     run = Run.open(spark, "bank", source_dir)
     return client_accounts(run.source("persons"), run.source("accounts"))
 
@@ -261,11 +265,13 @@ def run_bank_credit_accounts(
 
 
 def run_bank_client_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current client with accounts and payments, keeping those without."""
     run = Run.open(spark, "bank", source_dir)
     return client_activity(run.source("persons"), run.source("accounts"), run.source("payments"))
 
 
 def run_bank_account_summary(spark: SparkSession, source_dir: str, number: str | None = None) -> DataFrame:
+    """Total paid per client account as text, 'N/A' where missing; one account number or all."""
     return account_summary(run_bank_client_activity(spark, source_dir), number)
 
 

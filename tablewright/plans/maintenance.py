@@ -72,33 +72,40 @@ def run_raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every column of the twelve raw tables before loading."""
     return profile_tables({t: read_source(spark, source_dir, t) for t in RAW_TABLES})
 
 
 def run_trip_distinct_clients_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct clients per trip over all bookings (exact for small trips)."""
     bookings = read_source(spark, source_dir, "bookings")
     return distinct_per_group(bookings, "trip_id", "client_id", "clients")
 
 
 # -- checks ------------------------------------------------------------------------
 def run_check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons lacking a contact name or an email, one row per missing value."""
     return null_violations(read_source(spark, source_dir, "persons"), ["contact_name", "email"])
 
 
 def run_check_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment text longer than the transactions table allows."""
     limits = {"payee": 50, "payee_account": 50, "payee_city": 50, "payee_address": 50, "purpose": 200}
     return length_violations(read_source(spark, source_dir, "payments"), limits)
 
 
 def run_check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids held by several header rows (versions and repeats) or NULL."""
     return key_violations(read_source(spark, source_dir, "order_headers"), ["order_id"])
 
 
 def run_check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product codes repeated when case and trailing spaces are ignored."""
     return duplicates(read_source(spark, source_dir, "products"), ["product_number"])
 
 
 def run_check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose product is not in the catalog."""
     return orphans(
         read_source(spark, source_dir, "order_details"), "product_id", read_source(spark, source_dir, "products"), "product_id"
     )
@@ -106,11 +113,13 @@ def run_check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- keys, dates, versions ---------------------------------------------------------------
 def run_assign_identity(spark: SparkSession, source_dir: str, after: int = 5000) -> DataFrame:
+    """Dense line keys after 5000 in detail-id order, one per distinct order line."""
     lines = once_per_key(read_source(spark, source_dir, "order_details"), "detail_id").select("detail_id")
     return with_identity(lines, "line_key", "detail_id", after=after)
 
 
 def run_date_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departure and return text of every trip beside the dates parsed from it."""
     trips = read_source(spark, source_dir, "trips")
     return trips.select(
         "trip_id",
@@ -122,6 +131,7 @@ def run_date_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current row of every person in the versioned register."""
     return current_persons(read_source(spark, source_dir, "persons"))
 
 
@@ -167,6 +177,7 @@ def run_change_history(
 
 
 def run_delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete bookings with no children or no adults; unknown counts keep their rows."""
     run = Run.open(spark, "bookings_cleanup", source_dir)
     bookings = run.source("bookings")
     kept = delete_where(bookings, (F.col("children") == 0) | (F.col("adults") == 0))
@@ -174,6 +185,7 @@ def run_delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_join_not_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons that own no account, with SQL NOT IN semantics for NULL owners."""
     persons = read_source(spark, source_dir, "persons").select("person_id").distinct()
     return not_in(persons, "person_id", read_source(spark, source_dir, "accounts"), "person_id")
 
@@ -206,6 +218,7 @@ def run_delete_cascade(spark: SparkSession, source_dir: str, city: str | None =
 
 # -- snapshots and layouts ----------------------------------------------------------------
 def run_snapshot_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the twelve raw tables as one atomic full snapshot; returns rows per table."""
     run = Run.open(spark, "snapshots", source_dir)
     tables = {t: run.source(t) for t in RAW_TABLES}
     result = export_snapshot(spark, tables, f"{run.warehouse.root}/full")
@@ -244,6 +257,7 @@ def run_snapshot_restore(spark: SparkSession, source_dir: str, cutoff=DEFAULT_CU
 
 
 def run_sorted_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store product codes and names in lookup-key order for case-blind point and prefix lookups."""
     run = Run.open(spark, "layouts", source_dir)
     products = run.source("products")
     return write_sorted(products, run.warehouse.table_path("products_by_code"), ["product_number"], include=["name"])
@@ -255,6 +269,7 @@ FILLER_NOTES = "No notes yet."
 
 
 def publishers_spec(spark: SparkSession, run_date) -> TableSpec:
+    """Target spec of the publishers table: key, unique name, required columns, limits and defaults."""
     from pyspark.sql.types import StructType
 
     schema = StructType.fromDDL(

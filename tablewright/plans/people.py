@@ -87,6 +87,7 @@ def card_holders(persons: DataFrame) -> DataFrame:
 
 
 def cards_by_type(persons: DataFrame, pattern: str) -> DataFrame:
+    """Card holders whose card type matches a pattern, case ignored."""
     return card_holders(persons).where(like_ci("card_type", pattern)).select(
         "person_id", "last_name", "first_name", "card_number", "card_type"
     )
@@ -145,17 +146,20 @@ def contacts_by_prefix(contacts: DataFrame, prefix: str) -> DataFrame:
 
 
 def drop_cardholders(contacts: DataFrame) -> DataFrame:
+    """Contacts without a card."""
     return contacts.where(F.col("card_number").isNull())
 
 
 # -- packaged runs -------------------------------------------------------------
 def run_grades_load_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make students of the persons with an email and a customer account; a repeated file number rejects the load."""
     run = Run.open(spark, "grades", source_dir)
     rows = grade_students_rows(run.source("persons"))
     return load_table(run, "students", rows, Validation("students").add("unique_file_no", duplicates(rows, ["file_no"]))).rows
 
 
 def run_grades_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record grades from the school export once per subject and student; rejects are quarantined and reruns add nothing twice."""
     run = Run.open(spark, "grades", source_dir)
     subjects = load_subjects_rows(run.source("class_records"))
     accepted, rejected = screen_grades(run.source("class_records"), run.source("persons"), subjects)
@@ -173,6 +177,7 @@ def run_grades_record(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_people_by_title(spark: SparkSession, source_dir: str, pattern: str = "Mr.") -> DataFrame:
+    """Current persons whose title matches a pattern, also stored in name order for lookups."""
     run = Run.open(spark, "people", source_dir)
     rows = people_by_title(run.source("persons"), pattern)
     write_sorted(rows, run.warehouse.table_path("people_by_name"), ["last_name", "first_name"], include=["title"])
@@ -180,6 +185,7 @@ def run_people_by_title(spark: SparkSession, source_dir: str, pattern: str = "Mr
 
 
 def run_cards_by_type(spark: SparkSession, source_dir: str, pattern: str = "Vista%") -> DataFrame:
+    """Card holders whose card type matches a pattern."""
     run = Run.open(spark, "people", source_dir)
     return cards_by_type(run.source("persons"), pattern)
 
@@ -195,6 +201,7 @@ def run_cards_search(spark: SparkSession, source_dir: str, last_name=None, first
 
 
 def cards_erase(spark: SparkSession, source_dir: str, numbers: DataFrame) -> DataFrame:
+    """Delete the requested cards and their holder links; write both tables and return the cards that remain."""
     run = Run.open(spark, "people", source_dir)
     holders = card_holders(run.source("persons"))
     kept = erase_cards(holders, numbers)
@@ -210,10 +217,12 @@ def _contacts(run: Run) -> DataFrame:
 
 
 def run_contacts_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the contact extract once (its tokens are random) and return it."""
     return _contacts(Run.open(spark, "contacts", source_dir))
 
 
 def run_contacts_by_prefix(spark: SparkSession, source_dir: str, prefix: str = "K") -> DataFrame:
+    """Contacts whose last name starts with a prefix, read from the extract stored in name order."""
     run = Run.open(spark, "contacts", source_dir)
     contacts = _contacts(run)
     layout = write_sorted(
@@ -223,6 +232,7 @@ def run_contacts_by_prefix(spark: SparkSession, source_dir: str, prefix: str = "
 
 
 def run_contacts_drop_cardholders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete the extracted contacts that have a card and write the rest."""
     run = Run.open(spark, "contacts", source_dir)
     return run.warehouse.write("contacts_without_cards", drop_cardholders(_contacts(run)))
 

@@ -53,6 +53,7 @@ def load_products_rows(products: DataFrame, order_headers: DataFrame, order_deta
 
 
 def products_validation(rows: DataFrame) -> Validation:
+    """Product ids are unique, and so are codes when case and trailing spaces are ignored."""
     return (
         Validation("products")
         .add("primary_key", key_violations(rows, ["product_id"]))
@@ -77,6 +78,7 @@ def load_orders_rows(order_headers: DataFrame, year: int) -> DataFrame:
 
 
 def orders_validation(rows: DataFrame) -> Validation:
+    """Order ids and order numbers are unique."""
     return (
         Validation("orders")
         .add("primary_key", key_violations(rows, ["order_id"]))
@@ -164,6 +166,7 @@ def protect_products(products: DataFrame, proposed: DataFrame) -> DataFrame:
 
 # -- stock -------------------------------------------------------------------
 def warehouses_frame(spark: SparkSession) -> DataFrame:
+    """The fixed warehouses as a table."""
     return spark.createDataFrame(list(WAREHOUSES), "warehouse_id INT, warehouse STRING")
 
 
@@ -233,20 +236,24 @@ def _load_lines(run: Run, year: int, loaded_products: DataFrame):
 
 
 def run_sales_load_products(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Load the products shipped in a year; a violation writes nothing and is reported."""
     return _load_products(Run.open(spark, "sales", source_dir), year).rows
 
 
 def run_sales_load_orders(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Load the orders placed in a year from their current headers."""
     return _load_orders(Run.open(spark, "sales", source_dir), year).rows
 
 
 def run_sales_load_lines(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Load the order lines of a year's orders; lines of unloaded products are reported."""
     run = Run.open(spark, "sales", source_dir)
     products = _load_products(run, year).rows
     return _load_lines(run, year, products).rows
 
 
 def run_sales_by_product(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Product sales report of a year: quantity and gross revenue per loaded product."""
     run = Run.open(spark, "sales", source_dir)
     products = _load_products(run, year).rows
     lines = _load_lines(run, year, products).rows
@@ -254,6 +261,7 @@ def run_sales_by_product(spark: SparkSession, source_dir: str, year: int = DEFAU
 
 
 def run_sales_by_category(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Sales of a year's loaded products per category."""
     run = Run.open(spark, "sales", source_dir)
     products = _load_products(run, year).rows
     lines = _load_lines(run, year, products).rows
@@ -277,6 +285,7 @@ def run_sales_by_code(spark: SparkSession, source_dir: str, year: int = DEFAULT_
 
 
 def run_sales_find_product(spark: SparkSession, source_dir: str, pattern: str = "FR-%") -> DataFrame:
+    """Catalog products whose code matches a pattern."""
     run = Run.open(spark, "sales", source_dir)
     return find_products(run.source("products"), pattern)
 
@@ -298,12 +307,14 @@ def run_sales_protect_products(spark: SparkSession, source_dir: str, remove: Ite
 
 
 def run_stock_initialize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the warehouses and a zero stock row per warehouse and product."""
     run = Run.open(spark, "stock", source_dir)
     run.warehouse.write("warehouses", warehouses_frame(spark))
     return run.warehouse.write("stock", initial_stock(run.source("products")))
 
 
 def run_stock_adjust(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the stock movement feed to fresh stock levels; unmatched moves are reported."""
     run = Run.open(spark, "stock", source_dir)
     run.warehouse.write("warehouses", warehouses_frame(spark))
     stock = run.warehouse.write("stock", initial_stock(run.source("products")))

@@ -99,6 +99,7 @@ def discount_popular(trips: DataFrame, bookings: DataFrame, over: int = 3, rate=
 
 
 def popular_trips(trips: DataFrame, bookings: DataFrame, over: int = 3) -> DataFrame:
+    """Trips with more than ``over`` bookings."""
     counts = trip_totals(bookings).where(F.col("bookings") > over).select("trip_id")
     return trips.join(counts, "trip_id", "left_semi").select("trip_id")
 
@@ -141,6 +142,7 @@ def trip_revenue(trips: DataFrame, bookings: DataFrame, code: str) -> DataFrame:
 
 
 def price_log(before: DataFrame, after: DataFrame, targeted: DataFrame, when) -> DataFrame:
+    """One price-history row per targeted trip: old and new price at the change time."""
     return change_history(
         before, after, targeted, "trip_id", {"price": ("old_price", "new_price")}, F.lit(when).cast("timestamp_ntz")
     )
@@ -182,26 +184,31 @@ def _accepted_bookings(run: Run) -> DataFrame:
 
 
 def run_travel_load_clients(spark: SparkSession, source_dir: str, title_pattern: str = DEFAULT_TITLE_PATTERN) -> DataFrame:
+    """Load travel clients from the employees whose job title matches a pattern, one row per phone."""
     run = Run.open(spark, "travel", source_dir)
     rows = load_clients_rows(run.source("persons"), title_pattern)
     return load_table(run, "clients", rows, Validation("clients").add("unique_email", duplicates(rows.select("person_id", "email").distinct(), ["email"]))).rows
 
 
 def run_travel_load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the trip catalog with parsed dates; trips with unparsed dates are quarantined."""
     return _loaded_trips(Run.open(spark, "travel", source_dir))
 
 
 def run_travel_add_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the accepted bookings of the feed once; rejects are quarantined with their reason."""
     return _accepted_bookings(Run.open(spark, "travel", source_dir))
 
 
 def run_travel_discount_popular(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discount popular trips and write the trips table."""
     run = Run.open(spark, "travel", source_dir)
     trips, bookings = _loaded_trips(run), _accepted_bookings(run)
     return run.warehouse.write("trips", discount_popular(trips, bookings))
 
 
 def run_travel_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per booked trip: formatted dates, price and booking totals."""
     run = Run.open(spark, "travel", source_dir)
     return trip_summary(_loaded_trips(run), _accepted_bookings(run))
 
@@ -228,6 +235,7 @@ def _track_prices(run: Run, when):
 
 
 def run_travel_track_prices(spark: SparkSession, source_dir: str, when=RUN_TIME) -> DataFrame:
+    """Discount popular trips and log every targeted trip's old and new price."""
     return _track_prices(Run.open(spark, "travel", source_dir), when)[1]
 
 
@@ -241,6 +249,7 @@ def run_travel_price_history(spark: SparkSession, source_dir: str, trip_id: int
 
 
 def run_travel_prune_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep only the clients with a booking and write the clients table."""
     run = Run.open(spark, "travel", source_dir)
     kept = prune_clients(run.source("persons"), _accepted_bookings(run))
     return run.warehouse.write("clients", kept)

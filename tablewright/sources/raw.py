@@ -49,6 +49,7 @@ def schema_differences(actual: StructType, declared: StructType) -> list[str]:
 
 
 def source_path(folder: str, name: str) -> str:
+    """The Parquet dataset of a raw table inside a source folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

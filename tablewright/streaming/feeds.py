@@ -95,6 +95,7 @@ def first_booking_updates(bookings: DataFrame) -> DataFrame:
 
 
 def trip_totals_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per trip totals over the first booking of each client."""
     totals = pairs.groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum(F.col("adults").cast("bigint")).alias("adults"),
@@ -143,23 +144,27 @@ def current_order_updates(headers: DataFrame) -> DataFrame:
 
 # -- jobs ----------------------------------------------------------------------------------
 def stock_levels(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
+    """Run the stock-level stream to the end of the feed and return the current levels."""
     run_to_end(stock_level_updates(read_feed(spark, feed_folder, "stock_moves", glob)), warehouse, "stock_levels")
     return current(warehouse, "stock_levels", ["product_id", "warehouse"],
                    ["product_id", "warehouse", "quantity", "moves", "last_moved_at"])
 
 
 def trip_bookings(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
+    """Run the first-booking stream to the end of the feed and return per-trip totals."""
     run_to_end(first_booking_updates(read_feed(spark, feed_folder, "bookings", glob)), warehouse, "first_bookings")
     pairs = current(warehouse, "first_bookings", ["client_id", "trip_id"], ["client_id", "trip_id", "adults", "children"])
     return trip_totals_from_pairs(pairs).select("trip_id", "bookings", "adults", "children", "popular")
 
 
 def payments_daily(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
+    """Run the daily payment stream to the end of the feed and return the current day totals."""
     run_to_end(daily_payment_updates(read_feed(spark, feed_folder, "payments", glob)), warehouse, "payments_daily")
     return current(warehouse, "payments_daily", ["account_id", "paid_on"], ["account_id", "paid_on", "payments", "amount"])
 
 
 def class_attendance(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
+    """Run the session-presence stream to the end of the feed and return students present per session."""
     run_to_end(session_presence_updates(read_feed(spark, feed_folder, "class_records", glob)), warehouse, "presence")
     return current(warehouse, "presence", ["session_id"], ["session_id", "subject_code", "event_date", "present"])
 
