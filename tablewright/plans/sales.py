@@ -277,7 +277,10 @@ WHERE :code IS NULL OR lower(rtrim(code)) = lower(rtrim(:code))
 
 
 def run_sales_by_code(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, code: str | None = None) -> DataFrame:
-    """The report is named as a session view and queried with a bound
+    """Quantity and revenue of the product sales report for one code (case
+    and trailing spaces ignored), or for every product when the code is None.
+
+    The report is named as a session view and queried with a bound
     parameter, so other SQL can build on the same view; Catalyst folds the
     parameter test away for a NULL or a given code."""
     run_sales_by_product(spark, source_dir, year).createOrReplaceTempView("product_sales")
