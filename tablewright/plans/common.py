@@ -82,6 +82,12 @@ def load_table(run: Run | None, table: str, rows: DataFrame, validation: Validat
     return LoadResult(table, run.warehouse.write(table, rows), True, {})
 
 
+def ntz(value: dt.datetime):
+    """A wall-clock time as a TIMESTAMP_NTZ literal, independent of the
+    session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_range(column: str, year: int):
     """``column`` within a calendar year, as a half-open date range so
     Parquet row-group statistics can skip other years."""

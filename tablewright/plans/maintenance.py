@@ -27,7 +27,7 @@ from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, re
 from tablewright.operators.spec import TableSpec, conform, validation
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
 from tablewright.plans.bank import table_counts
-from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, most_common
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, most_common, ntz
 from tablewright.sources.raw import SchemaMismatch, read_source
 from tablewright.sources.schemas import RAW_TABLES
 
@@ -137,7 +137,7 @@ def run_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_before(order_headers: DataFrame, cutoff) -> DataFrame:
     """Per order, its latest version at the cut-off."""
-    return current_order_headers(order_headers.where(F.col("modified_at") <= F.lit(cutoff)))
+    return current_order_headers(order_headers.where(F.col("modified_at") <= ntz(cutoff)))
 
 
 def run_orders_merge_feed(spark: SparkSession, source_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -150,7 +150,7 @@ def run_orders_merge_feed(spark: SparkSession, source_dir: str, cutoff=DEFAULT_C
     if not wh.exists("orders"):
         wh.write("orders", orders_before(headers, cutoff), token=f"upto:{cutoff.isoformat()}")
     applied = max(dt.datetime.fromisoformat(t.split(":", 1)[1]) for t in wh.tokens("orders") if t.startswith("upto:"))
-    feed = headers.where(F.col("modified_at") > F.lit(applied))
+    feed = headers.where(F.col("modified_at") > ntz(applied))
     high = feed.agg(F.max("modified_at")).first()[0]
     if high is None:
         return wh.read("orders")
@@ -169,7 +169,7 @@ def run_change_history(
     after = update_where(accounts, targeted, {"balance": F.col("balance") + F.lit(Decimal(amount))})
     logged = change_history(
         accounts, after, accounts.where(targeted), "account_id",
-        {"balance": ("old_balance", "new_balance")}, F.lit(when).cast("timestamp_ntz"),
+        {"balance": ("old_balance", "new_balance")}, ntz(when),
     )
     run.warehouse.write("accounts", after)
     run.warehouse.append("balance_history", logged, token=f"{account_type}:{amount}:{when.isoformat()}")

@@ -14,7 +14,7 @@ from tablewright.functions.text import equals_ci, like_ci
 from tablewright.operators.change import change_history, keep_referenced, update_where
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons
-from tablewright.plans.common import CURRENT_PERSONS_SQL, RUN_TIME, Run, load_table, most_common
+from tablewright.plans.common import CURRENT_PERSONS_SQL, RUN_TIME, Run, load_table, most_common, ntz
 
 DEFAULT_TITLE_PATTERN = "%Sales%"
 
@@ -144,7 +144,7 @@ def trip_revenue(trips: DataFrame, bookings: DataFrame, code: str) -> DataFrame:
 def price_log(before: DataFrame, after: DataFrame, targeted: DataFrame, when) -> DataFrame:
     """One price-history row per targeted trip: old and new price at the change time."""
     return change_history(
-        before, after, targeted, "trip_id", {"price": ("old_price", "new_price")}, F.lit(when).cast("timestamp_ntz")
+        before, after, targeted, "trip_id", {"price": ("old_price", "new_price")}, ntz(when)
     )
 
 
