@@ -1,6 +1,6 @@
 """Run one packaged job and write its result as Parquet.
 
-    spark-submit -m tablewright plans.sales.run_sales_by_product /data/raw /data/out/sales_by_product
+    spark-submit --py-files tablewright.zip tablewright/__main__.py plans.sales.run_sales_by_product /data/raw /data/out/sales_by_product
     python -m tablewright streaming.feeds.run_stock_levels_stream /data/raw /data/out/levels
 
 The job is named by its module path under ``tablewright`` and its function;
