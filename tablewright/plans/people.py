@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import equals_ci, join_or_null, like_ci, text_key
 from tablewright.operators.identity import with_identity
-from tablewright.operators.layout import write_sorted
+from tablewright.operators.layout import prefix_lookup, write_sorted
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons, once_per_key
 from tablewright.plans.attendance import DEFAULT_STUDY_MODE, STUDY_YEAR, load_subjects_rows, subject_code
@@ -228,7 +228,8 @@ def run_contacts_by_prefix(spark: SparkSession, source_dir: str, prefix: str = "
     layout = write_sorted(
         contacts, run.warehouse.table_path("contacts_by_name"), ["last_name", "first_name"], include=["position", "user_name"]
     )
-    return contacts_by_prefix(layout, prefix)
+    # The prefix test on the stored lookup key reaches the Parquet scan.
+    return prefix_lookup(layout, prefix).select("position", "last_name", "first_name", "user_name")
 
 
 def run_contacts_drop_cardholders(spark: SparkSession, source_dir: str) -> DataFrame:
