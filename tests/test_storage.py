@@ -104,3 +104,23 @@ def test_mismatching_source_is_refused(spark, scratch):
     with pytest.raises(SchemaMismatch) as err:
         read_source(spark, scratch, "trips")
     assert "price is string instead of decimal(18,2)" in str(err.value)
+
+
+def test_sorted_layout_lookups_match_full_search(spark, scratch):
+    from tablewright.functions.text import text_key
+    from tablewright.operators.layout import lookup, prefix_lookup, write_sorted
+
+    # made-up product codes, some differing only in case or trailing spaces
+    products = spark.createDataFrame(
+        [(1, "FR-1", "a"), (2, "fr-1 ", "b"), (3, "FR-2", "c"), (4, "BK-1", "d"), (5, None, "e")],
+        "product_id BIGINT, product_number STRING, name STRING",
+    )
+    layout = write_sorted(products, f"{scratch}/layout", ["product_number"], include=["name"])
+    assert layout.columns == ["product_number", "name", "lookup_key"]
+    full = products.withColumn("k", text_key("product_number"))
+    for value in ["FR-1", "fr-1  ", "BK-1", "none"]:
+        want = sorted(r.name for r in full.where(full.k == value.rstrip().lower()).collect())
+        assert sorted(r.name for r in lookup(layout, value).collect()) == want
+    for prefix in ["fr", "F", "B", "x"]:
+        want = sorted(r.name for r in full.where(full.k.startswith(prefix.lower())).collect())
+        assert sorted(r.name for r in prefix_lookup(layout, prefix).collect()) == want
