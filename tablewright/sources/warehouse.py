@@ -149,16 +149,19 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(part)
         return part
 
-    def write(self, name: str, df: DataFrame, token: str | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, token: str | None = None, keep_tokens: bool = False) -> DataFrame:
         """Replace a table with ``df`` in one commit and return the stored rows.
 
         With a token that the table has already committed, nothing is written.
+        ``keep_tokens`` carries the committed tokens over, for rewrites that
+        keep the table's content (compactions).
         """
         latest = self._latest(name)
         if token is not None and latest is not None and token in latest[1].tokens:
             return self.read(name)
         part = self._write_part(name, df)
-        tokens = [token] if token is not None else []
+        tokens = list(latest[1].tokens) if keep_tokens and latest is not None else []
+        tokens += [token] if token is not None else []
         self._commit(name, latest[0] if latest else None, _Manifest(df.schema.json(), [part], tokens))
         return self.read(name)
 

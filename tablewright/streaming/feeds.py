@@ -65,10 +65,24 @@ def run_to_end(updates: DataFrame, warehouse: Warehouse, name: str) -> None:
     query.awaitTermination()
 
 
-def current(warehouse: Warehouse, name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The latest emitted row per key."""
+def compact(warehouse: Warehouse, name: str, key: Sequence[str]) -> DataFrame:
+    """Rewrite a changelog as its latest row per key, keeping the batch ids
+    and committed tokens, so reading it stays proportional to the keys
+    rather than to every update ever emitted.  Rows are whole values, not
+    deltas, so a batch replayed later still resolves to the same result."""
+    if not warehouse.exists(name):
+        return None
     log = warehouse.read(name)
-    return latest_version(log, list(key), BATCH).select(*columns)
+    return warehouse.write(name, latest_version(log, list(key), BATCH), keep_tokens=True)
+
+
+def current(warehouse: Warehouse, name: str, key: Sequence[str], updates: DataFrame) -> DataFrame:
+    """The latest emitted row per key, after compacting the changelog; an
+    empty result with the updates' schema when nothing was emitted yet."""
+    log = compact(warehouse, name, key)
+    if log is None:
+        return warehouse.spark.createDataFrame([], updates.schema)
+    return latest_version(log, list(key), BATCH).select(*updates.columns)
 
 
 # -- the state updates of each job -------------------------------------------------------
@@ -145,35 +159,39 @@ def current_order_updates(headers: DataFrame) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------------------
 def stock_levels(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
     """Run the stock-level stream to the end of the feed and return the current levels."""
-    run_to_end(stock_level_updates(read_feed(spark, feed_folder, "stock_moves", glob)), warehouse, "stock_levels")
-    return current(warehouse, "stock_levels", ["product_id", "warehouse"],
-                   ["product_id", "warehouse", "quantity", "moves", "last_moved_at"])
+    updates = stock_level_updates(read_feed(spark, feed_folder, "stock_moves", glob))
+    run_to_end(updates, warehouse, "stock_levels")
+    return current(warehouse, "stock_levels", ["product_id", "warehouse"], updates)
 
 
 def trip_bookings(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
     """Run the first-booking stream to the end of the feed and return per-trip totals."""
-    run_to_end(first_booking_updates(read_feed(spark, feed_folder, "bookings", glob)), warehouse, "first_bookings")
-    pairs = current(warehouse, "first_bookings", ["client_id", "trip_id"], ["client_id", "trip_id", "adults", "children"])
+    updates = first_booking_updates(read_feed(spark, feed_folder, "bookings", glob))
+    run_to_end(updates, warehouse, "first_bookings")
+    pairs = current(warehouse, "first_bookings", ["client_id", "trip_id"], updates)
     return trip_totals_from_pairs(pairs).select("trip_id", "bookings", "adults", "children", "popular")
 
 
 def payments_daily(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
     """Run the daily payment stream to the end of the feed and return the current day totals."""
-    run_to_end(daily_payment_updates(read_feed(spark, feed_folder, "payments", glob)), warehouse, "payments_daily")
-    return current(warehouse, "payments_daily", ["account_id", "paid_on"], ["account_id", "paid_on", "payments", "amount"])
+    updates = daily_payment_updates(read_feed(spark, feed_folder, "payments", glob))
+    run_to_end(updates, warehouse, "payments_daily")
+    return current(warehouse, "payments_daily", ["account_id", "paid_on"], updates)
 
 
 def class_attendance(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
     """Run the session-presence stream to the end of the feed and return students present per session."""
-    run_to_end(session_presence_updates(read_feed(spark, feed_folder, "class_records", glob)), warehouse, "presence")
-    return current(warehouse, "presence", ["session_id"], ["session_id", "subject_code", "event_date", "present"])
+    updates = session_presence_updates(read_feed(spark, feed_folder, "class_records", glob))
+    run_to_end(updates, warehouse, "presence")
+    return current(warehouse, "presence", ["session_id"], updates)
 
 
 def orders_current(spark: SparkSession, feed_folder: str, warehouse: Warehouse, glob: str | None = None) -> DataFrame:
     """Current order headers; the changelog is compacted into the
     ``orders_current`` table after each run."""
-    run_to_end(current_order_updates(read_feed(spark, feed_folder, "order_headers", glob)), warehouse, "orders_log")
-    latest = current(warehouse, "orders_log", ["order_id"], list(ORDER_COLUMNS))
+    updates = current_order_updates(read_feed(spark, feed_folder, "order_headers", glob))
+    run_to_end(updates, warehouse, "orders_log")
+    latest = current(warehouse, "orders_log", ["order_id"], updates)
     return warehouse.write("orders_current", latest)
 
 

@@ -124,3 +124,11 @@ def test_sorted_layout_lookups_match_full_search(spark, scratch):
     for prefix in ["fr", "F", "B", "x"]:
         want = sorted(r.name for r in full.where(full.k.startswith(prefix.lower())).collect())
         assert sorted(r.name for r in prefix_lookup(layout, prefix).collect()) == want
+
+
+def test_stream_over_an_empty_feed_is_empty(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/feed")
+    out = feeds.payments_daily(spark, f"{scratch}/feed", Warehouse(spark, f"{scratch}/wh"))
+    assert out.count() == 0 and out.columns == ["account_id", "paid_on", "payments", "amount"]
