@@ -89,3 +89,9 @@ def con(sf001):
 def test_matches_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), con, sql)
+
+
+def test_sales_by_code_binds_one_code(spark, sf001, con):
+    code = con.execute(f"SELECT min(code) FROM ({sales.SALES_BY_PRODUCT_SQL}) r").fetchone()[0]
+    got = sales.run_sales_by_code(spark, sf001, code=code.lower() + " ")
+    assert_same(got, con, f"SELECT quantity, revenue FROM ({sales.SALES_BY_PRODUCT_SQL}) r WHERE lower(rtrim(code)) = lower('{code}')")
