@@ -23,7 +23,7 @@ from tablewright.operators.layout import write_sorted
 from tablewright.operators.merge import merge_latest
 from tablewright.operators.profile import distinct_per_group, profile_tables
 from tablewright.operators.quality import duplicates, key_violations, length_violations, null_violations, orphans
-from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot
+from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot, same_rows
 from tablewright.operators.spec import TableSpec, conform, validation
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
 from tablewright.plans.bank import table_counts
@@ -253,7 +253,11 @@ def run_snapshot_restore(spark: SparkSession, source_dir: str, cutoff=DEFAULT_CU
     if with_diff:
         diff(base, current, "order_id").write.parquet(f"{exported.path}/_diff/order_headers")
         changes = spark.read.parquet(f"{exported.path}/_diff/order_headers")
-    return run.warehouse.write("order_headers", apply_diff(base, changes, "order_id"))
+    restored = apply_diff(base, changes, "order_id")
+    # A full restore plus its differential must give the current table back.
+    if with_diff and not same_rows(restored, current.select(*restored.columns)):
+        raise RuntimeError("restored orders differ from the current orders")
+    return run.warehouse.write("order_headers", restored)
 
 
 def run_sorted_layout(spark: SparkSession, source_dir: str) -> DataFrame:
