@@ -308,7 +308,14 @@ def append_transactions(run: Run, rows: DataFrame, token: str) -> DataFrame:
     if wh.exists("transactions"):
         if token in wh.tokens("transactions"):
             return rows
-        rows = rows.join(wh.read("transactions").select("transaction_id"), "transaction_id", "left_anti")
+        low, high = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        if low is not None:
+            # Only stored ids inside the batch's id range can collide; the
+            # range test reaches the Parquet scan and skips other row groups.
+            stored = wh.read("transactions").select("transaction_id").where(
+                F.col("transaction_id").between(low, high)
+            )
+            rows = rows.join(stored, "transaction_id", "left_anti")
     wh.append("transactions", rows, token)
     return rows
 
