@@ -132,3 +132,17 @@ def test_stream_over_an_empty_feed_is_empty(spark, scratch):
     os.makedirs(f"{scratch}/feed")
     out = feeds.payments_daily(spark, f"{scratch}/feed", Warehouse(spark, f"{scratch}/wh"))
     assert out.count() == 0 and out.columns == ["account_id", "paid_on", "payments", "amount"]
+
+
+def test_transactions_are_appended_once_per_id(spark, scratch):
+    from types import SimpleNamespace
+
+    from tablewright.plans.bank import append_transactions
+
+    run = SimpleNamespace(warehouse=Warehouse(spark, scratch))
+    schema = "transaction_id BIGINT, amount DECIMAL(18,2)"
+    append_transactions(run, spark.createDataFrame([(1, D("1.00")), (2, D("2.00"))], schema), "feed-a")
+    added = append_transactions(run, spark.createDataFrame([(2, D("2.00")), (3, D("3.00"))], schema), "feed-b")
+    assert rows(added) == [(3, D("3.00"))]
+    append_transactions(run, spark.createDataFrame([(2, D("2.00")), (3, D("3.00"))], schema), "feed-b")
+    assert sorted(r.transaction_id for r in run.warehouse.read("transactions").collect()) == [1, 2, 3]
