@@ -146,3 +146,24 @@ def test_transactions_are_appended_once_per_id(spark, scratch):
     assert rows(added) == [(3, D("3.00"))]
     append_transactions(run, spark.createDataFrame([(2, D("2.00")), (3, D("3.00"))], schema), "feed-b")
     assert sorted(r.transaction_id for r in run.warehouse.read("transactions").collect()) == [1, 2, 3]
+
+
+def test_raw_ingest_refuses_a_mismatching_file(spark, scratch, sf0001):
+    import shutil
+
+    from tablewright.plans.maintenance import run_raw_ingest
+    from tablewright.sources.schemas import RAW_TABLES
+
+    for t in RAW_TABLES:
+        if t != "trips":
+            shutil.copy(f"{sf0001}/{t}.parquet", f"{scratch}/{t}.parquet")
+    # a trips file whose price arrives as text
+    spark.createDataFrame(
+        [(1, "1", "x", "20190801", "20190802", "50.00", None)],
+        "trip_id BIGINT, code STRING, name STRING, departs STRING, returns STRING, price STRING, description STRING",
+    ).write.parquet(f"{scratch}/trips.parquet")
+    out = {r.table: (r.rows, r.repeats) for r in run_raw_ingest(spark, scratch).collect()}
+    assert "trips" not in out and len(out) == len(RAW_TABLES) - 1
+    assert out["products"][1] == 0
+    again = {r.table: (r.rows, r.repeats) for r in run_raw_ingest(spark, scratch).collect()}
+    assert again == out
