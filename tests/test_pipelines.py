@@ -282,3 +282,20 @@ def test_erase_cards(spark):
                                     "person_id BIGINT, card_number STRING, card_type STRING, exp_month INT, exp_year INT")
     req = spark.createDataFrame([("22",), (None,)], "number STRING")
     assert sorted(r.person_id for r in people.erase_cards(holders, req).collect()) == [1, 3]
+
+
+def test_first_city_then_fill(spark):
+    authors = spark.createDataFrame(
+        [(i, f"L{i}", f"F{i}", None, None) for i in (7, 3, 9, 1, 5, 11, 2)],
+        "author_id BIGINT, last_name STRING, first_name STRING, zip STRING, city_id BIGINT",
+    )
+    cities = spark.createDataFrame([(1, "Oakland"), (3, "Salt Lake City")], "city_id BIGINT, name STRING")
+    first = publishing.assign_first_city(authors, cities, "salt lake city")
+    assert sorted(r.author_id for r in first.where("city_id = 3").collect()) == [1, 2, 3, 5, 7]
+    filled = publishing.fill_missing_city(first, cities, "OAKLAND")
+    assert filled.where("city_id IS NULL").count() == 0 and filled.where("city_id = 1").count() == 2
+    unknown = publishing.fill_missing_city(first, cities, "Nowhere")
+    assert unknown.where("city_id IS NULL").count() == 2
+    twice = spark.createDataFrame([(5, "oakland")], "city_id BIGINT, name STRING").unionByName(cities)
+    with pytest.raises(publishing.AmbiguousCity):
+        publishing.assign_first_city(authors, twice, "Oakland")
