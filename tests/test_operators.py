@@ -215,3 +215,23 @@ def test_cascade_property_no_orphans(spark, persons_rows, account_rows, payment_
     assert all(r.person_id not in gone_people for r in out["accounts"].collect())
     assert all(r.account_id not in gone_accounts for r in out["payments"].collect())
     assert out["payments"].count() == sum(1 for _, a in payment_rows if a not in gone_accounts)
+
+
+def test_change_history_logs_every_targeted_row(spark):
+    from tablewright.functions.text import equals_ci
+    from tablewright.operators.change import change_history
+
+    when = dt.datetime(2014, 7, 1, 12)
+    accounts = spark.createDataFrame(
+        [(1, "SAVINGS", Decimal("10.00")), (2, "savings ", Decimal("0.00")), (3, "CURRENT", Decimal("5.00"))],
+        "account_id BIGINT, type STRING, balance DECIMAL(18,2)",
+    )
+    targeted = equals_ci("type", "Savings")
+    for amount in (Decimal("0.00"), Decimal("2.50")):
+        after = update_where(accounts, targeted, {"balance": F.col("balance") + F.lit(amount)})
+        log = change_history(accounts, after, accounts.where(targeted), "account_id",
+                             {"balance": ("old_balance", "new_balance")}, F.lit(when))
+        assert rows(log.select("account_id", "old_balance", "new_balance")) == [
+            (1, Decimal("10.00"), Decimal("10.00") + amount), (2, Decimal("0.00"), Decimal("0.00") + amount)
+        ]
+        assert after.count() == accounts.count()
