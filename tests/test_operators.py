@@ -235,3 +235,11 @@ def test_change_history_logs_every_targeted_row(spark):
             (1, Decimal("10.00"), Decimal("10.00") + amount), (2, Decimal("0.00"), Decimal("0.00") + amount)
         ]
         assert after.count() == accounts.count()
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.sets(st.integers(-1000, 1000), min_size=1, max_size=40), st.integers(1, 6), st.integers(1, 3))
+def test_identity_property_dense_and_ordered(spark, keys, parts, step):
+    df = spark.createDataFrame([(k,) for k in keys], "k INT").repartition(parts)
+    got = rows(with_identity(df, "id", "k", seed=10, step=step, partitions=parts))
+    assert got == [(k, 10 + i * step) for i, k in enumerate(sorted(keys))]
