@@ -1,0 +1,30 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.sources.warehouse import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of all nodes of the links (a, b); a component is named by its smallest node.
+
+    Every node is linked to the smallest of its neighbours, first with the
+    larger ones and then with the smaller ones, until only stars are left.
+    The number of links never grows, and each step is written down.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
+        links = smaller.select("link.a", "link.b").where("a <> b").distinct().checkpoint()
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
