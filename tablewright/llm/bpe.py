@@ -25,7 +25,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: White space beyond ASCII; it can join the white space after it, so such texts are encoded whole.
 RARE_SPACES = "[\u0085   -     　]"
 #: Words of other characters, or with control characters, are left to the tokenizer library.
-PLAIN_WORD = regex.compile("[ \t\n\r!-~¡-įı-ɏ‐-‧€]*[!-~¡-įı-ɏ‐-‧€]")
+PLAIN = regex.compile("[ \t\n\r!-~¡-įı-ɏ‐-‧€]*")
 #: Distinct words kept per worker before the table starts anew.
 MAX_WORDS = 3_000_000
 
@@ -79,30 +79,36 @@ class WordEncoder:
         self.merger = tiktoken.Encoding("words", pat_str=ends, mergeable_ranks=ranks, special_tokens={})
 
     def plain(self, word: str) -> bool:
-        """Whether ``pieces`` and ``merge`` hold for this word."""
-        return PLAIN_WORD.fullmatch(word) is not None and not any(s in word for s in self.special)
+        """Whether ``pieces`` and ``merge`` hold for this word, or for many joined ones."""
+        return PLAIN.fullmatch(word) is not None and not any(s in word for s in self.special)
+
+    def all_plain(self, words: list[str]) -> list[bool]:
+        """``plain`` of each word, mostly from one look at all of them."""
+        return [True] * len(words) if self.plain(" ".join(words)) else [self.plain(word) for word in words]
 
     def pieces(self, word: str) -> list[str]:
         """The parts of a plain word that are merged apart from each other."""
         return self.pattern.findall(word.lower() if self.lower else word)
 
-    def merge(self, words: list[list[str]]) -> list[np.ndarray]:
-        """Token ids of words given as pieces."""
-        if not words:
-            return []
-        text = "".join("".join(piece + _PIECE_END for piece in pieces) + _WORD_END for pieces in words)
+    def merge(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words given as pieces, one word after the other, and the tokens of each word."""
+        text = "".join([_PIECE_END.join(pieces) + (_PIECE_END if pieces else "") + _WORD_END for pieces in words])
         ranks = np.array(self.merger.encode_ordinary(text), np.int64)
         if not self.suffixed:
             ranks = ranks[ranks != ord(_PIECE_END)]
         ends = np.flatnonzero(ranks == ord(_WORD_END))
-        return [part[:-1] for part in np.split(self.ids[ranks], ends + 1)[:-1]]
-
-    def encode(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word."""
-        plain = [self.plain(word) for word in words]
-        merged = iter(self.merge([self.pieces(w) for w, ok in zip(words, plain) if ok]))
+        return self.ids[ranks[ranks != ord(_WORD_END)]], np.diff(ends, prepend=-1) - 1
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, and the tokens of each."""
+        plain = np.array(self.all_plain(words), bool)
+        ids, lengths = self.merge([self.pieces(word) for word, ok in zip(words, plain) if ok])
+        if plain.all():
+            return ids, lengths
+        merged = iter(np.split(ids, np.cumsum(lengths)[:-1]))
         rest = iter(self.library.encode_batch_fast([w for w, ok in zip(words, plain) if not ok], add_special_tokens=False))
-        return [next(merged) if ok else np.array(next(rest).ids, np.uint32) for ok in plain]
+        every = [next(merged) if ok else np.array(next(rest).ids, np.uint32) for ok in plain]
+        return np.concatenate(every).astype(np.uint32), np.array([len(own) for own in every], np.int64)
 
 
 class HashIndex:
@@ -168,21 +174,20 @@ class WordTable:
             new, first = (new[1:], first[1:]) if new[0] == 0 else (new, first)
             raw = data.tobytes()
             words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[first].tolist(), cuts[first + 1].tolist())]
-            self._store(self.encode(words))
+            self._store(*self.encode(words))
             self.index.add(new)
             rows = self.index.find(hashes)
         return rows
 
-    def _store(self, values: list[np.ndarray]) -> None:
-        first, lengths = self.index.size, np.fromiter(map(len, values), np.int64, len(values))
-        total = int(lengths.sum())
-        while len(self.starts) < first + len(values):
+    def _store(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        first, total = self.index.size, len(values)
+        while len(self.starts) < first + len(lengths):
             self.starts, self.lengths = np.concatenate([self.starts, self.starts]), np.concatenate([self.lengths, self.lengths])
         if len(self.flat) < self.used + total:
             self.flat = np.concatenate([self.flat, np.zeros(max(total, len(self.flat)), np.uint32)])
-        self.starts[first : first + len(values)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[first : first + len(values)] = lengths
-        self.flat[self.used : self.used + total] = np.concatenate(values)
+        self.starts[first : first + len(lengths)] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[first : first + len(lengths)] = lengths
+        self.flat[self.used : self.used + total] = values
         self.used += total
 
 

@@ -38,16 +38,14 @@ def single_tokens(content: str) -> frozenset[str]:
 def _count_table(content: str, singles: frozenset[str]) -> WordTable:
     encoder = WordEncoder(content)
 
-    def counts(words: list[str]) -> list[np.ndarray]:
-        plain = [encoder.plain(word) for word in words]
+    def counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = encoder.all_plain(words)
         pieces = [encoder.pieces(word) if ok else [] for word, ok in zip(words, plain)]
         rest = list({piece for parts in pieces for piece in parts if piece not in singles})
-        merged = dict(zip(rest, map(len, encoder.merge([[piece] for piece in rest]))))
+        merged = dict(zip(rest, encoder.merge([[piece] for piece in rest])[1].tolist()))
         library = iter(encoder.library.encode_batch_fast([w for w, ok in zip(words, plain) if not ok], add_special_tokens=False))
-        return [
-            np.array([sum(merged.get(piece, 1) for piece in parts) if ok else len(next(library).ids)], np.uint32)
-            for ok, parts in zip(plain, pieces)
-        ]
+        found = [sum([merged.get(piece, 1) for piece in parts]) if ok else len(next(library).ids) for ok, parts in zip(plain, pieces)]
+        return np.array(found, np.uint32), np.ones(len(found), np.int64)
 
     return WordTable(counts)
 

@@ -40,12 +40,13 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, ones = [], []
         for bit in range(bits - 1, -1, -1):
-            plane = (ids >> bit & 1).astype(bool)
-            packed = np.packbits(np.append(plane, np.zeros(-len(ids) % BLOCK, bool)), bitorder="little")
+            plane = (ids & ids.dtype.type(1 << bit)).astype(bool)
+            packed = np.zeros(-(-len(ids) // BLOCK) * BLOCK // 8, np.uint8)
+            packed[: -(-len(ids) // 8)] = np.packbits(plane, bitorder="little")
             counts = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(1, dtype=np.uint32)
             planes.append(packed)
             ones.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32))
-            ids = np.concatenate([ids[~plane], ids[plane]])
+            ids = ids[np.concatenate([np.flatnonzero(~plane), np.flatnonzero(plane)])]
         return cls(len(ids), planes, ones)
 
     def _rank(self, level: int, ends: np.ndarray) -> np.ndarray:
@@ -98,11 +99,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in range(len(self.planes) - 1, -1, -1):
             plane = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
+            ids[self.zeros[level] :] |= ids.dtype.type(1 << (len(self.planes) - 1 - level))
             before = np.empty_like(ids)
-            before[~plane], before[plane] = ids[: self.zeros[level]], ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            before[np.concatenate([np.flatnonzero(~plane), np.flatnonzero(plane)])] = ids
             ids = before
         return ids
 
@@ -123,7 +125,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int, k
         held, keys, lengths, shard, first = [], [], [], 0, 0
 
         def close() -> pa.RecordBatch:
-            ids = np.concatenate(held)
+            ids = np.concatenate(held).astype(np.uint16 if bits <= 16 else np.uint32)
             matrix = WaveletMatrix.build(ids, bits)
             values = [part, shard, first, len(ids), bits, [p.tobytes() for p in matrix.planes], [o.tobytes() for o in matrix.ones], keys, lengths]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.binary()), pa.list_(key_type), pa.list_(pa.int64())]

@@ -1,6 +1,6 @@
 """Toxicity by compression distance.
 
-Words are written as eight-byte codes.  A zstandard dictionary is trained on
+Words and their stems are written as eight-byte codes.  A zstandard dictionary is trained on
 the codes of ordinary texts and another on those of toxic texts.  Windows of a
 text are compressed with the ordinary dictionary and with both; the bytes that
 the toxic one saves tell how much of the window only toxic texts repeat.
@@ -22,30 +22,39 @@ from tablewright.llm.texts import distinct, is_among, read_table, span_hashes, t
 
 #: Labelled texts to learn from, about, of either kind.
 TOXIC_SAMPLE, ORDINARY_SAMPLE = 3000, 6000
-#: Words per window.
-WINDOW = 16
+#: Codes per window; a word has two.
+WINDOW = 32
+#: A word's stem is its first bytes, so that other endings of a word are known too.
+STEM_BYTES = 5
 #: Bytes of the trained dictionaries.
 TOXIC_BYTES, ORDINARY_BYTES = 2 << 10, 16 << 10
+#: A dictionary learns only codes that at least so many and such a share of its texts have.
+LEAST_TEXTS, LEAST_SHARE = 3, 0.02
 #: Savings of a text are counted up to this many bytes.
 MOST_SAVED = 64
 _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256)], np.uint8)
 
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words, and the index of each text's first word."""
+    """Codes of all words and of their stems, in turn, and the index of each text's first code."""
     starts, ends, first = word_spans(_LETTERS[data], offsets)
-    return span_hashes(_LETTERS[data], starts, ends), first
+    codes = np.empty(2 * len(starts), np.uint64)
+    codes[::2] = span_hashes(_LETTERS[data], starts, ends)
+    codes[1::2] = span_hashes(_LETTERS[data], starts, np.minimum(ends, starts + STEM_BYTES))
+    return codes, 2 * first
 
 
 def train_dictionary(texts: list[bytes], size: int, known: np.ndarray) -> bytes:
     """Content of a dictionary of the codes that most of the texts share, without ``known`` ones."""
     codes = [distinct(np.frombuffer(text, np.uint64)) for text in texts if text]
-    every = np.sort(np.concatenate([np.zeros(0, np.uint64), *codes]))
-    shared = distinct(every[1:][every[1:] == every[:-1]])
+    every, texts_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]), return_counts=True)
+    shared = every[texts_with >= max(LEAST_TEXTS, LEAST_SHARE * len(codes))]
     samples = [own[is_among(own, shared) & ~is_among(own, known)].tobytes() for own in codes]
     samples = [sample for sample in samples if sample]
     if sum(map(len, samples)) < 8 * size:
-        return distinct(np.frombuffer(b"".join(samples), np.uint64)).tobytes()[-size:] or bytes(8)
+        # Too little to train on: take the most frequent codes themselves.
+        codes, counts = np.unique(np.frombuffer(b"".join(samples), np.uint64), return_counts=True)
+        return codes[np.argsort(counts, kind="stable")][-size // 8 :].tobytes() or bytes(8)
     return zstandard.train_dictionary(size, samples, k=8, d=8).as_bytes()
 
 
