@@ -11,14 +11,13 @@ from tablewright.operators.identity import with_identity
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons
 from tablewright.plans.common import CURRENT_PERSONS_SQL, Run, load_table
+from tablewright.sources.raw import delivery_token
 
 # Study mode given to new students: full-time.
 DEFAULT_STUDY_MODE = "Redovan"
 STUDY_YEAR = 2
 FILE_NO_CHARS = 3
 
-# Largest roster that is broadcast to every new session.
-MAX_ROSTER = 10_000
 
 
 def subject_code(c: str = "subject_code"):
@@ -82,7 +81,8 @@ def set_study_mode(students: DataFrame, requests: DataFrame) -> DataFrame:
     A batch giving one file number two different modes is rejected whole.
     """
     req = requests.select(F.trim("file_no").alias("_f"), "study_mode")
-    conflicts = req.groupBy("_f").agg(F.countDistinct("study_mode").alias("_m")).where(F.col("_m") > 1)
+    # A struct, so that NULL counts as a mode of its own.
+    conflicts = req.groupBy("_f").agg(F.countDistinct(F.struct("study_mode")).alias("_m")).where(F.col("_m") > 1)
     if not conflicts.isEmpty():
         raise AmbiguousUpdate("a file number is given two study modes")
     modes = req.distinct().withColumnRenamed("study_mode", "_mode")
@@ -97,13 +97,9 @@ def mark_everyone_present(sessions: DataFrame, students: DataFrame) -> DataFrame
     (session, student) order.
 
     Every session gets the whole roster, so the result is the product of
-    the two.  A roster of at most ``MAX_ROSTER`` students (checked first)
-    is broadcast, so the sessions stay where they are; a larger one is
-    left to Spark's partitioned product.
+    the two.
     """
-    roster = students.select("student_id")
-    small = roster.limit(MAX_ROSTER + 1).count() <= MAX_ROSTER
-    pairs = sessions.select("session_id").crossJoin(F.broadcast(roster) if small else roster)
+    pairs = sessions.select("session_id").crossJoin(students.select("student_id"))
     keyed = with_identity(pairs, "attendance_id", ["session_id", "student_id"], check_order=False)
     return keyed.select("attendance_id", "session_id", "student_id")
 
@@ -164,8 +160,17 @@ def _add_sessions(run: Run, n: int):
     students = _students(run, n)
     attendance = mark_everyone_present(sessions, students)
     wh = run.warehouse
-    wh.append("sessions", sessions, token="export-sessions")
-    wh.append("attendance", attendance, token="export-attendance")
+    token = delivery_token(run.source("class_records"))
+    new_sessions, new_marks = sessions, attendance
+    if wh.exists("sessions"):
+        new_sessions = sessions.join(wh.read("sessions").select("session_id"), "session_id", "left_anti").select(*sessions.columns)
+    if wh.exists("attendance"):
+        stored = wh.read("attendance")
+        last = stored.agg(F.max("attendance_id")).first()[0] or 0
+        unmarked = attendance.join(stored.select("session_id").distinct(), "session_id", "left_anti").drop("attendance_id")
+        new_marks = with_identity(unmarked, "attendance_id", ["session_id", "student_id"], after=int(last), check_order=False).select(*attendance.columns)
+    wh.append("sessions", new_sessions, token)
+    wh.append("attendance", new_marks, token)
     return subjects, sessions, students, attendance
 
 

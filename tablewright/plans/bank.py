@@ -22,6 +22,7 @@ from tablewright.operators.quality import Validation, duplicates, null_violation
 from tablewright.operators.sampling import sample_n
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, Run, load_table, most_common, year_range
+from tablewright.sources.raw import delivery_token
 
 # Suffix of the payee account built from an order id for sampled payments.
 PAYEE_ACCOUNT_SUFFIX = "00000123456"
@@ -298,7 +299,7 @@ def run_bank_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.open(spark, "bank", source_dir)
     accepted, rejected = screen_payments(run.source("payments"), run.source("accounts"))
     run.report("transactions.rejected", rejected)
-    return append_transactions(run, accepted, token="payments-feed")
+    return append_transactions(run, accepted, token=delivery_token(run.source("payments")))
 
 
 def append_transactions(run: Run, rows: DataFrame, token: str) -> DataFrame:
@@ -315,7 +316,8 @@ def append_transactions(run: Run, rows: DataFrame, token: str) -> DataFrame:
             stored = wh.read("transactions").select("transaction_id").where(
                 F.col("transaction_id").between(low, high)
             )
-            rows = rows.join(stored, "transaction_id", "left_anti")
+            wh.append("transactions", rows.join(stored, "transaction_id", "left_anti"), token)
+            return rows
     wh.append("transactions", rows, token)
     return rows
 

@@ -8,7 +8,6 @@ source folder, with the parameters a data team would use on them.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 from decimal import Decimal
 
@@ -28,7 +27,7 @@ from tablewright.operators.spec import TableSpec, conform, validation
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
 from tablewright.plans.bank import table_counts
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, most_common, ntz
-from tablewright.sources.raw import SchemaMismatch, read_source
+from tablewright.sources.raw import SchemaMismatch, delivery_token, read_source
 from tablewright.sources.schemas import RAW_TABLES
 
 log = logging.getLogger("tablewright")
@@ -59,9 +58,7 @@ def run_raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
             refused.append((name, "; ".join(exc.differences)))
             log.error("refused %s: %s", name, exc)
             continue
-        files = sorted(df.inputFiles())
-        token = hashlib.sha1("|".join(files).encode()).hexdigest()
-        stored = wh.write(f"raw/{name}", df, token=token)
+        stored = wh.write(f"raw/{name}", df, token=delivery_token(df))
         parts.append(repeats_count(stored).select(F.lit(name).alias("table"), "rows", "repeats"))
     if refused:
         run.report("raw.refused", spark.createDataFrame(refused, "table STRING, problem STRING"))
@@ -142,20 +139,18 @@ def orders_before(order_headers: DataFrame, cutoff) -> DataFrame:
 
 def run_orders_merge_feed(spark: SparkSession, source_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Merge the versions that arrived after ``cutoff`` into the orders
-    table; the feed position is committed with the table, so a restart
-    skips versions already applied."""
+    table; the files applied are committed with the table, so a restart
+    skips them, and a header that arrives late is merged whatever its time."""
     run = Run.open(spark, "orders_merge", source_dir)
     wh = run.warehouse
     headers = run.source("order_headers")
     if not wh.exists("orders"):
         wh.write("orders", orders_before(headers, cutoff), token=f"upto:{cutoff.isoformat()}")
-    applied = max(dt.datetime.fromisoformat(t.split(":", 1)[1]) for t in wh.tokens("orders") if t.startswith("upto:"))
-    feed = headers.where(F.col("modified_at") > ntz(applied))
-    high = feed.agg(F.max("modified_at")).first()[0]
-    if high is None:
+    token = delivery_token(headers)
+    if token in wh.tokens("orders"):
         return wh.read("orders")
-    merged = merge_latest(wh.read("orders"), feed, "order_id", "modified_at")
-    return wh.write("orders", merged, token=f"upto:{high.isoformat()}")
+    merged = merge_latest(wh.read("orders"), headers, "order_id", "modified_at")
+    return wh.write("orders", merged, token=token)
 
 
 # -- changes ---------------------------------------------------------------------------

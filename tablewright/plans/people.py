@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import equals_ci, join_or_null, like_ci, text_key
+from tablewright.functions.text import equals_ci, join_or_null, like_ci
 from tablewright.operators.identity import with_identity
 from tablewright.operators.layout import prefix_lookup, write_sorted
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons, once_per_key
 from tablewright.plans.attendance import DEFAULT_STUDY_MODE, STUDY_YEAR, load_subjects_rows, subject_code
-from tablewright.plans.common import CURRENT_PERSONS_SQL, Run, load_table, most_common
+from tablewright.plans.common import CURRENT_PERSONS_SQL, Run, load_table
+from tablewright.sources.raw import delivery_token
 
 TOKEN_CHARS = 24
 
@@ -164,15 +165,8 @@ def run_grades_record(spark: SparkSession, source_dir: str) -> DataFrame:
     subjects = load_subjects_rows(run.source("class_records"))
     accepted, rejected = screen_grades(run.source("class_records"), run.source("persons"), subjects)
     run.report("grades.rejected", rejected)
-    wh = run.warehouse
-    token = "grade-records"
-    if wh.exists("grades"):
-        if token in wh.tokens("grades"):
-            return accepted
-        new = accepted.join(wh.read("grades").select("subject_id", "student_id"), ["subject_id", "student_id"], "left_anti")
-        wh.append("grades", new, token)
-    else:
-        wh.append("grades", accepted, token)
+    # Which grade of a student counts is judged over all records, late ones too.
+    run.warehouse.write("grades", accepted, token=delivery_token(run.source("class_records")))
     return accepted
 
 
@@ -190,13 +184,10 @@ def run_cards_by_type(spark: SparkSession, source_dir: str, pattern: str = "Vist
     return cards_by_type(run.source("persons"), pattern)
 
 
-def run_cards_search(spark: SparkSession, source_dir: str, last_name=None, first_name=None, number=None, use_default: bool = True) -> DataFrame:
-    """Search card holders; the packaged run looks up the most common
-    holder surname when no argument is given."""
+def run_cards_search(spark: SparkSession, source_dir: str, last_name=None, first_name=None, number=None) -> DataFrame:
+    """Search card holders; without arguments every holder is returned."""
     run = Run.open(spark, "people", source_dir)
     holders = cards_by_type(run.source("persons"), "%")
-    if use_default and last_name is None and first_name is None and number is None:
-        last_name = most_common(holders.select(text_key("last_name").alias("k")), "k")
     return cards_search(holders, last_name, first_name, number)
 
 
@@ -211,13 +202,12 @@ def cards_erase(spark: SparkSession, source_dir: str, numbers: DataFrame) -> Dat
 
 
 def _contacts(run: Run) -> DataFrame:
-    if run.warehouse.exists("contacts"):
-        return run.warehouse.read("contacts")
-    return run.warehouse.write("contacts", contacts_extract(run.source("persons")), token="extract")
+    """The staged extract, made anew when the persons have changed since."""
+    return run.warehouse.write("contacts", contacts_extract(run.source("persons")), token=delivery_token(run.source("persons")))
 
 
 def run_contacts_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the contact extract once (its tokens are random) and return it."""
+    """Stage the contact extract once for each state of the persons (its tokens are random) and return it."""
     return _contacts(Run.open(spark, "contacts", source_dir))
 
 
@@ -267,12 +257,6 @@ FROM ({CURRENT_PERSONS_SQL}) p WHERE card IS NOT NULL
 
 CARDS_BY_TYPE_SQL = f"SELECT * FROM ({CARD_HOLDERS_SQL}) h WHERE rtrim(card_type) ILIKE 'Vista%'"
 
-CARDS_SEARCH_SQL = f"""
-WITH top AS (SELECT lower(rtrim(last_name)) AS k FROM ({CARD_HOLDERS_SQL}) h WHERE last_name IS NOT NULL
-             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
-SELECT * FROM ({CARD_HOLDERS_SQL}) h WHERE lower(rtrim(last_name)) = (SELECT k FROM top)
-"""
-
 CONTACT_POSITIONS_SQL = f"""
 SELECT row_number() OVER (ORDER BY last_name NULLS FIRST, first_name NULLS FIRST, person_id, phone, pos) AS position,
        person_id, last_name, first_name, phone,

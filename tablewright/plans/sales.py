@@ -19,6 +19,7 @@ from tablewright.operators.change import lost_keys
 from tablewright.operators.quality import Validation, duplicates, key_violations, orphans
 from tablewright.operators.versions import current_order_headers
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, Run, load_table, year_range
+from tablewright.sources.raw import delivery_token
 
 # Year the packaged runs load (the source holds mid-2011 to mid-2014).
 DEFAULT_YEAR = 2014
@@ -298,9 +299,9 @@ def run_sales_protect_products(spark: SparkSession, source_dir: str, remove: Ite
     any product would be lost, and the stored catalog stays as it was."""
     run = Run.open(spark, "sales_guard", source_dir)
     products = run.source("products")
-    stored = run.warehouse.write("catalog", products, token="initial")
+    stored = run.warehouse.write("catalog", products, token=delivery_token(products))
     doomed = spark.createDataFrame([(int(i),) for i in remove], "product_id BIGINT")
-    proposed = stored.join(F.broadcast(doomed), "product_id", "left_anti")
+    proposed = stored.join(doomed, "product_id", "left_anti")
     lost = protect_products(stored, proposed)
     if lost.isEmpty():
         run.warehouse.write("catalog", proposed)

@@ -15,6 +15,7 @@ from tablewright.operators.change import change_history, keep_referenced, update
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons
 from tablewright.plans.common import CURRENT_PERSONS_SQL, RUN_TIME, Run, load_table, most_common, ntz
+from tablewright.sources.raw import delivery_token
 
 DEFAULT_TITLE_PATTERN = "%Sales%"
 
@@ -175,12 +176,9 @@ def _accepted_bookings(run: Run) -> DataFrame:
     accepted, rejected = screen_bookings(run.source("bookings"), run.source("persons"), run.source("trips"))
     run.report("bookings.rejected", rejected)
     wh = run.warehouse
-    token = "bookings-feed"
-    if wh.exists("bookings"):
-        if token in wh.tokens("bookings"):
-            return wh.read("bookings")
-        accepted = accepted.join(wh.read("bookings"), ["client_id", "trip_id"], "left_anti")
-    return wh.append("bookings", accepted, token)
+    # A late row can be a client's earliest booking of a trip, so a new
+    # delivery is judged as a whole and replaces what was accepted before.
+    return wh.write("bookings", accepted, token=delivery_token(run.source("bookings")))
 
 
 def run_travel_load_clients(spark: SparkSession, source_dir: str, title_pattern: str = DEFAULT_TITLE_PATTERN) -> DataFrame:

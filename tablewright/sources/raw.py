@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tablewright.sources.schemas import declared_schema
@@ -55,15 +57,30 @@ def source_path(folder: str, name: str) -> str:
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table from ``folder`` and check it against its declared
-    schema.  Only the file footers are read for the check; a mismatch
-    raises :class:`SchemaMismatch` and nothing is cast."""
-    df = spark.read.parquet(source_path(folder, name))
+    schema.  Only the file footers are read for the check, those of all
+    files and on the executors; a mismatch raises :class:`SchemaMismatch`
+    and nothing is cast."""
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(source_path(folder, name))
+    except SparkException as exc:
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+        raise SchemaMismatch(name, [f"files differ: {str(exc).splitlines()[0]}"]) from exc
     diffs = schema_differences(df.schema, declared_schema(name))
     if diffs:
         raise SchemaMismatch(name, diffs)
     return df
 
 
+def delivery_token(df: DataFrame) -> str:
+    """Names the files behind a table as they are now: another file, or
+    another file under the same name, gives another token."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mark = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    count, total = files.agg(F.count(F.lit(1)), mark).first()
+    return f"files:{count}:{total}"
+
+
 def read_sources(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
     """Read several raw tables; see :func:`read_source`."""
     return {n: read_source(spark, folder, n) for n in names}

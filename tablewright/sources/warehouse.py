@@ -81,6 +81,11 @@ class Warehouse:
     def _fs(self, p: str):
         return self._path(p).getFileSystem(self._hconf)
 
+    def is_folder(self, p: str) -> bool:
+        """Whether a path is a folder, on any file system of the session."""
+        fs = self._fs(p)
+        return fs.exists(self._path(p)) and fs.getFileStatus(self._path(p)).isDirectory()
+
     def _write_new_file(self, p: str, text: str) -> None:
         fs = self._fs(p)
         out = fs.create(self._path(p), False)
@@ -111,9 +116,13 @@ class Warehouse:
         ]
         if not seqs:
             return None
-        seq = max(seqs)
-        doc = json.loads(self._read_file(f"{d}/{seq:010d}.json"))
-        return seq, _Manifest(doc["schema"], doc["parts"], doc["tokens"])
+        for seq in sorted(seqs, reverse=True):
+            try:
+                doc = json.loads(self._read_file(f"{d}/{seq:010d}.json"))
+            except json.JSONDecodeError:  # its writer was stopped before it had committed
+                continue
+            return max(seqs), _Manifest(doc["schema"], doc["parts"], doc["tokens"])
+        return None
 
     def _commit(self, name: str, previous: int | None, manifest: _Manifest) -> None:
         seq = 0 if previous is None else previous + 1

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.versions import latest_version
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, Run
+from tablewright.sources.raw import source_path
 from tablewright.sources.schemas import declared_schema
 from tablewright.sources.warehouse import Warehouse
 
@@ -199,6 +200,9 @@ def orders_current(spark: SparkSession, feed_folder: str, warehouse: Warehouse,
 def _packaged(job: Callable, table: str, name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         r = Run.open(spark, name, source_dir)
+        dataset = source_path(source_dir, table)
+        if r.warehouse.is_folder(dataset):
+            return job(spark, dataset, r.warehouse)
         return job(spark, source_dir, r.warehouse, glob=f"{table}.parquet")
 
     run.__name__ = f"run_{name}"

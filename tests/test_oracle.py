@@ -49,7 +49,6 @@ CASES = {
     "grades_record": (people.run_grades_record, people.RECORDED_GRADES_SQL),
     "people_by_title": (people.run_people_by_title, people.PEOPLE_BY_TITLE_SQL),
     "cards_by_type": (people.run_cards_by_type, people.CARDS_BY_TYPE_SQL),
-    "cards_search": (people.run_cards_search, people.CARDS_SEARCH_SQL),
     "contacts_by_prefix": (people.run_contacts_by_prefix, people.CONTACTS_BY_PREFIX_SQL),
     "class_load_subjects": (attendance.run_class_load_subjects, attendance.SUBJECTS_SQL),
     "class_load_students": (attendance.run_class_load_students, attendance.STUDENTS_SQL),
