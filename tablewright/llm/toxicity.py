@@ -29,7 +29,7 @@ STEM_BYTES = 5
 #: Bytes of the trained dictionaries.
 TOXIC_BYTES, ORDINARY_BYTES = 2 << 10, 16 << 10
 #: A dictionary learns only codes that at least so many and such a share of its texts have.
-LEAST_TEXTS, LEAST_SHARE = 3, 0.02
+LEAST_TEXTS, LEAST_SHARE = 3, 0.01
 #: Savings of a text are counted up to this many bytes.
 MOST_SAVED = 64
 _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256)], np.uint8)
