@@ -299,7 +299,8 @@ def run_bank_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run.open(spark, "bank", source_dir)
     accepted, rejected = screen_payments(run.source("payments"), run.source("accounts"))
     run.report("transactions.rejected", rejected)
-    return append_transactions(run, accepted, token=delivery_token(run.source("payments")))
+    append_transactions(run, accepted, token=delivery_token(run.source("payments")))
+    return accepted
 
 
 def append_transactions(run: Run, rows: DataFrame, token: str) -> DataFrame:
@@ -316,8 +317,7 @@ def append_transactions(run: Run, rows: DataFrame, token: str) -> DataFrame:
             stored = wh.read("transactions").select("transaction_id").where(
                 F.col("transaction_id").between(low, high)
             )
-            wh.append("transactions", rows.join(stored, "transaction_id", "left_anti"), token)
-            return rows
+            rows = rows.join(stored, "transaction_id", "left_anti")
     wh.append("transactions", rows, token)
     return rows
 
