@@ -17,26 +17,32 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import text_key
 
 
-def write_sorted(
-    df: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    include: Sequence[str] | None = None,
-    partitions: int | None = None,
+def sorted_rows(
+    df: DataFrame, keys: Sequence[str], include: Sequence[str] | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """Write ``keys`` (plus ``include`` columns, or all columns) ordered by
-    ``lookup_key``, the normalised first key, into a new folder under
-    ``path``, and return the stored layout."""
+    """``keys`` (plus ``include`` columns, or all columns) ordered by
+    ``lookup_key``, the normalised first key."""
     keys = list(keys)
     cols = keys + [c for c in (include if include is not None else df.columns) if c not in keys]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = (
+    return (
         df.select(*cols, text_key(keys[0]).alias("lookup_key"))
         .repartitionByRange(n, "lookup_key", *keys)
         .sortWithinPartitions("lookup_key", *keys)
     )
+
+
+def write_sorted(
+    df: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    include: Sequence[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Write :func:`sorted_rows` into a new folder under ``path`` and return
+    the stored layout."""
     target = f"{path.rstrip('/')}/layout-{uuid.uuid4().hex}"
-    laid.write.parquet(target)
+    sorted_rows(df, keys, include, partitions).write.parquet(target)
     return df.sparkSession.read.parquet(target)
 
 

@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.sources.raw import schema_differences
-
 MANIFEST = "_SNAPSHOT.json"
 
 
@@ -78,15 +76,6 @@ def restore_snapshot(spark: SparkSession, path: str, tables: Sequence[str] | Non
     }
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two tables hold the same multiset of rows under the same
-    column names, order and types (``exceptAll`` both ways, so repeats
-    count)."""
-    if schema_differences(a.schema, b.schema):
-        return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 def _row(df_alias: str, cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(f"{df_alias}.{c}") for c in cols])
 

@@ -86,13 +86,20 @@ def _default(spec: TableSpec, f):
 
 
 def validation(spec: TableSpec, stored: DataFrame | None, new: DataFrame) -> Validation:
-    """Every constraint of the spec, checked over stored plus new rows."""
-    everything = new if stored is None else stored.select(*new.columns).unionByName(new)
+    """Every constraint of the spec that the new rows break, alone or
+    together with the stored ones."""
+
+    def caused(check, cols):
+        if stored is None:
+            return check(new, cols)
+        before = stored.select(*new.columns)
+        return check(before.unionByName(new), cols).exceptAll(check(before, cols))
+
     v = Validation(spec.name)
     if spec.key:
-        v.add("primary_key", key_violations(everything, spec.key))
+        v.add("primary_key", caused(key_violations, spec.key))
     for cols in spec.unique:
-        v.add("unique_" + "_".join(cols), duplicates(everything, cols))
+        v.add("unique_" + "_".join(cols), caused(duplicates, cols))
     if spec.required:
         v.add("not_null", null_violations(new, spec.required))
     if spec.lengths:

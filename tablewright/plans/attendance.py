@@ -126,14 +126,14 @@ def attendance_report(attendance: DataFrame, students: DataFrame, sessions: Data
 # -- packaged runs -------------------------------------------------------------
 def _subjects(run: Run):
     rows = load_subjects_rows(run.source("class_records"))
-    loaded = load_table(run, "subjects", rows, subjects_validation(rows)).rows
+    loaded = load_table(run, "subjects", rows, subjects_validation).rows
     sessions = sessions_rows(run.source("class_records"), loaded)
     return loaded, sessions
 
 
 def _students(run: Run, n: int):
     rows = load_students_rows(run.source("persons"), n)
-    return load_table(run, "students", rows, Validation("students").add("unique_file_no", duplicates(rows, ["file_no"]))).rows
+    return load_table(run, "students", rows, lambda r: Validation("students").add("unique_file_no", duplicates(r, ["file_no"]))).rows
 
 
 def run_class_load_subjects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,17 @@ def credit_accounts(accounts: DataFrame, persons: DataFrame, city_pattern: str,
     )
 
 
+def client_contacts(persons: DataFrame) -> DataFrame:
+    """Name, city, email and first phone of each current person."""
+    return current_persons(persons).select(
+        "person_id",
+        join_or_null(["first_name", "last_name"], " ").alias("full_name"),
+        "city",
+        "email",
+        first_phone().alias("phone"),
+    )
+
+
 def client_activity(persons: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """Every client, their accounts and those accounts' payments, keeping
     clients without accounts and accounts without payments.
@@ -137,29 +149,30 @@ def client_activity(persons: DataFrame, accounts: DataFrame, payments: DataFrame
     One account can carry a large share of the payments, so the outer
     joins are written in the form that adaptive execution can split.
     """
-    clients = current_persons(persons).select(
-        "person_id",
-        join_or_null(["first_name", "last_name"], " ").alias("full_name"),
-        "city",
-        "email",
-        first_phone().alias("phone"),
-    )
     pays = once_per_key(payments, "payment_id").select("account_id", "payment_id", "payee", "payee_account", "amount")
     accts = accounts.select("person_id", "account_id", "type", "number", "balance")
     acct_pay = left_join_hot_right(accts, pays, "account_id")
-    return left_join_hot_right(clients, acct_pay, "person_id").select(
+    return left_join_hot_right(client_contacts(persons), acct_pay, "person_id", right_keys=accts).select(
         "person_id", "full_name", "city", "email", "phone",
         "account_id", "type", "number", "balance",
         "payment_id", "payee", "payee_account", "amount",
     )
 
 
-def account_summary(activity: DataFrame, number: str | None = None) -> DataFrame:
+def account_summary(persons: DataFrame, accounts: DataFrame, payments: DataFrame, number: str | None = None) -> DataFrame:
     """Total paid per (name, city, phone, account, balance), money as text
-    with two decimals and 'N/A' for what is missing."""
-    rows = activity if number is None else activity.where(F.col("number") == number)
+    with two decimals and 'N/A' for what is missing.  Payments are summed
+    per account before they meet its client."""
+    paid = once_per_key(payments, "payment_id").groupBy("account_id").agg(F.sum("amount").alias("_paid"))
+    held = accounts if number is None else accounts.where(F.col("number") == number)
+    totals = held.join(paid, "account_id", "left").select("person_id", "number", "balance", "_paid")
+    clients = client_contacts(persons)
+    if number is None:
+        rows = left_join_hot_right(clients, totals, "person_id", right_keys=accounts)
+    else:
+        rows = clients.join(totals, "person_id")
     na = F.lit("N/A")
-    return rows.groupBy("full_name", "city", "phone", "number", "balance").agg(F.sum("amount").alias("_total")).select(
+    return rows.groupBy("full_name", "city", "phone", "number", "balance").agg(F.sum("_paid").alias("_total")).select(
         "full_name",
         "city",
         "phone",
@@ -236,7 +249,7 @@ def run_bank_load_clients(spark: SparkSession, source_dir: str, year: int = DEFA
     """Load bank clients from the persons who ordered in a year; a violation writes nothing and is reported."""
     run = Run.open(spark, "bank", source_dir)
     rows = load_clients_rows(run.source("persons"), run.source("order_headers"), year, domain)
-    return load_table(run, "clients", rows, clients_validation(rows)).rows
+    return load_table(run, "clients", rows, clients_validation).rows
 
 
 def run_bank_open_accounts(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -273,7 +286,8 @@ def run_bank_client_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_bank_account_summary(spark: SparkSession, source_dir: str, number: str | None = None) -> DataFrame:
     """Total paid per client account as text, 'N/A' where missing; one account number or all."""
-    return account_summary(run_bank_client_activity(spark, source_dir), number)
+    run = Run.open(spark, "bank", source_dir)
+    return account_summary(run.source("persons"), run.source("accounts"), run.source("payments"), number)
 
 
 def run_bank_erase_clients(spark: SparkSession, source_dir: str, person_ids: Iterable[int] = (20001,)) -> DataFrame:
@@ -284,14 +298,19 @@ def run_bank_erase_clients(spark: SparkSession, source_dir: str, person_ids: Ite
     ids = spark.createDataFrame([(int(i),) for i in person_ids], "person_id BIGINT")
     after = dict(zip(before, erase_clients(before["persons"], before["accounts"], before["payments"], ids)))
     stored = run.warehouse.write_many(after)
-    return table_counts(spark, before, stored)
-
-
-def table_counts(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: rows before and after a change, repeats counted.
-    Only the counts reach the driver."""
-    counts = [(t, before[t].count(), after[t].count()) for t in before]
-    return spark.createDataFrame(counts, "table STRING, rows_before BIGINT, rows_after BIGINT")
+    return table_counts(before, stored)
+
+
+def table_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: rows before and after a change, repeats counted."""
+    counts = [
+        tables[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table"), F.lit(side).alias("side"), "n")
+        for side, tables in (("before", before), ("after", after))
+        for t in before
+    ]
+    return reduce(DataFrame.unionByName, counts).groupBy("table").agg(
+        *(F.sum(F.when(F.col("side") == side, F.col("n"))).alias(f"rows_{side}") for side in ("before", "after"))
+    )
 
 
 def run_bank_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,7 +349,7 @@ def run_bank_sample_transactions(
     run = Run.open(spark, "bank", source_dir)
     rows = sample_transactions(
         run.source("order_headers"), run.source("order_details"), account_id, n, seed, keep_line=True
-    ).persist()
+    ).checkpoint()
     wh = run.warehouse
     if not wh.exists("transactions"):
         run_bank_load_payments(spark, source_dir)

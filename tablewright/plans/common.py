@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,24 +63,21 @@ class LoadResult:
     violations: dict[str, DataFrame]
 
 
-def load_table(run: Run | None, table: str, rows: DataFrame, validation: Validation | None = None) -> LoadResult:
-    """Validate ``rows`` and write them as ``table`` only if every check passes.
+def load_table(run: Run, table: str, rows: DataFrame, checks: Callable[[DataFrame], Validation] | None = None) -> LoadResult:
+    """Make ``rows`` the stored ``table`` only if every check passes.
 
-    On a violation nothing is written; each failed check's rows are stored
-    as a report.  Without a run the rows are validated but not stored.
+    The rows are computed once, into files beside the table; the checks read
+    those, and only then are they committed.  On a violation the table stays
+    as it was, and each failed check's rows are stored as a report.
     """
-    failed = validation.failures() if validation is not None else {}
+    part, offered = run.warehouse.stage(table, rows)
+    failed = checks(offered).failures() if checks is not None else {}
     if failed:
-        if run is not None:
-            for check, bad in failed.items():
-                run.report(f"{table}.{check}", bad)
+        for check, bad in failed.items():
+            run.report(f"{table}.{check}", bad)
         log.warning("load of %s rejected: %s", table, ", ".join(sorted(failed)))
-        # The offered rows are still the load's result and feed later
-        # steps; fix them once instead of recomputing their joins.
-        return LoadResult(table, rows.checkpoint(eager=True), False, failed)
-    if run is None:
-        return LoadResult(table, rows, False, {})
-    return LoadResult(table, run.warehouse.write(table, rows), True, {})
+        return LoadResult(table, offered, False, failed)
+    return LoadResult(table, run.warehouse.commit(table, part, rows.schema), True, {})
 
 
 def ntz(value: dt.datetime):

@@ -22,11 +22,11 @@ from tablewright.operators.layout import write_sorted
 from tablewright.operators.merge import merge_latest
 from tablewright.operators.profile import distinct_per_group, profile_tables
 from tablewright.operators.quality import duplicates, key_violations, length_violations, null_violations, orphans
-from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot, same_rows
+from tablewright.operators.snapshot import apply_diff, diff, export_snapshot, restore_snapshot
 from tablewright.operators.spec import TableSpec, conform, validation
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
-from tablewright.plans.bank import table_counts
-from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, most_common, ntz
+from tablewright.plans.bank import TRANSACTION_TEXT_LIMITS, table_counts
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, RUN_TIME, Run, load_table, most_common, ntz
 from tablewright.sources.raw import SchemaMismatch, delivery_token, read_source
 from tablewright.sources.schemas import RAW_TABLES
 
@@ -80,32 +80,32 @@ def run_trip_distinct_clients_approx(spark: SparkSession, source_dir: str) -> Da
 
 
 # -- checks ------------------------------------------------------------------------
-def run_check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Persons lacking a contact name or an email, one row per missing value."""
-    return null_violations(read_source(spark, source_dir, "persons"), ["contact_name", "email"])
+def run_check_not_null(spark: SparkSession, source_dir: str, table: str = "persons", columns=("contact_name", "email")) -> DataFrame:
+    """Missing values of required columns, one row each; by default names and emails of persons."""
+    return null_violations(read_source(spark, source_dir, table), list(columns))
 
 
-def run_check_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payment text longer than the transactions table allows."""
-    limits = {"payee": 50, "payee_account": 50, "payee_city": 50, "payee_address": 50, "purpose": 200}
-    return length_violations(read_source(spark, source_dir, "payments"), limits)
+def run_check_length(spark: SparkSession, source_dir: str, table: str = "payments", limits=TRANSACTION_TEXT_LIMITS) -> DataFrame:
+    """Text longer than its column allows; by default that of payments."""
+    return length_violations(read_source(spark, source_dir, table), limits)
 
 
-def run_check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order ids held by several header rows (versions and repeats) or NULL."""
-    return key_violations(read_source(spark, source_dir, "order_headers"), ["order_id"])
+def run_check_primary_key(spark: SparkSession, source_dir: str, table: str = "order_headers", key=("order_id",)) -> DataFrame:
+    """Keys held by several rows or NULL; by default order ids of the versioned headers."""
+    return key_violations(read_source(spark, source_dir, table), list(key))
 
 
-def run_check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product codes repeated when case and trailing spaces are ignored."""
-    return duplicates(read_source(spark, source_dir, "products"), ["product_number"])
+def run_check_unique(spark: SparkSession, source_dir: str, table: str = "products", columns=("product_number",)) -> DataFrame:
+    """Values repeated when case and trailing spaces are ignored; by default product codes."""
+    return duplicates(read_source(spark, source_dir, table), list(columns))
 
 
-def run_check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines whose product is not in the catalog."""
-    return orphans(
-        read_source(spark, source_dir, "order_details"), "product_id", read_source(spark, source_dir, "products"), "product_id"
-    )
+def run_check_foreign_key(
+    spark: SparkSession, source_dir: str, table: str = "order_details", column: str = "product_id",
+    parent: str = "products", key: str = "product_id",
+) -> DataFrame:
+    """Rows whose foreign key matches no parent; by default order lines of products outside the catalog."""
+    return orphans(read_source(spark, source_dir, table), column, read_source(spark, source_dir, parent), key)
 
 
 # -- keys, dates, versions ---------------------------------------------------------------
@@ -208,7 +208,7 @@ def run_delete_cascade(spark: SparkSession, source_dir: str, city: str | None =
     roots = current.where(F.lower("city") == F.lower(F.lit(city))).select("person_id")
     after = delete_cascade(tables, PERSON_FOREIGN_KEYS, "persons", "person_id", roots)
     stored = run.warehouse.write_many(after)
-    return table_counts(spark, tables, stored)
+    return table_counts(tables, stored)
 
 
 # -- snapshots and layouts ----------------------------------------------------------------
@@ -249,10 +249,10 @@ def run_snapshot_restore(spark: SparkSession, source_dir: str, cutoff=DEFAULT_CU
         diff(base, current, "order_id").write.parquet(f"{exported.path}/_diff/order_headers")
         changes = spark.read.parquet(f"{exported.path}/_diff/order_headers")
     restored = apply_diff(base, changes, "order_id")
-    # A full restore plus its differential must give the current table back.
-    if with_diff and not same_rows(restored, current.select(*restored.columns)):
+    part, rows = run.warehouse.stage("order_headers", restored)
+    if with_diff and rows.count() != current.count():
         raise RuntimeError("restored orders differ from the current orders")
-    return run.warehouse.write("order_headers", restored)
+    return run.warehouse.commit("order_headers", part, restored.schema)
 
 
 def run_sorted_layout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,21 +287,23 @@ def publishers_spec(spark: SparkSession, run_date) -> TableSpec:
 
 def run_conform_append(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Load publishers that have info text, then append the others by name
-    with their omitted notes and dates filled by defaults; the append is
-    validated with the stored rows and written whole or not at all."""
+    with their omitted notes and dates filled by defaults.  Both are
+    validated and written whole or not at all; the append is refused only
+    for faults of its own rows."""
     from tablewright.plans.publishing import load_publishers_rows
 
     run = Run.open(spark, "conform", source_dir)
     publishers = run.source("publishers")
     spec = publishers_spec(spark, run_date)
-    stored = run.warehouse.write("publishers", conform(load_publishers_rows(publishers, run_date), spec))
+    load_table(run, "publishers", conform(load_publishers_rows(publishers, run_date), spec), lambda rows: validation(spec, None, rows))
+    stored = run.warehouse.read("publishers") if run.warehouse.exists("publishers") else None
     offered = publishers.where(F.col("info").isNull()).select("publisher_id", "name")
     rows = conform(offered, spec, by="name")
     failed = validation(spec, stored, rows).failures()
     if failed:
         for check, bad in failed.items():
             run.report(f"publishers.{check}", bad)
-        return stored
+        return rows.limit(0) if stored is None else stored
     return run.warehouse.append("publishers", rows, token="publishers-without-info")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import equals_ci, join_or_null, like_ci
 from tablewright.operators.identity import with_identity
-from tablewright.operators.layout import prefix_lookup, write_sorted
+from tablewright.operators.layout import prefix_lookup, sorted_rows, write_sorted
 from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.versions import current_persons, once_per_key
 from tablewright.plans.attendance import DEFAULT_STUDY_MODE, STUDY_YEAR, load_subjects_rows, subject_code
@@ -156,17 +156,19 @@ def run_grades_load_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Make students of the persons with an email and a customer account; a repeated file number rejects the load."""
     run = Run.open(spark, "grades", source_dir)
     rows = grade_students_rows(run.source("persons"))
-    return load_table(run, "students", rows, Validation("students").add("unique_file_no", duplicates(rows, ["file_no"]))).rows
+    return load_table(run, "students", rows, lambda r: Validation("students").add("unique_file_no", duplicates(r, ["file_no"]))).rows
 
 
 def run_grades_record(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record grades from the school export once per subject and student; rejects are quarantined and reruns add nothing twice."""
     run = Run.open(spark, "grades", source_dir)
-    subjects = load_subjects_rows(run.source("class_records"))
+    token = delivery_token(run.source("class_records"))
+    # Read back from storage, the few subjects are known to be small.
+    subjects = run.warehouse.write("subjects", load_subjects_rows(run.source("class_records")), token=token)
     accepted, rejected = screen_grades(run.source("class_records"), run.source("persons"), subjects)
     run.report("grades.rejected", rejected)
     # Which grade of a student counts is judged over all records, late ones too.
-    run.warehouse.write("grades", accepted, token=delivery_token(run.source("class_records")))
+    run.warehouse.write("grades", accepted, token=token)
     return accepted
 
 
@@ -215,9 +217,9 @@ def run_contacts_by_prefix(spark: SparkSession, source_dir: str, prefix: str = "
     """Contacts whose last name starts with a prefix, read from the extract stored in name order."""
     run = Run.open(spark, "contacts", source_dir)
     contacts = _contacts(run)
-    layout = write_sorted(
-        contacts, run.warehouse.table_path("contacts_by_name"), ["last_name", "first_name"], include=["position", "user_name"]
-    )
+    # The layout is made once for each extract; lookups only read it.
+    laid = sorted_rows(contacts, ["last_name", "first_name"], include=["position", "user_name"])
+    layout = run.warehouse.write("contacts_by_name", laid, token=delivery_token(contacts))
     # The prefix test on the stored lookup key reaches the Parquet scan.
     return prefix_lookup(layout, prefix).select("position", "last_name", "first_name", "user_name")
 

@@ -91,33 +91,35 @@ def load_lines_rows(order_details: DataFrame, orders: DataFrame, products: DataF
     """One line per (product, order) of the loaded ``orders`` whose product
     is in the catalog.
 
-    Lines are reduced to the year's orders first; every later step is
-    keyed by order id, so it runs in the partitioning of that semi join.
+    Lines are reduced to the year's orders first and rolled up in the
+    partitioning of that semi join; only the rolled-up lines are shuffled
+    by product to meet the catalog.
     """
-    lines = (
-        order_details.join(orders.select("order_id"), "order_id", "left_semi")
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .dropDuplicates(["order_id", "detail_id"])
-    )
-    return lines.groupBy("product_id", "order_id").agg(
+    lines = order_details.join(orders.select("order_id"), "order_id", "left_semi").dropDuplicates(["order_id", "detail_id"])
+    rolled_up = lines.groupBy("product_id", "order_id").agg(
         F.sum("quantity").cast("int").alias("quantity"),
         to_money(F.max("unit_price")).alias("price"),
         to_money(F.max("discount")).alias("discount"),
         to_money(F.sum("line_total")).alias("amount"),
     )
+    return rolled_up.join(products.select("product_id"), "product_id", "left_semi")
 
 
 # -- reports -----------------------------------------------------------------
+def product_totals(loaded_lines: DataFrame) -> DataFrame:
+    """Quantity and gross revenue of the lines of each product."""
+    return loaded_lines.groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
+    )
+
+
 def sales_by_product(loaded_products: DataFrame, loaded_lines: DataFrame) -> DataFrame:
     """Per loaded product: total quantity and gross revenue (line price times
     quantity, discount ignored).  Lines are summed per product before the
     join, so a best-selling product reaches the join as one row."""
-    per_product = loaded_lines.groupBy("product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
-        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
-    )
     return (
-        loaded_products.join(per_product, "product_id")
+        loaded_products.join(product_totals(loaded_lines), "product_id")
         .groupBy("code", "name", "list_price")
         .agg(
             F.sum("quantity").cast("bigint").alias("quantity"),
@@ -130,12 +132,8 @@ def sales_by_category(loaded_products: DataFrame, loaded_lines: DataFrame) -> Da
     """Per category of the loaded products: products sold, total quantity
     and gross revenue.  Lines are summed per product first, so the join
     and the roll-up see one row per product."""
-    per_product = loaded_lines.groupBy("product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
-        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
-    )
     return (
-        loaded_products.join(per_product, "product_id")
+        loaded_products.join(product_totals(loaded_lines), "product_id")
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("products"),
@@ -217,7 +215,7 @@ def adjust_stock(stock: DataFrame, moves: DataFrame) -> DataFrame:
 # -- packaged runs -------------------------------------------------------------
 def _load_products(run: Run, year: int):
     rows = load_products_rows(run.source("products"), run.source("order_headers"), run.source("order_details"), year)
-    result = load_table(run, "products", rows, products_validation(rows))
+    result = load_table(run, "products", rows, products_validation)
     if result.written:
         seed = result.rows.agg(F.max("product_id").alias("max_key"))
         run.warehouse.write("sequences/products", seed)
@@ -225,8 +223,7 @@ def _load_products(run: Run, year: int):
 
 
 def _load_orders(run: Run, year: int):
-    rows = load_orders_rows(run.source("order_headers"), year)
-    return load_table(run, "orders", rows, orders_validation(rows))
+    return load_table(run, "orders", load_orders_rows(run.source("order_headers"), year), orders_validation)
 
 
 def _load_lines(run: Run, year: int, loaded_products: DataFrame):

@@ -185,7 +185,7 @@ def run_travel_load_clients(spark: SparkSession, source_dir: str, title_pattern:
     """Load travel clients from the employees whose job title matches a pattern, one row per phone."""
     run = Run.open(spark, "travel", source_dir)
     rows = load_clients_rows(run.source("persons"), title_pattern)
-    return load_table(run, "clients", rows, Validation("clients").add("unique_email", duplicates(rows.select("person_id", "email").distinct(), ["email"]))).rows
+    return load_table(run, "clients", rows, lambda r: Validation("clients").add("unique_email", duplicates(r.select("person_id", "email").distinct(), ["email"]))).rows
 
 
 def run_travel_load_trips(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,7 +69,13 @@ _DDL = {
 
 RAW_TABLES: tuple[str, ...] = tuple(_DDL)
 
+# Reference tables kept by other departments; they are read, never ingested.
+_REFERENCE_DDL = {
+    "account_balances": "account_id BIGINT, balance_on DATE, balance DECIMAL(18,2)",
+    "trip_capacities": "trip_id BIGINT, capacity INT",
+}
+
 
 def declared_schema(name: str) -> StructType:
-    """The declared schema of a raw table."""
-    return StructType.fromDDL(_DDL[name])
+    """The declared schema of a raw or reference table."""
+    return StructType.fromDDL((_DDL | _REFERENCE_DDL)[name])

@@ -121,12 +121,14 @@ class Warehouse:
                 doc = json.loads(self._read_file(f"{d}/{seq:010d}.json"))
             except json.JSONDecodeError:  # its writer was stopped before it had committed
                 continue
+            if doc.get("group") and not fs.exists(self._path(f"{self.root}/{doc['group']}")):
+                continue  # written with other tables, of which some were never committed
             return max(seqs), _Manifest(doc["schema"], doc["parts"], doc["tokens"])
         return None
 
-    def _commit(self, name: str, previous: int | None, manifest: _Manifest) -> None:
+    def _commit(self, name: str, previous: int | None, manifest: _Manifest, group: str | None = None) -> None:
         seq = 0 if previous is None else previous + 1
-        doc = json.dumps({"schema": manifest.schema, "parts": manifest.parts, "tokens": manifest.tokens})
+        doc = json.dumps({"schema": manifest.schema, "parts": manifest.parts, "tokens": manifest.tokens, "group": group})
         try:
             self._write_new_file(f"{self._manifest_dir(name)}/{seq:010d}.json", doc)
         except Exception as exc:  # another writer committed first
@@ -158,6 +160,17 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(part)
         return part
 
+    def stage(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write ``df`` beside a table, which stays as it is; returns the part and its rows."""
+        part = self._write_part(name, df)
+        return part, self.spark.read.schema(df.schema).parquet(part)
+
+    def commit(self, name: str, part: str, schema: StructType) -> DataFrame:
+        """Make a staged part the whole table and return its rows."""
+        latest = self._latest(name)
+        self._commit(name, latest[0] if latest else None, _Manifest(schema.json(), [part], []))
+        return self.read(name)
+
     def write(self, name: str, df: DataFrame, token: str | None = None, keep_tokens: bool = False) -> DataFrame:
         """Replace a table with ``df`` in one commit and return the stored rows.
 
@@ -198,15 +211,15 @@ class Warehouse:
         return self.read(name)
 
     def write_many(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several tables, committing none until every one is written.
+        """Write several tables, changing all of them or none.
 
-        Each table's files are written first; the manifests are committed
-        only after all writes succeeded, so a failure leaves every table
-        as it was.
+        Files and manifests are written first.  The manifests count only
+        once the marker file that they name exists, and it is made last.
         """
-        staged = {}
+        staged, group = {}, f"_groups/{uuid.uuid4().hex}"
         for name, df in tables.items():
             staged[name] = (self._latest(name), self._write_part(name, df), df.schema.json())
         for name, (latest, part, schema) in staged.items():
-            self._commit(name, latest[0] if latest else None, _Manifest(schema, [part], []))
+            self._commit(name, latest[0] if latest else None, _Manifest(schema, [part], []), group)
+        self._write_new_file(f"{self.root}/{group}", "")
         return {name: self.read(name) for name in tables}

@@ -10,7 +10,7 @@ import duckdb
 
 RAW = (
     "products order_headers order_details stock_moves persons accounts payments trips bookings "
-    "publishers titles class_records"
+    "publishers titles class_records account_balances trip_capacities"
 ).split()
 
 

@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.operators.change import (
-    AmbiguousUpdate,
     ForeignKey,
     delete_cascade,
     delete_where,
@@ -192,10 +191,6 @@ def test_merge_never_applies_older_versions(spark):
     assert rows(merge_latest(merged, feed, "id", "at")) == rows(merged)
 
 
-def test_ambiguous_update_type_exists():
-    assert issubclass(AmbiguousUpdate, ValueError)
-
-
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["A", "B"])), min_size=1, max_size=8),

@@ -36,14 +36,14 @@ def rows(df):
 def travel_tables(spark):
     trips = spark.createDataFrame(
         [
-            (2, "1235", "Izlet1", "20190801", "2019-10-01", D("50.00"), None),
-            (8, "5325", "Izlet2", "1/10/2019", "15/10/2019", D("70.40"), None),
-            (9, "5355", "Izlet3", "20/12/2018", "01/01/2019", D("220.50"), None),
+            (2, "A-10", "Lake tour", "20190801", "2019-10-01", D("40.00"), None),
+            (8, "A-11", "City walk", "1/10/2019", "15/10/2019", D("80.50"), None),
+            (9, "A-12", "Ski week", "20/12/2018", "01/01/2019", D("310.00"), None),
         ],
         "trip_id BIGINT, code STRING, name STRING, departs STRING, returns STRING, price DECIMAL(18,2), description STRING",
     )
-    pairs = [(1, 2, 12, 20), (1, 8, 125, 203), (1, 9, 53, 26), (2, 9, 47, 275), (4, 2, 472, 20),
-             (6, 8, 152, 720), (7, 9, 152, 270), (8, 8, 12, 207), (8, 2, 6, 25), (10, 8, 12, 20)]
+    pairs = [(1, 2, 2, 1), (1, 8, 3, 0), (1, 9, 1, 1), (2, 9, 4, 2), (4, 2, 5, 3),
+             (6, 8, 2, 2), (7, 9, 1, 0), (8, 8, 6, 1), (8, 2, 3, 0), (10, 8, 1, 4)]
     bookings = spark.createDataFrame(
         [(c, t, T0, T0, a, k) for c, t, a, k in pairs],
         "client_id BIGINT, trip_id BIGINT, booked_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, adults INT, children INT",
@@ -60,23 +60,23 @@ def test_trip_dates_and_summary(travel_tables):
     s = {r.trip_id: r for r in travel.trip_summary(loaded, accepted).collect()}
     assert (s[2].departs, s[2].returns) == ("01.08.2019", "01.10.2019")
     assert (s[9].departs, s[9].returns) == ("20.12.2018", "01.01.2019")
-    assert (s[2].bookings, s[2].adults, s[2].children, s[2].travellers) == (3, 490, 65, 555)
-    assert (s[8].bookings, s[8].adults, s[8].children, s[8].travellers) == (4, 301, 1150, 1451)
+    assert (s[2].bookings, s[2].adults, s[2].children, s[2].travellers) == (3, 10, 4, 14)
+    assert (s[8].bookings, s[8].adults, s[8].children, s[8].travellers) == (4, 12, 7, 19)
 
 
 def test_discount_and_price_log(travel_tables):
     _, loaded, _, accepted, _, _ = travel_tables
     changed = travel.discount_popular(loaded, accepted)
-    assert {r.trip_id: r.price for r in changed.collect()} == {2: D("50.00"), 8: D("63.36"), 9: D("220.50")}
+    assert {r.trip_id: r.price for r in changed.collect()} == {2: D("40.00"), 8: D("72.45"), 9: D("310.00")}
     log = travel.price_log(loaded, changed, travel.popular_trips(loaded, accepted), T0)
-    assert rows(log) == [(8, T0, D("70.40"), D("63.36"))]
+    assert rows(log) == [(8, T0, D("80.50"), D("72.45"))]
 
 
 def test_trip_revenue_reports_discount_without_subtracting(travel_tables):
     _, loaded, _, accepted, _, _ = travel_tables
-    r = travel.trip_revenue(loaded, accepted, "1235 ").collect()
+    r = travel.trip_revenue(loaded, accepted, "A-10 ").collect()
     assert [(x.adult_revenue, x.child_revenue, x.child_discount, x.total) for x in r] == [
-        (D("24500.00"), D("3250.00"), D("1625.00"), D("27750.00"))
+        (D("400.00"), D("160.00"), D("80.00"), D("560.00"))
     ]
 
 
@@ -162,17 +162,17 @@ def test_open_accounts_one_at_a_time(spark):
 
 
 def test_account_summary_shows_na(spark):
-    activity = spark.createDataFrame(
-        [(1, "Ana K", "T", "e", "1", 10, "A", "1223124", D("11202.40"), None, None, None, None),
-         (2, "Bo L", "T", "e", None, None, None, None, None, None, None, None, None),
-         (3, "Cy M", "T", "e", "2", 11, "A", "9", D("-5.00"), 7, "p", "x", D("2.50")),
-         (3, "Cy M", "T", "e", "2", 11, "A", "9", D("-5.00"), 8, "p", "x", D("0.50"))],
-        "person_id BIGINT, full_name STRING, city STRING, email STRING, phone STRING, account_id BIGINT, type STRING, "
-        "number STRING, balance DECIMAL(18,2), payment_id BIGINT, payee STRING, payee_account STRING, amount DECIMAL(18,2)",
+    persons = persons_df(spark, [person(1, "Ana", "K"), person(2, "Bo", "L"), person(3, "Cy", "M")])
+    accounts = spark.createDataFrame(
+        [(10, 1, "77", D("1200.40")), (11, 3, "9", D("-5.00"))],
+        "account_id BIGINT, person_id BIGINT, number STRING, balance DECIMAL(18,2)",
     )
-    out = {r.full_name: (r.account, r.balance, r.total) for r in bank.account_summary(activity).collect()}
-    assert out == {"Ana K": ("1223124", "11202.40", "N/A"), "Bo L": ("N/A", "N/A", "N/A"), "Cy M": ("9", "-5.00", "3.00")}
-    assert bank.account_summary(activity, "9").count() == 1
+    payments = spark.createDataFrame(
+        [(7, 11, D("2.50")), (8, 11, D("0.50")), (8, 11, D("0.50"))], "payment_id BIGINT, account_id BIGINT, amount DECIMAL(18,2)"
+    )
+    out = {r.full_name: (r.account, r.balance, r.total) for r in bank.account_summary(persons, accounts, payments).collect()}
+    assert out == {"Ana K": ("77", "1200.40", "N/A"), "Bo L": ("N/A", "N/A", "N/A"), "Cy M": ("9", "-5.00", "3.00")}
+    assert [r.full_name for r in bank.account_summary(persons, accounts, payments, "9").collect()] == ["Cy M"]
 
 
 def test_erase_client(spark):
@@ -225,7 +225,7 @@ def test_attendance_report_after_removal(spark):
         [(s, dt.date(2014, 6, s), "T", "R", 1) for s in (1, 2, 3)],
         "session_id BIGINT, held_on DATE, teacher STRING, room STRING, subject_id BIGINT",
     )
-    subjects = spark.createDataFrame([(1, "BP2", "Databases")], "subject_id BIGINT, code STRING, name STRING")
+    subjects = spark.createDataFrame([(1, "DBS", "Databases")], "subject_id BIGINT, code STRING, name STRING")
     marks = attendance.mark_everyone_present(sessions, students)
     assert marks.count() == 30
     req = spark.createDataFrame([(1, 1), (None, 2)], "session_id BIGINT, student_id BIGINT")
@@ -244,8 +244,8 @@ def test_study_mode_requests(spark):
 
 
 def test_grades_once_per_subject_and_student(spark):
-    recs = [(1, "BP2", 1, 8, 80), (2, "BP1", 1, 8, 80), (3, "BP3", 1, 8, 80), (4, "BP2", 2, 8, 80), (5, "BP1", 5, 7, 70),
-            (6, "bp2 ", 1, 9, 90), (7, "BP2", 77, 9, 90), (8, "BP2", 3, None, 90)]
+    recs = [(1, "DBS", 1, 8, 80), (2, "ALG", 1, 8, 80), (3, "NET", 1, 8, 80), (4, "DBS", 2, 8, 80), (5, "ALG", 5, 7, 70),
+            (6, "dbs ", 1, 9, 90), (7, "DBS", 77, 9, 90), (8, "DBS", 3, None, 90)]
     records = spark.createDataFrame(
         [(rid, "grade", sid, code, "S", None, dt.date(2014, 6, 1), None, None, g, p, T0 + dt.timedelta(minutes=rid))
          for rid, code, sid, g, p in recs],
