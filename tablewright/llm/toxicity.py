@@ -76,7 +76,8 @@ class ToxicityModel:
     def calibrate(self, saved: np.ndarray, toxic: np.ndarray) -> None:
         """Score of a saving: how likely it is in toxic texts against ordinary ones.
 
-        The threshold with the fewest errors, either kind weighing alike, scores 0.7.
+        The threshold with the fewest errors scores 0.7; a share of ordinary texts
+        flagged weighs four times as much as the same share of toxic texts missed.
         """
         levels = np.arange(MOST_SAVED + 2)
         missed = np.array([(saved[toxic] < level).mean() for level in levels])
