@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.change import ForeignKey, delete_cascade
+from tablewright.operators.spec import TableSpec, validation
 from tablewright.plans import attendance, bank, maintenance, people, sales, travel
 from tablewright.sources.raw import SchemaMismatch, read_source
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import Warehouse, WarehouseError
 from tablewright.streaming import feeds
 
 #: Job, its feed, and the stored table to compare (None: what the run returns).
@@ -84,6 +85,30 @@ def test_a_stopped_commit_leaves_the_table_readable(spark, tmp_path):
     assert warehouse.append("t", spark.range(2), "next").count() == 5
 
 
+def test_a_stop_between_commits_changes_no_table(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write_many({"a": spark.range(3), "b": spark.range(3)})
+    write = warehouse._write_new_file
+
+    def stop_at_b(path, text):
+        if "/b/" in path:
+            raise OSError("stopped")
+        write(path, text)
+
+    monkeypatch.setattr(warehouse, "_write_new_file", stop_at_b)
+    with pytest.raises(WarehouseError):
+        warehouse.write_many({"a": spark.range(1), "b": spark.range(1)})
+    monkeypatch.undo()
+    assert warehouse.read("a").count() == warehouse.read("b").count() == 3
+
+
+def test_an_append_is_refused_only_for_its_own_faults(spark):
+    spec = TableSpec("t", spark.range(1).schema, key=["id"])
+    stored = spark.createDataFrame([(1,), (1,)], "id long")
+    assert validation(spec, stored, spark.createDataFrame([(2,)], "id long")).failures() == {}
+    assert set(validation(spec, stored, spark.createDataFrame([(1,)], "id long")).failures()) == {"primary_key"}
+
+
 def test_a_null_study_mode_conflicts(spark):
     students = spark.createDataFrame([(1, "101", "Redovan")], "student_id long, file_no string, study_mode string")
     requests = spark.createDataFrame([("101", "X"), ("101", None)], "file_no string, study_mode string")
