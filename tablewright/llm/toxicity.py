@@ -1,10 +1,11 @@
 """Toxicity by compression distance.
 
-Words and their stems are written as eight-byte codes.  A zstandard dictionary is trained on
-the codes of ordinary texts and another on those of toxic texts.  Windows of a
-text are compressed with the ordinary dictionary and with both; the bytes that
-the toxic one saves tell how much of the window only toxic texts repeat.
-Calibration on texts that trained neither dictionary turns savings into scores.
+Words and their stems are written as eight-byte codes.  One zstandard dictionary holds
+the codes that are far more frequent in toxic than in ordinary texts, and another is
+trained on the other codes of ordinary texts.  Windows of a text are compressed with
+the ordinary dictionary and with both; the bytes that the toxic one saves tell how much
+of the window is typical of toxic texts.  Texts that trained neither dictionary decide
+how sure a code must be to count as toxic, and turn savings into scores.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ TOXIC_SAMPLE, ORDINARY_SAMPLE = 3000, 6000
 WINDOW = 32
 #: A word's stem is its first bytes, so that other endings of a word are known too.
 STEM_BYTES = 5
-#: Bytes of the trained dictionaries.
-TOXIC_BYTES, ORDINARY_BYTES = 2 << 10, 16 << 10
-#: A dictionary learns only codes that at least so many and such a share of its texts have.
+#: Bytes of the ordinary dictionary; the toxic one has room for all codes that qualify.
+ORDINARY_BYTES = 16 << 10
+#: At least so many texts must have a code, and for the ordinary dictionary such a share of them.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.01
+#: A toxic code's share of the toxic texts is at least so many times its share of the ordinary ones.
+TOXIC_RATIO = 20
+#: Least log-likelihood ratios to try, against chance as the reason for a code's higher share.
+EVIDENCE = (12, 25, 50, 100)
 #: Savings of a text are counted up to this many bytes.
 MOST_SAVED = 64
 _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256)], np.uint8)
@@ -44,11 +49,34 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes, 2 * first
 
 
+def texts_with(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All codes of the texts, sorted, and how many texts have each."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(distinct(np.frombuffer(text, np.uint64)) for text in texts)]), return_counts=True)
+
+
+def toxic_codes(toxic: list[bytes], ordinary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes far more frequent in toxic than in ordinary texts, the most frequent last, and the evidence for each.
+
+    Ordinary texts may have them too, as when they quote or are labelled wrongly.
+    """
+    codes, found = texts_with(toxic)
+    others, counts = texts_with(ordinary)
+    elsewhere = np.zeros(len(codes), np.int64)
+    both = is_among(codes, others)
+    elsewhere[both] = counts[np.searchsorted(others, codes[both])]
+    n, m = max(1, len(toxic)), max(1, len(ordinary))
+    share = (found + elsewhere) / (n + m)
+    evidence = 2 * (found * np.log(found / n / share) + elsewhere * np.log(np.maximum(elsewhere, 1) / m / share))
+    kept = np.flatnonzero((found >= LEAST_TEXTS) & (found * m >= TOXIC_RATIO * elsewhere * n))
+    kept = kept[np.argsort(found[kept], kind="stable")]
+    return codes[kept], evidence[kept]
+
+
 def train_dictionary(texts: list[bytes], size: int, known: np.ndarray) -> bytes:
     """Content of a dictionary of the codes that most of the texts share, without ``known`` ones."""
     codes = [distinct(np.frombuffer(text, np.uint64)) for text in texts if text]
-    every, texts_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]), return_counts=True)
-    shared = every[texts_with >= max(LEAST_TEXTS, LEAST_SHARE * len(codes))]
+    every, counts = texts_with(texts)
+    shared = every[counts >= max(LEAST_TEXTS, LEAST_SHARE * len(codes))]
     samples = [own[is_among(own, shared) & ~is_among(own, known)].tobytes() for own in codes]
     samples = [sample for sample in samples if sample]
     if sum(map(len, samples)) < 8 * size:
@@ -73,8 +101,8 @@ class ToxicityModel:
             most = max(most, len(plain.compress(window)) - len(both.compress(window)))
         return min(most, MOST_SAVED)
 
-    def calibrate(self, saved: np.ndarray, toxic: np.ndarray) -> None:
-        """Score of a saving: how likely it is in toxic texts against ordinary ones.
+    def calibrate(self, saved: np.ndarray, toxic: np.ndarray) -> float:
+        """Set the score of each saving: how likely it is in toxic texts against ordinary ones.  Returns the errors left.
 
         The threshold with the fewest errors scores 0.7; a share of ordinary texts
         flagged weighs four times as much as the same share of toxic texts missed.
@@ -86,6 +114,7 @@ class ToxicityModel:
         best = levels[errors <= errors.min() + 1e-9]
         threshold = max(1, int(best[0]))
         self.scores = np.interp(np.arange(MOST_SAVED + 1), [0, threshold - 0.5, threshold, MOST_SAVED + 1], [0, 0.65, 0.7, 1])
+        return float(errors.min())
 
 
 @lru_cache(maxsize=2)
@@ -125,13 +154,16 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     texts = [texts[k] for k in order]
     cut = len(texts) * 2 // 3
     toxic_texts, ordinary_texts = ([codes for codes, toxic in texts[:cut] if toxic == kind] for kind in (1, 0))
-    # The toxic dictionary learns only from what ordinary texts never say.
-    common = distinct(np.frombuffer(b"".join(ordinary_texts), np.uint64))
-    model = ToxicityModel(train_dictionary(toxic_texts, TOXIC_BYTES, common), train_dictionary(ordinary_texts, ORDINARY_BYTES, common[:0]))
+    codes, evidence = toxic_codes(toxic_texts, ordinary_texts)
     toxic = np.array([kind == 1 for _, kind in texts[cut:]], bool)
-    if toxic.any() and not toxic.all():
-        model.calibrate(np.array([model.saved(np.frombuffer(codes, np.uint64)) for codes, _ in texts[cut:]]), toxic)
-    return model
+    models = []
+    for least in EVIDENCE:
+        chosen = codes[evidence >= least]
+        model = ToxicityModel(chosen.tobytes() or bytes(8), train_dictionary(ordinary_texts, ORDINARY_BYTES, np.sort(chosen)))
+        if not toxic.any() or toxic.all():
+            return model
+        models.append((model.calibrate(np.array([model.saved(np.frombuffer(text, np.uint64)) for text, _ in texts[cut:]]), toxic), model))
+    return min(models, key=lambda tried: tried[0])[1]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

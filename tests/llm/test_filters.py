@@ -1,6 +1,8 @@
 import os
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,6 +49,26 @@ def test_toxicity_of_held_out_documents(spark, data_root, odd_documents, no_docu
     assert score_toxicity(no_documents, model).count() == 0
 
 
+@pytest.mark.parametrize("words, quoting", [(10, 40), (400, 0)])
+def test_toxic_words_may_be_quoted_and_many(spark, words, quoting):
+    # Texts made up for the test: plain words, and in toxic texts five of the toxic words.
+    pick = random.Random(7)
+    made = lambda count: ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(count)]
+    plain, toxic = made(300), made(words)
+    rows = []
+    for key in range(2400):
+        said = pick.choices(plain, k=20)
+        if key % 3 == 0:
+            said += pick.sample(toxic, 5)
+        elif key < 3 * quoting:
+            said.append(toxic[key % words])
+        rows.append((key, " ".join(pick.sample(said, len(said))), int(key % 3 == 0)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(documents.select("doc_id", "text"), documents.select("doc_id", "toxic"))
+    rates = dict(score_toxicity(documents.withColumn("score", F.lit(0.0)), model).groupBy("toxic").agg(F.avg((F.col("score") >= 0.7).cast("int"))).collect())
+    assert rates[1] > 0.97 and rates[0] < 0.03
+
+
 def test_preferences_share_their_prompt(spark):
     # Turns made up for the test.
     turns = [
