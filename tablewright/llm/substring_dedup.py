@@ -5,7 +5,7 @@ in each window only the one with the smallest hash is kept, so about one word
 in fifteen starts an edge, and equal windows always keep equal edges.  A first
 exchange finds the edges that repeat; windows on any other edge are unique.
 Neighbouring repeated edges of a document form paths, and a second exchange
-verifies each window along them by its source coordinates.
+finds which windows along them repeat, by 64-bit hashes of their words.
 
 Hashes travel as packed arrays, each at most once per group of documents, so a
 passage found in a third of all documents weighs no more than any other.
