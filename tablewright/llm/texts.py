@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 #: Texts are taken in runs of about this many bytes, which bounds the arrays made for them.
 BLOCK_BYTES = 1 << 20
+#: What each UTF-8 byte counts as in a term: letters A to Z as small ones, other ASCII marks as a space.
+TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 _IS_SPACE = np.isin(np.arange(256), SPACES)
 _BYTE_CODES = np.random.default_rng(35).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
