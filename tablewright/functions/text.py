@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: What counts as outer white space: space, tab, line feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\v\f\r"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -20,6 +24,11 @@ def text_key(c) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
+def trimmed(c) -> Column:
+    """Text without outer white space."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def equals_ci(c, value) -> Column:
     """``c = value`` ignoring case and trailing spaces; NULL on either side gives NULL."""
     v = value if isinstance(value, Column) else F.lit(value)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.versions import latest_version
 
@@ -21,3 +24,19 @@ def merge_latest(target: DataFrame, feed: DataFrame, key: str, version: str) ->
     untouched = target.join(keys, key, "left_anti")
     resolved = latest_version(touched.unionByName(feed.select(*target.columns)), key, version)
     return untouched.unionByName(resolved).select(*target.columns)
+
+
+def merge_first(target: DataFrame | None, feed: DataFrame, key: Sequence[str], order: Sequence[str], latest: bool = False) -> DataFrame:
+    """Per key, the first row in ``order`` of the target and the feed, or
+    with ``latest`` the last one.  Rows equal in key and order are copies.
+
+    Only keys that the feed names are judged again; other rows of the target
+    pass through an anti join.
+    """
+    keys, pick = list(key), F.max_by if latest else F.min_by
+    others = [c for c in feed.columns if c not in keys]
+    names = feed.select(*keys).distinct()
+    rivals = feed if target is None else feed.unionByName(target.join(names, keys, "left_semi"))
+    best = rivals.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    resolved = best.select(*keys, "_row.*").select(*feed.columns)
+    return resolved if target is None else target.join(names, keys, "left_anti").unionByName(resolved)

@@ -99,6 +99,22 @@ def duplicates(df: DataFrame, cols: Sequence[str], new_rows: DataFrame | None =
     )
 
 
+def mark_later(rows: DataFrame, key: Sequence[Column | str], order: Sequence[str], reason: str) -> DataFrame:
+    """Give ``reason`` to rows that come after the first valid one of their key.
+
+    ``rows`` have a column ``reason``, NULL where they are valid; a rejected
+    row never blocks another one, and rows with a NULL in their key never
+    meet.  The first row of each key comes from an aggregation that is
+    combined map-side, so a key may hold any share of the rows.
+    """
+    names = [f"_key{n}" for n in range(len(key))]
+    keyed = rows.select("*", *[(F.col(k) if isinstance(k, str) else k).alias(n) for k, n in zip(key, names)])
+    first = keyed.where("reason IS NULL").groupBy(*names).agg(F.min(F.struct(*order)).alias("_first"))
+    late = F.col("reason").isNull() & (F.struct(*order) > F.col("_first"))
+    marked = keyed.join(first, names, "left").withColumn("reason", F.when(late, F.lit(reason)).otherwise(F.col("reason")))
+    return marked.select(*rows.columns)
+
+
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null ``fk`` matches no parent ``pk``:
     ``row_key`` (the child's first column as text) and ``value``.

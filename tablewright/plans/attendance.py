@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import trimmed
 from tablewright.operators.change import AmbiguousUpdate
 from tablewright.operators.identity import with_identity
 from tablewright.operators.quality import Validation, duplicates
@@ -19,10 +20,9 @@ STUDY_YEAR = 2
 FILE_NO_CHARS = 3
 
 
-
 def subject_code(c: str = "subject_code"):
-    """A subject code as keyed: outer spaces trimmed, upper-cased."""
-    return F.upper(F.trim(F.col(c)))
+    """A subject code as keyed: outer white space trimmed, upper-cased."""
+    return F.upper(trimmed(c))
 
 
 def load_subjects_rows(class_records: DataFrame) -> DataFrame:
@@ -76,19 +76,19 @@ def load_students_rows(persons: DataFrame, n: int = 10) -> DataFrame:
 
 
 def set_study_mode(students: DataFrame, requests: DataFrame) -> DataFrame:
-    """Students whose file number matches a request take its study mode.
+    """Students whose file number matches a request take its study mode, NULL included.
 
     A batch giving one file number two different modes is rejected whole.
     """
-    req = requests.select(F.trim("file_no").alias("_f"), "study_mode")
+    req = requests.select(trimmed("file_no").alias("_f"), "study_mode")
     # A struct, so that NULL counts as a mode of its own.
     conflicts = req.groupBy("_f").agg(F.countDistinct(F.struct("study_mode")).alias("_m")).where(F.col("_m") > 1)
     if not conflicts.isEmpty():
         raise AmbiguousUpdate("a file number is given two study modes")
-    modes = req.distinct().withColumnRenamed("study_mode", "_mode")
-    joined = students.withColumn("_f", F.trim("file_no")).join(modes, "_f", "left")
+    modes = req.distinct().select("_f", F.struct("study_mode").alias("_asked"))
+    joined = students.withColumn("_f", trimmed("file_no")).join(modes, "_f", "left")
     return joined.select(
-        *[F.coalesce("_mode", "study_mode").alias(c) if c == "study_mode" else F.col(c) for c in students.columns]
+        *[F.when(F.col("_asked").isNull(), F.col(c)).otherwise(F.col("_asked.study_mode")).alias(c) if c == "study_mode" else F.col(c) for c in students.columns]
     )
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import decimal_text, to_money
-from tablewright.functions.text import join_or_null, like_ci, split_first_space
+from tablewright.functions.text import join_or_null, like_ci, split_first_space, text_key
 from tablewright.operators.change import update_where
 from tablewright.operators.identity import with_identity
 from tablewright.operators.joins import left_join_hot_right
-from tablewright.operators.quality import Validation, duplicates, null_violations
+from tablewright.operators.quality import mark_later
 from tablewright.operators.sampling import sample_n
 from tablewright.operators.versions import current_order_headers, current_persons, once_per_key
-from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, Run, load_table, most_common, year_range
+from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, CURRENT_PERSONS_SQL, RUN_DATE, Run, most_common, year_range
 from tablewright.sources.raw import delivery_token
 
 # Suffix of the payee account built from an order id for sampled payments.
@@ -46,28 +46,24 @@ def first_phone(phones: str = "phones") -> Column:
 # -- clients -------------------------------------------------------------------
 def load_clients_rows(persons: DataFrame, order_headers: DataFrame, year: int, domain: str) -> DataFrame:
     """Current persons who ordered in ``year``, with the contact name split at
-    its first space and an email ``first.last@domain`` (spaces kept)."""
+    its first space and an email ``first.last@domain`` (spaces kept).
+
+    ``reason`` is set where the name is missing, or where a valid client with
+    a smaller id has the same email."""
     # Distinct first: one customer may place a large share of the orders.
     buyers = order_headers.where(year_range("ordered_on", year)).select(F.col("customer_id").alias("person_id")).distinct()
     clients = current_persons(persons).join(buyers, "person_id", "left_semi")
     first, last = split_first_space("contact_name")
-    return clients.select(
+    offered = clients.select(
         F.col("person_id").alias("client_id"),
         first.alias("first_name"),
         last.alias("last_name"),
         "city",
         join_or_null([join_or_null([first, last], "."), F.lit(domain)], "@").alias("email"),
         first_phone().alias("phone"),
+        F.when(F.col("contact_name").isNull(), F.lit("missing_name")).alias("reason"),
     )
-
-
-def clients_validation(rows: DataFrame) -> Validation:
-    """Names and email are required, and the email is unique ignoring case and trailing spaces."""
-    return (
-        Validation("clients")
-        .add("not_null", null_violations(rows, ["first_name", "last_name", "email"]))
-        .add("unique_email", duplicates(rows, ["email"]))
-    )
+    return mark_later(offered, [text_key("email")], ["client_id"], "repeated_email")
 
 
 # -- accounts ------------------------------------------------------------------
@@ -195,9 +191,8 @@ def erase_clients(persons: DataFrame, accounts: DataFrame, payments: DataFrame,
 
 
 # -- payments ------------------------------------------------------------------
-def screen_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the payment feed into accepted transactions and rejected rows
-    with the failed check."""
+def check_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The payment feed, each payment once, with the failed check as ``reason``."""
     feed = once_per_key(payments, "payment_id")
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
     checked = feed.join(known, "account_id", "left")
@@ -207,13 +202,12 @@ def screen_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFrame
     reason = F.when(F.col("account_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_account")).otherwise(
         reason
     )
-    screened = checked.withColumn("reason", reason).drop("_known")
-    accepted = screened.where(F.col("reason").isNull()).select(
-        F.col("payment_id").alias("transaction_id"),
-        "account_id", "paid_on", "payee", "payee_account", "payee_city", "payee_address", "purpose", "amount",
-    )
-    rejected = screened.where(F.col("reason").isNotNull()).select(*payments.columns, "reason")
-    return accepted, rejected
+    return checked.withColumn("reason", reason).select(*payments.columns, "reason")
+
+
+def transactions_of(payments: DataFrame) -> DataFrame:
+    """Payments as rows of the transactions table."""
+    return payments.select(F.col("payment_id").alias("transaction_id"), *TRANSACTION_COLUMNS)
 
 
 def sample_transactions(
@@ -246,10 +240,10 @@ DEFAULT_DOMAIN = "bank.example"
 
 
 def run_bank_load_clients(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, domain: str = DEFAULT_DOMAIN) -> DataFrame:
-    """Load bank clients from the persons who ordered in a year; a violation writes nothing and is reported."""
+    """Load bank clients from the persons who ordered in a year; those without a name or with the email of an earlier client are quarantined."""
     run = Run.open(spark, "bank", source_dir)
     rows = load_clients_rows(run.source("persons"), run.source("order_headers"), year, domain)
-    return load_table(run, "clients", rows, clients_validation).rows
+    return run.warehouse.write("clients", run.screened("clients", rows).drop("reason"))
 
 
 def run_bank_open_accounts(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -314,10 +308,9 @@ def table_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> D
 
 
 def run_bank_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the payment feed into transactions, once per payment id."""
+    """Load the payment feed into transactions, once per payment id; rejects are quarantined with their reason."""
     run = Run.open(spark, "bank", source_dir)
-    accepted, rejected = screen_payments(run.source("payments"), run.source("accounts"))
-    run.report("transactions.rejected", rejected)
+    accepted = transactions_of(run.screened("transactions", check_payments(run.source("payments"), run.source("accounts"))))
     append_transactions(run, accepted, token=delivery_token(run.source("payments")))
     return accepted
 
@@ -375,6 +368,8 @@ SELECT person_id AS client_id,
 FROM ({CURRENT_PERSONS_SQL}) p
 WHERE person_id IN (SELECT customer_id FROM order_headers
                     WHERE ordered_on >= DATE '2013-01-01' AND ordered_on < DATE '2014-01-01')
+  AND contact_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lower(rtrim(email)) ORDER BY client_id) = 1
 """
 
 OPENED_ACCOUNTS_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,18 @@ class Run:
         log.info("report %s written to %s", name, self.warehouse.table_path(f"reports/{name}"))
         return stored
 
+    def screened(self, table: str, checked: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The valid rows of ``checked``, whose ``reason`` is NULL.
+
+        The rows are computed once, into files beside the table.  The others
+        are stored from there as the table's rejects, with ``columns`` (all
+        by default) and their reason.
+        """
+        _, rows = self.warehouse.stage(f"screened/{table}", checked)
+        rejected = rows.where("reason IS NOT NULL")
+        self.report(f"{table}.rejected", rejected.select(*columns, "reason") if columns else rejected)
+        return rows.where("reason IS NULL")
+
 
 @dataclass
 class LoadResult:

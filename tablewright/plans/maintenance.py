@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,7 @@ def run_raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         parts.append(repeats_count(stored).select(F.lit(name).alias("table"), "rows", "repeats"))
     if refused:
         run.report("raw.refused", spark.createDataFrame(refused, "table STRING, problem STRING"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], "table STRING, rows BIGINT, repeats BIGINT"))
 
 
 def run_column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:

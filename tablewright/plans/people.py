@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import equals_ci, join_or_null, like_ci
 from tablewright.operators.identity import with_identity
 from tablewright.operators.layout import prefix_lookup, sorted_rows, write_sorted
-from tablewright.operators.quality import Validation, duplicates
+from tablewright.operators.quality import Validation, duplicates, mark_later
 from tablewright.operators.versions import current_persons, once_per_key
 from tablewright.plans.attendance import DEFAULT_STUDY_MODE, STUDY_YEAR, load_subjects_rows, subject_code
 from tablewright.plans.common import CURRENT_PERSONS_SQL, Run, load_table
@@ -36,33 +38,34 @@ def grade_students_rows(persons: DataFrame) -> DataFrame:
     )
 
 
-def screen_grades(class_records: DataFrame, persons: DataFrame, subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accept the earliest grade per (subject, student) among grade records
-    with a known student, a grade and points; later ones are rejected, not
-    applied.  Returns (accepted, rejected with ``reason``)."""
+def check_grades(class_records: DataFrame, persons: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Grade records, each once, with their subject's key and the failed check
+    as ``reason``: subject and student must be known, grade and points given."""
     grades = once_per_key(class_records.where(F.col("kind") == "grade"), "record_id")
     known = persons.select(F.col("person_id").alias("student_id")).distinct().withColumn("_known", F.lit(True))
     keyed = grades.withColumn("code", subject_code()).join(subjects.select("subject_id", "code"), "code", "left")
-    screened = keyed.join(known, "student_id", "left").withColumn(
-        "reason",
+    return keyed.join(known, "student_id", "left").select(
+        "subject_id",
+        *class_records.columns,
         F.when(F.col("student_id").isNull(), F.lit("missing_student"))
         .when(F.col("_known").isNull(), F.lit("unknown_student"))
+        .when(F.col("subject_id").isNull(), F.lit("unknown_subject"))
         .when(F.col("grade").isNull(), F.lit("missing_grade"))
-        .when(F.col("points").isNull(), F.lit("missing_points")),
-    )
-    valid = screened.where(F.col("reason").isNull())
-    first = valid.groupBy("subject_id", "student_id").agg(
-        F.min(F.struct("recorded_at", "record_id")).getField("record_id").alias("record_id")
-    )
-    accepted = valid.join(first, ["subject_id", "student_id", "record_id"], "left_semi")
-    later = valid.join(first, ["subject_id", "student_id", "record_id"], "left_anti").withColumn(
-        "reason", F.lit("already_graded")
-    )
-    rejected = screened.where(F.col("reason").isNotNull()).unionByName(later).select(*class_records.columns, "reason")
-    out = accepted.select(
-        "subject_id", "student_id", "grade", "points", F.col("event_date").alias("taken_on")
+        .when(F.col("points").isNull(), F.lit("missing_points"))
+        .alias("reason"),
     )
-    return out, rejected
+
+
+def screen_grades(class_records: DataFrame, persons: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Checked grade records, of which only the earliest recorded is valid for
+    each subject and student."""
+    checked = check_grades(class_records, persons, subjects)
+    return mark_later(checked, ["subject_id", "student_id"], ["recorded_at", "record_id"], "already_graded")
+
+
+def grades_of(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Grade records as rows of the grades table, with ``keep`` as further columns."""
+    return records.select("subject_id", "student_id", "grade", "points", F.col("event_date").alias("taken_on"), *keep)
 
 
 # -- people and cards -----------------------------------------------------------
@@ -165,11 +168,10 @@ def run_grades_record(spark: SparkSession, source_dir: str) -> DataFrame:
     token = delivery_token(run.source("class_records"))
     # Read back from storage, the few subjects are known to be small.
     subjects = run.warehouse.write("subjects", load_subjects_rows(run.source("class_records")), token=token)
-    accepted, rejected = screen_grades(run.source("class_records"), run.source("persons"), subjects)
-    run.report("grades.rejected", rejected)
     # Which grade of a student counts is judged over all records, late ones too.
-    run.warehouse.write("grades", accepted, token=token)
-    return accepted
+    records = run.source("class_records")
+    accepted = run.screened("grades", screen_grades(records, run.source("persons"), subjects), records.columns)
+    return run.warehouse.write("grades", grades_of(accepted), token=token)
 
 
 def run_people_by_title(spark: SparkSession, source_dir: str, pattern: str = "Mr.") -> DataFrame:

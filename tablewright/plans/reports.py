@@ -16,9 +16,9 @@ from tablewright.operators.components import connected_components
 from tablewright.operators.quality import duplicates, key_violations, length_violations, null_violations, orphans
 from tablewright.operators.versions import once_per_key
 from tablewright.plans.attendance import load_subjects_rows, subject_code
-from tablewright.plans.bank import LOADED_PAYMENTS_SQL, screen_payments
+from tablewright.plans.bank import LOADED_PAYMENTS_SQL, check_payments, transactions_of
 from tablewright.plans.common import Run
-from tablewright.plans.people import RECORDED_GRADES_SQL, screen_grades
+from tablewright.plans.people import RECORDED_GRADES_SQL, grades_of, screen_grades
 from tablewright.plans.sales import ADJUSTED_STOCK_SQL, run_stock_adjust
 from tablewright.plans.travel import ACCEPTED_BOOKINGS_SQL, run_travel_add_bookings, trip_totals
 from tablewright.sources.raw import read_source
@@ -77,8 +77,8 @@ def monthly_statement(transactions: DataFrame, balances: DataFrame) -> DataFrame
 def run_bank_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly statements of all accounts from their accepted payments."""
     run = Run.open(spark, "bank", source_dir)
-    accepted, _ = screen_payments(run.source("payments"), run.source("accounts"))
-    return monthly_statement(accepted, run.source("account_balances"))
+    checked = check_payments(run.source("payments"), run.source("accounts"))
+    return monthly_statement(transactions_of(checked.where("reason IS NULL")), run.source("account_balances"))
 
 
 # -- travel ------------------------------------------------------------------
@@ -123,7 +123,7 @@ def student_progress(class_records: DataFrame, persons: DataFrame, subjects: Dat
         .join(subjects.select("code", "subject_id"), "code")
         .drop("code")
     )
-    grades, _ = screen_grades(class_records, persons, subjects)
+    grades = grades_of(screen_grades(class_records, persons, subjects).where("reason IS NULL"))
     return (
         attended.join(grades, ["subject_id", "student_id"], "full")
         .join(taught, "subject_id")

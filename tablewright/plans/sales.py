@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import to_money
-from tablewright.functions.text import equals_ci, like_ci
+from tablewright.functions.text import equals_ci, like_ci, text_key, trimmed
 from tablewright.operators.change import lost_keys
-from tablewright.operators.quality import Validation, duplicates, key_violations, orphans
+from tablewright.operators.quality import Validation, duplicates, key_violations, mark_later, orphans
 from tablewright.operators.versions import current_order_headers
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, Run, load_table, year_range
 from tablewright.sources.raw import delivery_token
@@ -30,7 +30,8 @@ WAREHOUSES = ((1, "Central"), (2, "North"), (3, "South"))
 
 # -- loads -------------------------------------------------------------------
 def load_products_rows(products: DataFrame, order_headers: DataFrame, order_details: DataFrame, year: int) -> DataFrame:
-    """Catalog products shipped in ``year`` that have a subcategory.
+    """Catalog products shipped in ``year`` that have a subcategory, with a
+    ``reason`` where a product with a smaller id has the same code.
 
     A product qualifies through any order line whose order has a header
     version shipped in the year.  Semi joins replace join-then-distinct,
@@ -40,7 +41,7 @@ def load_products_rows(products: DataFrame, order_headers: DataFrame, order_deta
     shipped = order_headers.where(year_range("shipped_on", year)).select("order_id")
     sold = order_details.select("order_id", "product_id").join(shipped, "order_id", "left_semi")
     sold_ids = sold.select("product_id").distinct()
-    return (
+    offered = (
         products.where(F.col("subcategory").isNotNull())
         .join(sold_ids, "product_id", "left_semi")
         .select(
@@ -49,17 +50,10 @@ def load_products_rows(products: DataFrame, order_headers: DataFrame, order_deta
             "name",
             "category",
             to_money("list_price").alias("list_price"),
+            F.lit(None).cast("string").alias("reason"),
         )
     )
-
-
-def products_validation(rows: DataFrame) -> Validation:
-    """Product ids are unique, and so are codes when case and trailing spaces are ignored."""
-    return (
-        Validation("products")
-        .add("primary_key", key_violations(rows, ["product_id"]))
-        .add("unique_code", duplicates(rows, ["code"]))
-    )
+    return mark_later(offered, [text_key("code")], ["product_id"], "repeated_code")
 
 
 def load_orders_rows(order_headers: DataFrame, year: int) -> DataFrame:
@@ -189,7 +183,7 @@ def matched_moves(stock: DataFrame, stock_moves: DataFrame) -> tuple[DataFrame,
     no stock row (unknown warehouse or product)."""
     names = F.create_map(*[x for i, n in WAREHOUSES for x in (F.lit(n.lower()), F.lit(i))])
     moves = stock_moves.dropDuplicates(["move_id"]).withColumn(
-        "warehouse_id", names[F.lower(F.trim(F.col("warehouse")))]
+        "warehouse_id", names[F.lower(trimmed("warehouse"))]
     )
     keys = stock.select("warehouse_id", "product_id")
     unmatched = moves.join(keys, ["warehouse_id", "product_id"], "left_anti").select(*stock_moves.columns)
@@ -215,11 +209,9 @@ def adjust_stock(stock: DataFrame, moves: DataFrame) -> DataFrame:
 # -- packaged runs -------------------------------------------------------------
 def _load_products(run: Run, year: int):
     rows = load_products_rows(run.source("products"), run.source("order_headers"), run.source("order_details"), year)
-    result = load_table(run, "products", rows, products_validation)
-    if result.written:
-        seed = result.rows.agg(F.max("product_id").alias("max_key"))
-        run.warehouse.write("sequences/products", seed)
-    return result
+    loaded = run.warehouse.write("products", run.screened("products", rows).drop("reason"))
+    run.warehouse.write("sequences/products", loaded.agg(F.max("product_id").alias("max_key")))
+    return loaded
 
 
 def _load_orders(run: Run, year: int):
@@ -234,8 +226,8 @@ def _load_lines(run: Run, year: int, loaded_products: DataFrame):
 
 
 def run_sales_load_products(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Load the products shipped in a year; a violation writes nothing and is reported."""
-    return _load_products(Run.open(spark, "sales", source_dir), year).rows
+    """Load the products shipped in a year; of those that share a code the one with the smallest id is loaded, and the others are quarantined."""
+    return _load_products(Run.open(spark, "sales", source_dir), year)
 
 
 def run_sales_load_orders(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -246,14 +238,14 @@ def run_sales_load_orders(spark: SparkSession, source_dir: str, year: int = DEFA
 def run_sales_load_lines(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load the order lines of a year's orders; lines of unloaded products are reported."""
     run = Run.open(spark, "sales", source_dir)
-    products = _load_products(run, year).rows
+    products = _load_products(run, year)
     return _load_lines(run, year, products).rows
 
 
 def run_sales_by_product(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Product sales report of a year: quantity and gross revenue per loaded product."""
     run = Run.open(spark, "sales", source_dir)
-    products = _load_products(run, year).rows
+    products = _load_products(run, year)
     lines = _load_lines(run, year, products).rows
     return sales_by_product(products, lines)
 
@@ -261,7 +253,7 @@ def run_sales_by_product(spark: SparkSession, source_dir: str, year: int = DEFAU
 def run_sales_by_category(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Sales of a year's loaded products per category."""
     run = Run.open(spark, "sales", source_dir)
-    products = _load_products(run, year).rows
+    products = _load_products(run, year)
     lines = _load_lines(run, year, products).rows
     return sales_by_category(products, lines)
 
@@ -332,6 +324,7 @@ WHERE subcategory IS NOT NULL
   AND product_id IN (
     SELECT product_id FROM order_details WHERE order_id IN (
       SELECT order_id FROM order_headers WHERE shipped_on >= DATE '2014-01-01' AND shipped_on < DATE '2015-01-01'))
+QUALIFY row_number() OVER (PARTITION BY lower(rtrim(product_number)) ORDER BY product_id) = 1
 """
 
 LOADED_ORDERS_SQL = f"""

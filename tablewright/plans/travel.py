@@ -12,13 +12,15 @@ from tablewright.functions.dates import DEFAULT_DATE_FORMATS, format_day_first,
 from tablewright.functions.money import to_money
 from tablewright.functions.text import equals_ci, like_ci
 from tablewright.operators.change import change_history, keep_referenced, update_where
-from tablewright.operators.quality import Validation, duplicates
+from tablewright.operators.quality import Validation, duplicates, mark_later
 from tablewright.operators.versions import current_persons
 from tablewright.plans.common import CURRENT_PERSONS_SQL, RUN_TIME, Run, load_table, most_common, ntz
 from tablewright.sources.raw import delivery_token
 
 DEFAULT_TITLE_PATTERN = "%Sales%"
 
+BOOKING_COLUMNS = ("client_id", "trip_id", "booked_at", "adults", "children")
+
 
 def load_clients_rows(persons: DataFrame, title_pattern: str) -> DataFrame:
     """Current persons with an email whose job title matches the pattern,
@@ -54,29 +56,25 @@ def unparsed_trips(trips: DataFrame, loaded: DataFrame) -> DataFrame:
     return trips.join(bad, "trip_id", "left_semi")
 
 
-def screen_bookings(bookings: DataFrame, persons: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accept at most one booking per (client, trip): the earliest by
-    booking time among requests with a known client and trip and a
-    children count.  Returns (accepted, rejected with ``reason``)."""
+def check_bookings(bookings: DataFrame, persons: DataFrame, trips: DataFrame) -> DataFrame:
+    """Booking requests, each once, with the failed check as ``reason``: client
+    and trip must be known, and the number of children given."""
     feed = bookings.dropDuplicates(["client_id", "trip_id", "booked_at"])
     clients = persons.select(F.col("person_id").alias("client_id")).distinct().withColumn("_client", F.lit(True))
     known_trips = trips.select("trip_id").distinct().withColumn("_trip", F.lit(True))
-    screened = feed.join(clients, "client_id", "left").join(known_trips, "trip_id", "left").withColumn(
-        "reason",
+    return feed.join(clients, "client_id", "left").join(known_trips, "trip_id", "left").select(
+        *bookings.columns,
         F.when(F.col("_client").isNull(), F.lit("unknown_client"))
         .when(F.col("_trip").isNull(), F.lit("unknown_trip"))
-        .when(F.col("children").isNull(), F.lit("missing_children")),
-    )
-    valid = screened.where(F.col("reason").isNull())
-    first = valid.groupBy("client_id", "trip_id").agg(F.min("booked_at").alias("booked_at"))
-    accepted = valid.join(first, ["client_id", "trip_id", "booked_at"], "left_semi").select(
-        "client_id", "trip_id", "booked_at", "adults", "children"
-    )
-    later = valid.join(first, ["client_id", "trip_id", "booked_at"], "left_anti").withColumn(
-        "reason", F.lit("already_booked")
+        .when(F.col("children").isNull(), F.lit("missing_children"))
+        .alias("reason"),
     )
-    rejected = screened.where(F.col("reason").isNotNull()).unionByName(later).select(*bookings.columns, "reason")
-    return accepted, rejected
+
+
+def screen_bookings(bookings: DataFrame, persons: DataFrame, trips: DataFrame) -> DataFrame:
+    """Checked requests, of which only the earliest by booking time is valid
+    for each client and trip."""
+    return mark_later(check_bookings(bookings, persons, trips), ["client_id", "trip_id"], ["booked_at"], "already_booked")
 
 
 def trip_totals(bookings: DataFrame) -> DataFrame:
@@ -173,12 +171,13 @@ def _loaded_trips(run: Run) -> DataFrame:
 
 
 def _accepted_bookings(run: Run) -> DataFrame:
-    accepted, rejected = screen_bookings(run.source("bookings"), run.source("persons"), run.source("trips"))
-    run.report("bookings.rejected", rejected)
-    wh = run.warehouse
+    wh, token = run.warehouse, delivery_token(run.source("bookings"))
+    if wh.exists("bookings") and token in wh.tokens("bookings"):
+        return wh.read("bookings")
     # A late row can be a client's earliest booking of a trip, so a new
     # delivery is judged as a whole and replaces what was accepted before.
-    return wh.write("bookings", accepted, token=delivery_token(run.source("bookings")))
+    screened = screen_bookings(run.source("bookings"), run.source("persons"), run.source("trips"))
+    return wh.write("bookings", run.screened("bookings", screened).select(*BOOKING_COLUMNS), token=token)
 
 
 def run_travel_load_clients(spark: SparkSession, source_dir: str, title_pattern: str = DEFAULT_TITLE_PATTERN) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException as SparkException
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tablewright.sources.schemas import declared_schema
 
+# Files of a table whose footers are read at the same time.
+FOOTER_THREADS = 16
+
 
 class SchemaMismatch(ValueError):
     """A source file's columns or types differ from the declared schema."""
@@ -57,18 +62,19 @@ def source_path(folder: str, name: str) -> str:
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table from ``folder`` and check it against its declared
-    schema.  Only the file footers are read for the check, those of all
-    files and on the executors; a mismatch raises :class:`SchemaMismatch`
-    and nothing is cast."""
-    try:
-        df = spark.read.option("mergeSchema", True).parquet(source_path(folder, name))
-    except SparkException as exc:
-        if "CANNOT_MERGE" not in str(exc):
-            raise
-        raise SchemaMismatch(name, [f"files differ: {str(exc).splitlines()[0]}"]) from exc
-    diffs = schema_differences(df.schema, declared_schema(name))
-    if diffs:
-        raise SchemaMismatch(name, diffs)
+    schema.  Each file is checked for itself, since a column that one file
+    lacks would be read as NULL from it.  Only footers are read for that; a
+    mismatch raises :class:`SchemaMismatch` and nothing is cast."""
+    df = spark.read.parquet(source_path(folder, name))
+    files = df.inputFiles()
+    schemas = [df.schema]
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+            schemas = list(pool.map(lambda file: spark.read.parquet(unquote(file)).schema, files))
+    for schema in schemas:
+        diffs = schema_differences(schema, declared_schema(name))
+        if diffs:
+            raise SchemaMismatch(name, diffs)
     return df
 
 

@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import trimmed
 from tablewright.operators.versions import latest_version
 from tablewright.plans.common import CURRENT_ORDER_HEADERS_SQL, Run
 from tablewright.sources.raw import source_path
@@ -93,7 +94,7 @@ def stock_level_updates(moves: DataFrame) -> DataFrame:
     return (
         moves.where(F.col("warehouse").isNotNull())
         .dropDuplicates(["move_id"])
-        .groupBy("product_id", F.lower(F.trim("warehouse")).alias("warehouse"))
+        .groupBy("product_id", F.lower(trimmed("warehouse")).alias("warehouse"))
         .agg(
             F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
             F.count(F.lit(1)).alias("moves"),
@@ -136,7 +137,7 @@ def session_presence_updates(records: DataFrame) -> DataFrame:
         .dropDuplicates(["session_id", "student_id"])
         .groupBy("session_id")
         .agg(
-            F.max(F.upper(F.trim("subject_code"))).alias("subject_code"),
+            F.max(F.upper(trimmed("subject_code"))).alias("subject_code"),
             F.max("event_date").alias("event_date"),
             F.count(F.lit(1)).alias("present"),
         )

@@ -10,6 +10,7 @@ from tablewright.operators.change import ForeignKey, delete_cascade
 from tablewright.operators.spec import TableSpec, validation
 from tablewright.plans import attendance, bank, maintenance, people, sales, travel
 from tablewright.sources.raw import SchemaMismatch, read_source
+from tablewright.sources.schemas import RAW_TABLES
 from tablewright.sources.warehouse import Warehouse, WarehouseError
 from tablewright.streaming import feeds
 
@@ -68,6 +69,22 @@ def test_one_differing_file_is_refused(spark, sf0001, tmp_path):
         read_source(spark, str(tmp_path), "bookings")
 
 
+def test_one_file_without_a_column_is_refused(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/bookings.parquet")
+    path = str(tmp_path / "with spaces" / "bookings.parquet")
+    rows.write.parquet(path)
+    assert read_source(spark, str(tmp_path / "with spaces"), "bookings").count() == rows.count()
+    rows.drop("children").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, str(tmp_path / "with spaces"), "bookings")
+
+
+def test_ingest_of_refused_tables_only_is_empty(spark, tmp_path):
+    for table in RAW_TABLES:
+        spark.range(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert maintenance.run_raw_ingest(spark, str(tmp_path)).count() == 0
+
+
 def test_sessions_are_stored_once(spark, sf0001, tmp_path):
     shutil.copytree(sf0001, tmp_path / "in")
     folder = str(tmp_path / "in")

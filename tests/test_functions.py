@@ -32,11 +32,11 @@ def test_text_key(spark):
 
 
 def test_mixed_dates_day_first(spark):
-    values = ["20190801", "1/8/2019", "2019-08-01", "1.8.2019", " 01/08/2019 ", "31/02/2014", "TBA", "", None]
+    values = ["20190801", "1/8/2019", "2019-08-01", "1.8.2019", " 01/08/2019 ", "\t2019-08-01\r\n", "31/02/2014", "TBA", "", None]
     df = spark.createDataFrame([(v,) for v in values], "d STRING")
     got = [r[0] for r in df.select(parse_mixed_date("d")).collect()]
     aug1 = dt.date(2019, 8, 1)
-    assert got == [aug1, aug1, aug1, aug1, aug1, None, None, None, None]
+    assert got == [aug1, aug1, aug1, aug1, aug1, aug1, None, None, None, None]
 
 
 def test_decimal_cast_rounds_half_away_from_zero(spark):

@@ -31,6 +31,12 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
+def split(screened, columns=None):
+    """Valid rows of a screened feed, and the others with their reason."""
+    valid = screened.where("reason IS NULL")
+    return valid.select(*columns) if columns else valid, screened.where("reason IS NOT NULL")
+
+
 # -- travel ----------------------------------------------------------------------
 @pytest.fixture(scope="module")
 def travel_tables(spark):
@@ -50,7 +56,7 @@ def travel_tables(spark):
     )
     persons = persons_df(spark, [person(i) for i in range(1, 11)])
     loaded = travel.load_trips_rows(trips)
-    accepted, rejected = travel.screen_bookings(bookings, persons, trips)
+    accepted, rejected = split(travel.screen_bookings(bookings, persons, trips), travel.BOOKING_COLUMNS)
     return trips, loaded, bookings, accepted, rejected, persons
 
 
@@ -86,7 +92,7 @@ def test_prune_and_orphan_bookings(spark, travel_tables):
     assert sorted(r.person_id for r in kept.collect()) == [1, 2, 4, 6, 7, 8, 10]
     # with trips keyed 1, 2 and 3 only the bookings of trip 2 resolve
     trips_123 = spark.createDataFrame([(1,), (2,), (3,)], "trip_id BIGINT")
-    ok, bad = travel.screen_bookings(bookings, persons, trips_123)
+    ok, bad = split(travel.screen_bookings(bookings, persons, trips_123))
     assert ok.count() == 3 and bad.where(F.col("reason") == "unknown_trip").count() == 7
 
 
@@ -97,7 +103,7 @@ def test_first_booking_wins(spark, travel_tables):
         [(1, 2, later, T0, 1, 1), (1, 2, T0, later, 2, 2), (1, 2, T0, later, 2, 2), (3, 2, T0, T0, 1, None)],
         "client_id BIGINT, trip_id BIGINT, booked_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, adults INT, children INT",
     )
-    ok, bad = travel.screen_bookings(feed, persons, trips)
+    ok, bad = split(travel.screen_bookings(feed, persons, trips), travel.BOOKING_COLUMNS)
     assert rows(ok) == [(1, 2, T0, 2, 2)]
     assert sorted(r.reason for r in bad.collect()) == ["already_booked", "missing_children"]
 
@@ -145,7 +151,23 @@ def test_client_names_and_emails(spark):
     assert (out[2].first_name, out[2].last_name, out[2].email) == ("Ana", "de Luca", "Ana.de Luca@x.ba")
     assert (out[3].first_name, out[3].last_name, out[3].email) == ("", "Ana", ".Ana@x.ba")
     assert (out[4].first_name, out[4].email, out[4].phone) == (None, None, None)
-    assert set(bank.clients_validation(bank.load_clients_rows(persons_df(spark, people_rows), orders, 1996, "x.ba")).failures()) == {"not_null"}
+    assert {i: r.reason for i, r in out.items()} == {1: None, 2: None, 3: None, 4: "missing_name"}
+
+
+def test_repeated_emails_and_codes_are_rejected(spark):
+    """Of clients with one email and of products with one code, the smallest id is loaded."""
+    people_rows = [person(1, contact=None), person(2, contact="ana Kovac"), person(3, contact="Ana Kovac"), person(4, contact="ANA KOVAC")]
+    orders = spark.createDataFrame([(i, dt.date(1996, 5, 1)) for i in range(1, 5)], "customer_id BIGINT, ordered_on DATE")
+    clients = bank.load_clients_rows(persons_df(spark, people_rows), orders, 1996, "x.ba").collect()
+    assert {r.client_id: r.reason for r in clients} == {1: "missing_name", 2: None, 3: "repeated_email", 4: "repeated_email"}
+
+    catalog = [(7, "FR-1 ", "Cycles"), (5, "fr-1", "Cycles"), (6, "FR-1", "Cycles"), (1, "FR-1", None), (8, "FR-2", "Cycles")]
+    products = spark.createDataFrame([(i, code, "Frame", sub, "Bikes", D("1.00")) for i, code, sub in catalog],
+                                     "product_id BIGINT, product_number STRING, name STRING, subcategory STRING, category STRING, list_price DECIMAL(19,4)")
+    headers = spark.createDataFrame([(1, dt.date(2014, 5, 1))], "order_id BIGINT, shipped_on DATE")
+    lines = spark.createDataFrame([(1, i) for i, *_ in catalog], "order_id BIGINT, product_id BIGINT")
+    offered = sales.load_products_rows(products, headers, lines, 2014).collect()
+    assert {r.product_id: r.reason for r in offered} == {5: None, 6: "repeated_code", 7: "repeated_code", 8: None}
 
 
 def test_open_accounts_one_at_a_time(spark):
@@ -238,6 +260,8 @@ def test_study_mode_requests(spark):
     students = spark.createDataFrame([(1, "101", "Redovan"), (2, "102", "Redovan")], "student_id BIGINT, file_no STRING, study_mode STRING")
     req = spark.createDataFrame([(" 101", "Vanredovan"), ("999", "Vanredovan")], "file_no STRING, study_mode STRING")
     assert rows(attendance.set_study_mode(students, req)) == [(1, "101", "Vanredovan"), (2, "102", "Redovan")]
+    unset = spark.createDataFrame([("102\t", None), (None, "Vanredovan")], "file_no STRING, study_mode STRING")
+    assert {r.file_no: r.study_mode for r in attendance.set_study_mode(students, unset).collect()} == {"101": "Redovan", "102": None}
     clash = spark.createDataFrame([("101", "A"), ("101 ", "B")], "file_no STRING, study_mode STRING")
     with pytest.raises(AmbiguousUpdate):
         attendance.set_study_mode(students, clash)
@@ -254,7 +278,7 @@ def test_grades_once_per_subject_and_student(spark):
     )
     persons = persons_df(spark, [person(i) for i in (1, 2, 3, 5)])
     subjects = attendance.load_subjects_rows(records)
-    ok, bad = people.screen_grades(records, persons, subjects)
+    ok, bad = split(people.screen_grades(records, persons, subjects))
     assert ok.count() == 5
     assert sorted(r.reason for r in bad.collect()) == ["already_graded", "missing_grade", "unknown_student"]
 
@@ -299,3 +323,13 @@ def test_first_city_then_fill(spark):
     twice = spark.createDataFrame([(5, "oakland")], "city_id BIGINT, name STRING").unionByName(cities)
     with pytest.raises(publishing.AmbiguousCity):
         publishing.assign_first_city(authors, twice, "Oakland")
+
+
+def test_outer_white_space_of_any_kind_is_ignored(spark):
+    """Values made up with tabs and line breaks at their ends."""
+    stock = sales.initial_stock(spark.createDataFrame([(1,)], "product_id BIGINT"))
+    moves = spark.createDataFrame([(1, 1, "\tCentral\n", 5), (2, 1, "central ", 2)], "move_id BIGINT, product_id BIGINT, warehouse STRING, quantity INT")
+    known, unmatched = sales.matched_moves(stock, moves)
+    assert unmatched.count() == 0 and sales.adjust_stock(stock, known).where("warehouse_id = 1").first().quantity == 7
+    records = spark.createDataFrame([("MAT", "Maths"), ("mat\t", "Maths")], "subject_code STRING, subject_name STRING")
+    assert [r.code for r in attendance.load_subjects_rows(records).collect()] == ["MAT"]

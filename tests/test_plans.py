@@ -29,7 +29,7 @@ def test_no_python_and_no_global_window(spark, sf001):
         bank.client_activity(r("persons"), r("accounts"), r("payments")),
         current_persons(r("persons")),
         sales.load_lines_rows(r("order_details"), sales.load_orders_rows(r("order_headers"), 2014), r("products")),
-        travel.screen_bookings(r("bookings"), r("persons"), r("trips"))[0],
+        travel.screen_bookings(r("bookings"), r("persons"), r("trips")),
     ]
     for df in plans:
         text = plan_text(df)
