@@ -170,7 +170,8 @@ def _loaded_trips(run: Run) -> DataFrame:
     return run.warehouse.write("trips", rows)
 
 
-def _accepted_bookings(run: Run) -> DataFrame:
+def accepted_bookings(run: Run) -> DataFrame:
+    """The stored bookings, brought up to date with the feed; rejects are quarantined with their reason."""
     wh, token = run.warehouse, delivery_token(run.source("bookings"))
     if wh.exists("bookings") and token in wh.tokens("bookings"):
         return wh.read("bookings")
@@ -194,20 +195,20 @@ def run_travel_load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_travel_add_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the accepted bookings of the feed once; rejects are quarantined with their reason."""
-    return _accepted_bookings(Run.open(spark, "travel", source_dir))
+    return accepted_bookings(Run.open(spark, "travel", source_dir))
 
 
 def run_travel_discount_popular(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discount popular trips and write the trips table."""
     run = Run.open(spark, "travel", source_dir)
-    trips, bookings = _loaded_trips(run), _accepted_bookings(run)
+    trips, bookings = _loaded_trips(run), accepted_bookings(run)
     return run.warehouse.write("trips", discount_popular(trips, bookings))
 
 
 def run_travel_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per booked trip: formatted dates, price and booking totals."""
     run = Run.open(spark, "travel", source_dir)
-    return trip_summary(_loaded_trips(run), _accepted_bookings(run))
+    return trip_summary(_loaded_trips(run), accepted_bookings(run))
 
 
 def run_travel_trip_revenue(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
@@ -217,11 +218,11 @@ def run_travel_trip_revenue(spark: SparkSession, source_dir: str, code: str | No
     trips = _loaded_trips(run)
     if code is None:
         code = most_common(trips.select(F.rtrim("code").alias("code")), "code")
-    return trip_revenue(trips, _accepted_bookings(run), code)
+    return trip_revenue(trips, accepted_bookings(run), code)
 
 
 def _track_prices(run: Run, when):
-    trips, bookings = _loaded_trips(run), _accepted_bookings(run)
+    trips, bookings = _loaded_trips(run), accepted_bookings(run)
     targeted = popular_trips(trips, bookings)
     changed = discount_popular(trips, bookings)
     log = price_log(trips, changed, targeted, when)
@@ -241,14 +242,14 @@ def run_travel_price_history(spark: SparkSession, source_dir: str, trip_id: int
     run = Run.open(spark, "travel", source_dir)
     trips, log, _ = _track_prices(run, when)
     if trip_id is None:
-        trip_id = most_common(_accepted_bookings(run), "trip_id")
+        trip_id = most_common(accepted_bookings(run), "trip_id")
     return price_history(trips, log, trip_id)
 
 
 def run_travel_prune_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep only the clients with a booking and write the clients table."""
     run = Run.open(spark, "travel", source_dir)
-    kept = prune_clients(run.source("persons"), _accepted_bookings(run))
+    kept = prune_clients(run.source("persons"), accepted_bookings(run))
     return run.warehouse.write("clients", kept)
 
 
