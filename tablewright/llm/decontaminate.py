@@ -8,6 +8,7 @@ and mapped back to places in the original text.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -16,18 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.texts import read_table
+from tablewright.llm.texts import TERM_BYTES, read_table
+from tablewright.sources.warehouse import checkpoint_root
 
-#: Benchmark text per automaton; a larger benchmark is scanned for in several passes.
+#: Benchmark text per automaton; a larger benchmark is scanned for in several jobs.
 AUTOMATON_BYTES = 1 << 20
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _SPAN = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
 def normal_words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_NORMAL).split()
+    return (text or "").encode().translate(TERM_BYTES).split()
 
 
 def window_automaton(items: list[tuple[str, str]], window: int) -> ahocorasick.Automaton:
@@ -88,13 +89,20 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
     ``_found`` holds n_words, runs (covered words), places (first character and
     the one after the last of each run in the original text) and items.  Null
-    texts have no words, and items without words are never found.
+    texts have no words, and items without words are never found.  A column
+    ``_found`` of the documents is replaced.  An empty table gives no rows, and
+    an empty benchmark finds nothing.
     """
-    spark = documents.sparkSession
+    spark, folder = documents.sparkSession, f"{checkpoint_root(documents.sparkSession)}/scanned-{uuid.uuid4().hex}"
     spans = "array<struct<first: long, last: long>>"
-    rows = documents.withColumn("_found", F.lit(None).cast(f"struct<n_words: long, runs: {spans}, places: {spans}, items: array<string>>"))
-    at = documents.columns.index(text)
-    for part in _benchmark_parts(benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.coalesce(F.col(item_text), F.lit("")))):
+    rows = documents.drop("_found").withColumn("_found", F.lit(None).cast(f"struct<n_words: long, runs: {spans}, places: {spans}, items: array<string>>"))
+    at = rows.columns.index(text)
+    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.coalesce(F.col(item_text), F.lit("")))
+    for number, part in enumerate(_benchmark_parts(items)):
+        if number:
+            # One job scans for each part, so that no task holds several automata.
+            rows.write.parquet(f"{folder}/{number}")
+            rows = spark.read.schema(rows.schema).parquet(f"{folder}/{number}")
         shared = spark.sparkContext.broadcast(part)
 
         def scan(batches, shared=shared):

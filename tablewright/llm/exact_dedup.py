@@ -1,9 +1,10 @@
 """Exact deduplication with a cuckoo-filter index of live text digests.
 
-Each task keeps a cuckoo filter over the digests it holds.  A miss proves a
-digest new; a hit is verified against the full digests stored for the bucket.
-Digests can be inserted and deleted, and a filter that overflows is built
-anew, twice as large, from the stored keys.
+Each task keeps a cuckoo filter over the digests it holds, with the full
+digests in its buckets.  A fingerprint that is in neither bucket proves a digest
+new; one that is there is verified against the digest behind it.  Digests can be
+inserted and deleted, and a filter that overflows is built anew, twice as large,
+from the stored digests.
 """
 
 from __future__ import annotations
@@ -24,78 +25,91 @@ COMBINED_KEYS = 50_000
 _SLOTS, _MOVES = 4, 200
 
 
-class CuckooFilter:
-    """Set of 16-bit fingerprints in buckets of four, each in one of two buckets."""
+class DigestIndex:
+    """Live digests with the largest key and the number of their rows, in a cuckoo filter.
+
+    The filter has buckets of four 16-bit fingerprints, and a digest's lies in
+    one of two buckets.  Behind each fingerprint is the content that it stands
+    for, which tells whether a hit is right.  Inserting into a full bucket
+    moves fingerprints to their other bucket, each with its content.
+    """
 
     def __init__(self, bits: int = 8):
-        self.mask = (1 << bits) - 1
-        self.cells = array("H", bytes(2 * _SLOTS << bits))
+        self.size = 0
+        self._clear(bits)
+
+    def _clear(self, bits: int) -> None:
+        self.bits = bits
+        self.marks = array("H", bytes(2 * _SLOTS << bits))
+        self.content: list[list | None] = [None] * (_SLOTS << bits)
 
-    def _places(self, digest: bytes) -> tuple[int, int, int]:
+    def _buckets(self, digest: bytes) -> tuple[int, int, int]:
+        """Fingerprint of a digest and its two buckets."""
         mark = int.from_bytes(digest[:2], "little") or 1
-        first = int.from_bytes(digest[2:10], "little") & self.mask
+        first = int.from_bytes(digest[2:10], "little") & (1 << self.bits) - 1
         return mark, first, self._other(first, mark)
 
     def _other(self, bucket: int, mark: int) -> int:
-        return (bucket ^ mark * 0x5BD1E995) & self.mask
+        return (bucket ^ mark * 0x5BD1E995) & (1 << self.bits) - 1
 
-    def _replace(self, bucket: int, old: int, new: int) -> bool:
+    def _cell(self, bucket: int, mark: int, digest: bytes | None = None) -> int:
+        """The bucket's cell with this fingerprint and digest, or -1."""
         for cell in range(bucket * _SLOTS, (bucket + 1) * _SLOTS):
-            if self.cells[cell] == old:
-                self.cells[cell] = new
-                return True
-        return False
-
-    def __contains__(self, digest: bytes) -> bool:
-        mark, *buckets = self._places(digest)
-        return any(mark in self.cells[b * _SLOTS : (b + 1) * _SLOTS] for b in buckets)
-
-    def insert(self, digest: bytes) -> bool:
-        """False if the filter overflows; it must then be built anew."""
-        mark, first, bucket = self._places(digest)
-        if self._replace(first, 0, mark):
-            return True
-        for move in range(_MOVES):
-            if self._replace(bucket, 0, mark):
-                return True
-            cell = bucket * _SLOTS + move % _SLOTS
-            self.cells[cell], mark = mark, self.cells[cell]
-            bucket = self._other(bucket, mark)
-        return False
+            if self.marks[cell] == mark and (digest is None or self.content[cell][0] == digest):
+                return cell
+        return -1
 
-    def delete(self, digest: bytes) -> None:
-        """Forget a digest that was inserted before."""
-        mark, first, second = self._places(digest)
-        if not self._replace(first, mark, 0):
-            self._replace(second, mark, 0)
+    def find(self, digest: bytes) -> int:
+        """The cell of a live digest, or -1."""
+        mark, first, second = self._buckets(digest)
+        cell = self._cell(first, mark, digest)
+        return cell if cell >= 0 else self._cell(second, mark, digest)
 
-
-class DigestIndex:
-    """Live digests with the largest key and the number of their rows."""
-
-    def __init__(self):
-        self.filter, self.live, self.bits = CuckooFilter(), {}, 8
+    def entries(self) -> list[list]:
+        """[digest, key, rows] of all live digests."""
+        return [entry for entry in self.content if entry is not None]
 
     def add(self, digest: bytes, key, rows: int = 1) -> None:
-        if digest in self.filter and (found := self.live.get(digest)):
-            if found[0] is None or (key is not None and key > found[0]):
-                found[0] = key
-            found[1] += rows
+        cell = self.find(digest)
+        if cell < 0:
+            self.size += 1
+            self._insert([digest, key, rows])
             return
-        self.live[digest] = [key, rows]
-        if not self.filter.insert(digest):
-            self._resize()
+        entry = self.content[cell]
+        if entry[1] is None or (key is not None and key > entry[1]):
+            entry[1] = key
+        entry[2] += rows
 
     def delete(self, digest: bytes) -> None:
-        if digest in self.filter and self.live.pop(digest, None):
-            self.filter.delete(digest)
-
-    def _resize(self) -> None:
-        built = False
-        while not built:
-            self.bits += 1
-            self.filter = CuckooFilter(self.bits)
-            built = all(map(self.filter.insert, self.live))
+        cell = self.find(digest)
+        if cell >= 0:
+            self.size -= 1
+            self.marks[cell], self.content[cell] = 0, None
+
+    def _insert(self, entry: list) -> None:
+        waiting = [entry]
+        while waiting:
+            homeless = self._place(waiting.pop())
+            if homeless is not None:
+                # The filter overflows: build it anew from its content, twice as large.
+                waiting += [*self.entries(), homeless]
+                self._clear(self.bits + 1)
+
+    def _place(self, entry: list) -> list | None:
+        """Put an entry into one of its buckets; returns the one that finds no place, if any."""
+        mark, *buckets = self._buckets(entry[0])
+        cell = next((cell for cell in (self._cell(bucket, 0) for bucket in buckets) if cell >= 0), -1)
+        bucket = buckets[1]
+        for move in range(_MOVES):
+            if cell >= 0:
+                self.marks[cell], self.content[cell] = mark, entry
+                return None
+            moved = bucket * _SLOTS + move % _SLOTS
+            self.marks[moved], mark = mark, self.marks[moved]
+            self.content[moved], entry = entry, self.content[moved]
+            bucket = self._other(bucket, mark)
+            cell = self._cell(bucket, 0)
+        return entry
 
 
 def _index_rows(batches):
@@ -103,9 +117,7 @@ def _index_rows(batches):
     index, schema = DigestIndex(), None
 
     def held():
-        digests = list(index.live)
-        entries = index.live.values()
-        columns = [digests, [e[0] for e in entries], [e[1] for e in entries]]
+        columns = zip(*index.entries())
         return pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(columns, schema)], schema=schema)
 
     for batch in batches:
@@ -115,7 +127,7 @@ def _index_rows(batches):
                 index.add(digest, key, rows)
             else:
                 index.delete(digest)
-    if index.live:
+    if index.size:
         yield held()
 
 

@@ -26,6 +26,8 @@ FAMILIES = {
 }
 #: Texts to learn from, for each language, about.
 SAMPLE_PER_LANGUAGE = 600
+#: Bytes of a text that are learned from, which bounds what reaches the driver.
+SAMPLE_BYTES = 1 << 18
 FEATURES = 1 << 16
 EPOCHS = 12
 UNKNOWN = "und"
@@ -78,6 +80,8 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[str, float]]:
         """(language, score) of each text."""
+        if not self.families:
+            return [(UNKNOWN, 0.0)] * (len(offsets) - 1)
         grams = trigrams(data) if len(data) > 2 else np.zeros(0, np.int64)
         first = np.minimum(offsets[:-1], len(grams))
         last = np.maximum(first, np.minimum(offsets[1:] - 2, len(grams)))
@@ -103,14 +107,18 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id") -> LanguageModel:
-    """Learn from about SAMPLE_PER_LANGUAGE texts of each language, chosen by a hash of ``key``."""
+    """Learn from about SAMPLE_PER_LANGUAGE texts of each language, chosen by a hash of ``key``.
+
+    Of each text the first SAMPLE_BYTES are learned from.  Without labelled
+    texts the model knows no language, and every text is ``und``.
+    """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(language).count().collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel([])
     share = F.coalesce(*(F.when(F.col(language) == name, F.lit(SAMPLE_PER_LANGUAGE / count)) for name, count in counts.items()))
     sample = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
-    return LanguageModel(sorted((r[0], bytes(r[1])) for r in sample.select(language, F.col(text).cast("binary")).toLocalIterator()))
+    return LanguageModel(sorted((r[0], bytes(r[1])) for r in sample.select(language, F.substring(F.col(text).cast("binary"), 1, SAMPLE_BYTES)).toLocalIterator()))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

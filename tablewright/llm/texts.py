@@ -19,7 +19,9 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127
 
 _IS_SPACE = np.isin(np.arange(256), SPACES)
 _BYTE_CODES = np.random.default_rng(35).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
+#: Hashes are polynomials at two places, in whole numbers modulo this prime.
+_PRIME = (1 << 31) - 1
+_PLACES = (1_203_793_651, 1_817_664_307)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,22 +71,33 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers 0 to ``size`` - 1 of a number modulo the prime; ``size`` is a power of two."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < size:
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), _PRIME)) % np.uint64(_PRIME)])
+    return powers
 
 
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the runs ``values[start:end]``, equal for equal runs wherever they lie."""
-    up, down = _powers(max(2 * BLOCK_BYTES, 1 << len(values).bit_length()))
+    """62-bit hashes of the runs ``values[start:end]``, equal for equal runs wherever they lie.
+
+    Each half of a hash comes from another half of the values, at a place of
+    its own.  Sums modulo a prime leave no structure by which unequal runs
+    could agree, as those modulo a power of two do.
+    """
+    size, prime = max(2 * BLOCK_BYTES, 1 << len(values).bit_length()), np.uint64(_PRIME)
+    found = np.zeros(len(starts), np.uint64)
     totals = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=totals[1:])
-    return mix((totals[ends] - totals[starts]) * down[starts])
+    for half, place in enumerate(_PLACES):
+        terms = values >> np.uint64(31 * half) & prime
+        terms *= _powers(place, size)[: len(values)]
+        # The prime is 2^31 - 1, so the upper bits count as much as the lower ones.
+        np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=totals[1:])
+        runs = (totals[ends] - totals[starts]) % prime * _powers(pow(place, -1, _PRIME), size)[starts] % prime
+        found = found << np.uint64(31) | runs
+    return mix(found)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -14,3 +14,12 @@ def odd_documents(spark):
 @pytest.fixture(scope="session")
 def no_documents(odd_documents):
     return odd_documents.limit(0)
+
+
+@pytest.fixture(scope="session")
+def alike_words():
+    """Two long words made up so that sums of their letters times powers agree modulo any power of two."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: "b", 98: "a"})
+    return word, word.translate({97: "b", 98: "a"})

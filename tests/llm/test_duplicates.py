@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tablewright.operators.components import connected_components
-from tablewright.llm.exact_dedup import CuckooFilter, DigestIndex, drop_copies, find_copies, text_digests, update_index
+from tablewright.llm.exact_dedup import DigestIndex, drop_copies, find_copies, text_digests, update_index
 from tablewright.llm.near_dedup import covering_masks, drop_near_copies, find_near_copies
 from tablewright.llm.substring_dedup import drop_repeated_passages
 
@@ -30,17 +30,31 @@ def test_repeated_rows_stay_once(spark):
     assert drop_copies(spark.createDataFrame([(1, "a"), (1, "a"), (0, "a")], COLUMNS)).collect() == [(1, "a")]
 
 
-def test_filter_grows_and_forgets():
+def test_index_grows_and_forgets():
     digests = [hashlib.sha256(str(k).encode()).digest() for k in range(5000)]
     index = DigestIndex()
     for key, digest in enumerate(digests):
         index.add(digest, key)
-    assert index.bits > 8 and all(digest in index.filter for digest in digests)
+        index.add(digest, key - 1)
+    assert index.bits > 8 and index.size == 5000
+    assert sorted(map(tuple, index.entries())) == sorted((digest, key, 2) for key, digest in enumerate(digests))
     for digest in digests[:2500]:
         index.delete(digest)
-    assert len(index.live) == 2500 and all(digest in index.filter for digest in digests[2500:])
-    assert sum(digest in index.filter for digest in digests[:2500]) < 25
-    assert digests[0] not in CuckooFilter()
+        index.delete(digest)
+    assert index.size == 2500 and all(index.find(digest) >= 0 for digest in digests[2500:])
+    assert all(index.find(digest) < 0 for digest in digests[:2500])
+    index.add(digests[0], None)
+    assert index.content[index.find(digests[0])] == [digests[0], None, 1]
+
+
+def test_equal_fingerprints_are_told_apart_by_their_digests():
+    """Digests made up to share their fingerprint and buckets, as many as two buckets hold."""
+    digests = [bytes(10) + bytes([k]) * 22 for k in range(8)]
+    index = DigestIndex()
+    for key, digest in enumerate(digests):
+        assert index.find(digest) < 0
+        index.add(digest, key)
+    assert index.bits == 8 and [index.content[index.find(digest)][1] for digest in digests] == list(range(8))
 
 
 def test_index_takes_inserts_and_deletes(spark):
@@ -97,3 +111,18 @@ def test_repeated_passages_match_brute_force(spark, odd_documents, window):
 def test_empty_tables(no_documents):
     for found in (find_copies(no_documents), drop_copies(no_documents), find_near_copies(no_documents), drop_repeated_passages(no_documents)):
         assert found.count() == 0
+
+
+def test_passages_of_alike_words_stay(spark, alike_words):
+    documents = spark.createDataFrame([(k, " ".join([word] * 5 + [f"end{k}"])) for k, word in enumerate(alike_words)], COLUMNS)
+    assert {r["n_removed"] for r in drop_repeated_passages(documents, 5).collect()} == {0}
+
+
+def test_one_very_long_text(spark):
+    """A text of several blocks, that holds the same passage near both ends, and a short one with it."""
+    passage = " ".join(f"p{k}" for k in range(40))
+    text = f"{passage} " + " ".join(f"w{k}" for k in range(400_000)) + f" {passage}"
+    documents = spark.createDataFrame([(1, text), (2, text), (3, f"x {passage} y"), (4, text + " z")], COLUMNS).where("doc_id <> 2")
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in drop_repeated_passages(documents).collect()}
+    assert found == {1: (400_080, 400_080), 3: (42, 40), 4: (400_081, 400_080)}
+    assert {r["doc_id"]: r["keep_id"] for r in find_copies(documents).collect()} == {1: 1, 3: 3, 4: 4}

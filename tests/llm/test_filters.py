@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import re
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tablewright.llm import decontaminate
 from tablewright.llm.decontaminate import drop_contaminated, find_benchmark
 from tablewright.llm.language import identify_languages, learn_languages, run_document_languages
 from tablewright.llm.preferences import TURN_END, format_preferences
@@ -90,3 +92,45 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, documents, sf001)
         assert kept.columns == documents.columns and 0.7 * documents.count() < kept.count() < documents.count(), name
+
+
+def hits(documents, items, window=10):
+    """Words, hit words and items of each text, with every window compared to every place."""
+    term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    words = lambda text: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in term.findall(text or "")]
+    windows = {}
+    for item in items:
+        own = words(item["text"])
+        for k in range(max(1, len(own) - window + 1) if own else 0):
+            windows.setdefault(tuple(own[k : k + window]), set()).add(str(item["item_id"]))
+    lengths, found = {len(w) for w in windows}, {}
+    for row in documents:
+        own, hit, items_hit = words(row["text"]), set(), set()
+        for k in range(len(own)):
+            for n in lengths:
+                if tuple(own[k : k + n]) in windows and k + n <= len(own):
+                    hit |= set(range(k, k + n))
+                    items_hit |= windows[tuple(own[k : k + n])]
+        found[row["doc_id"]] = (len(own), len(hit), len(items_hit), hashlib.sha256(",".join(sorted(items_hit)).encode()).hexdigest(), bool(hit))
+    return found
+
+
+@pytest.mark.parametrize("part", [decontaminate.AUTOMATON_BYTES, 3000])
+def test_benchmark_matches_equal_brute_force(spark, sf0001, monkeypatch, part):
+    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", part)
+    documents, items = (read_table(spark, sf0001, name).collect() for name in ("documents", "benchmark"))
+    found = {r["doc_id"]: tuple(r)[1:] for r in decontaminate.run_benchmark_matches(spark, sf0001).collect()}
+    assert found == hits(documents, items) and any(r[4] for r in found.values())
+
+
+def test_filters_of_empty_tables(spark, no_documents):
+    items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    assert find_benchmark(no_documents, items).count() == 0
+    nothing = learn_languages(no_documents.withColumn("lang", F.lit("fr")))
+    text = spark.createDataFrame([(1, "bonjour"), (2, None)], "doc_id long, text string")
+    assert {r["lang_pred"] for r in identify_languages(text, nothing).collect()} == {"und"}
+    assert identify_languages(no_documents, nothing).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert {r["score"] < 0.7 for r in score_toxicity(text, learn_toxicity(no_documents, labels)).collect()} == {True}
+    turns = spark.createDataFrame([], "pair_id long, chosen boolean, turn long, role string, text string")
+    assert format_preferences(turns).count() == 0

@@ -18,8 +18,11 @@ def library_ids(content, texts):
     return [np.array(e.ids, "<u4") for e in encoded]
 
 
-@pytest.fixture(params=["odd", "sf0.001"])
-def documents(request, odd_documents, spark, data_root):
+@pytest.fixture(params=["odd", "long", "sf0.001"])
+def documents(request, odd_documents, spark, data_root, alike_words):
+    if request.param == "long":
+        texts = [*alike_words, " ".join(alike_words), " ".join(f"word{k} {k * k}" for k in range(100_000)), None]
+        return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return odd_documents if request.param == "odd" else read_table(spark, os.path.join(data_root, request.param), "documents")
 
 
