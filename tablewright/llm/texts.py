@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: Bytes that separate words: space and the control characters 0x09 to 0x0D.
 SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 #: Texts are taken in runs of about this many bytes, which bounds the arrays made for them.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: What each UTF-8 byte counts as in a term: letters A to Z as small ones, other ASCII marks as a space.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -71,13 +71,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     """Powers 0 to ``size`` - 1 of a number modulo the prime; ``size`` is a power of two."""
     powers = np.ones(1, np.uint64)
     while len(powers) < size:
         powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), _PRIME)) % np.uint64(_PRIME)])
-    return powers
+    return powers.astype(np.uint32)
 
 
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -91,12 +91,21 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     found = np.zeros(len(starts), np.uint64)
     totals = np.zeros(len(values) + 1, np.uint64)
     for half, place in enumerate(_PLACES):
-        terms = values >> np.uint64(31 * half) & prime
+        terms = values >> np.uint64(31 * half)
+        terms &= prime
         terms *= _powers(place, size)[: len(values)]
         # The prime is 2^31 - 1, so the upper bits count as much as the lower ones.
-        np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=totals[1:])
-        runs = (totals[ends] - totals[starts]) % prime * _powers(pow(place, -1, _PRIME), size)[starts] % prime
-        found = found << np.uint64(31) | runs
+        upper = terms >> np.uint64(31)
+        terms &= prime
+        terms += upper
+        np.cumsum(terms, out=totals[1:])
+        runs = totals[ends]
+        runs -= totals[starts]
+        runs %= prime
+        runs *= _powers(pow(place, -1, _PRIME), size)[starts]
+        runs %= prime
+        found <<= np.uint64(31)
+        found |= runs
     return mix(found)
 
 
