@@ -75,6 +75,8 @@ _REFERENCE_DDL = {
     "trip_capacities": "trip_id BIGINT, capacity INT",
 }
 
+ALL_TABLES: tuple[str, ...] = tuple(_DDL | _REFERENCE_DDL)
+
 
 def declared_schema(name: str) -> StructType:
     """The declared schema of a raw or reference table."""
