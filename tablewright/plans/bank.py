@@ -356,6 +356,7 @@ def run_bank_sample_transactions(
 
 # -- DuckDB statements of the packaged runs -------------------------------------------
 BANK_CLIENTS_SQL = f"""
+SELECT * FROM (
 SELECT person_id AS client_id,
        CASE WHEN strpos(contact_name, ' ') = 0 THEN '' ELSE split_part(contact_name, ' ', 1) END AS first_name,
        CASE WHEN strpos(contact_name, ' ') = 0 THEN contact_name
@@ -368,7 +369,7 @@ SELECT person_id AS client_id,
 FROM ({CURRENT_PERSONS_SQL}) p
 WHERE person_id IN (SELECT customer_id FROM order_headers
                     WHERE ordered_on >= DATE '2013-01-01' AND ordered_on < DATE '2014-01-01')
-  AND contact_name IS NOT NULL
+  AND contact_name IS NOT NULL) c
 QUALIFY row_number() OVER (PARTITION BY lower(rtrim(email)) ORDER BY client_id) = 1
 """
 
