@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import defaultdict
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ CASES = {
     "bought_together": (demand.run_sales_bought_together, demand.BOUGHT_TOGETHER_SQL),
     "trace_lots": (stock_lots.run_stock_trace_lots, stock_lots.TRACED_LOTS_SQL),
     "customer_as_of": (customers.run_orders_customer_as_of, customers.ORDERS_WITH_CUSTOMER_SQL),
+    "customer_cohorts": (customers.run_sales_customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
     "away_by_day": (capacity.run_travel_away_by_day, capacity.AWAY_BY_DAY_SQL),
 }
 
@@ -98,6 +100,16 @@ def test_an_order_gets_the_version_of_its_day(spark):
     assert {r.order_id: r.city for r in found} == {1: "A", 2: "B2", 3: None, 4: None, 5: None}
 
 
+def test_a_quarter_of_the_customers_comes_back(spark):
+    """Of four customers of January, one orders again in March; a corrected order counts once."""
+    at = dt.datetime(2014, 6, 1)
+    orders = [(n, n, dt.date(2013, 1, 3 * n), D(10), at) for n in (1, 2, 3, 4)]
+    orders += [(5, 4, dt.date(2013, 3, 31), D(1), at), (5, 4, dt.date(2013, 3, 31), D(7), at + dt.timedelta(1)), (6, 5, dt.date(2013, 3, 1), D(2), at)]
+    df = spark.createDataFrame(orders, "order_id BIGINT, customer_id BIGINT, ordered_on DATE, total_due DECIMAL(19,4), modified_at TIMESTAMP_NTZ")
+    jan, mar = dt.date(2013, 1, 1), dt.date(2013, 3, 1)
+    assert {tuple(r) for r in customers.customer_cohorts(df).collect()} == {(jan, 0, 4, 1.0, 4, D(40)), (jan, 2, 1, 0.25, 1, D(7)), (mar, 0, 1, 1.0, 1, D(2))}
+
+
 # -- trips -----------------------------------------------------------------------
 def test_travellers_away(spark):
     d = lambda n: dt.date(2014, 5, n)
