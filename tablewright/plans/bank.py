@@ -147,7 +147,7 @@ def client_activity(persons: DataFrame, accounts: DataFrame, payments: DataFrame
     """
     pays = once_per_key(payments, "payment_id").select("account_id", "payment_id", "payee", "payee_account", "amount")
     accts = accounts.select("person_id", "account_id", "type", "number", "balance")
-    acct_pay = left_join_hot_right(accts, pays, "account_id")
+    acct_pay = left_join_hot_right(accts, pays, "account_id", right_keys=payments)
     return left_join_hot_right(client_contacts(persons), acct_pay, "person_id", right_keys=accts).select(
         "person_id", "full_name", "city", "email", "phone",
         "account_id", "type", "number", "balance",
