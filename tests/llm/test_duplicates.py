@@ -1,14 +1,17 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
 from tablewright.operators.components import connected_components
+from tablewright.llm import substring_dedup
 from tablewright.llm.exact_dedup import DigestIndex, drop_copies, find_copies, text_digests, update_index
 from tablewright.llm.near_dedup import covering_masks, drop_near_copies, find_near_copies
-from tablewright.llm.substring_dedup import drop_repeated_passages
+from tablewright.llm.substring_dedup import Windows, drop_repeated_passages
 
 COLUMNS = "doc_id long, text string"
 
@@ -95,10 +98,8 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(k, 0) for k in range(61)} | {(100, 100), (101, 100)}
 
 
-@pytest.mark.parametrize("window", [3, 12])
-def test_repeated_passages_match_brute_force(spark, odd_documents, window):
-    texts = ["a b a b a b a b a b a b a b a b", " ".join(f"w{k}" for k in range(60)), "x " + " ".join(f"w{k}" for k in range(20, 45)) + "  y", "q " * 50, "a b c"]
-    documents = odd_documents.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + k, t) for k, t in enumerate(texts)], COLUMNS))
+def check_passages(documents, window):
+    """Compare with windows counted one by one."""
     words = {r["doc_id"]: re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "") for r in documents.collect()}
     seen = Counter(tuple(w[k : k + window]) for w in words.values() for k in range(len(w) - window + 1))
     for r in drop_repeated_passages(documents, window).collect():
@@ -108,6 +109,34 @@ def test_repeated_passages_match_brute_force(spark, odd_documents, window):
         assert r["kept_text"] == " ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+@pytest.mark.parametrize("window", [3, 12])
+def test_repeated_passages_match_brute_force(spark, odd_documents, window):
+    texts = ["a b a b a b a b a b a b a b a b", " ".join(f"w{k}" for k in range(60)), "x " + " ".join(f"w{k}" for k in range(20, 45)) + "  y", "q " * 50, "a b c"]
+    check_passages(odd_documents.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + k, t) for k, t in enumerate(texts)], COLUMNS)), window)
+
+
+def test_branching_passages_over_many_groups(spark, monkeypatch):
+    """Copies that are cut and changed anywhere, dealt over several groups and ranges of hashes."""
+    monkeypatch.setattr(substring_dedup, "partitions_for", lambda *_: 5)
+    draw = random.Random(8)
+    base, texts = [f"w{draw.randrange(300)}" for _ in range(200)], []
+    for k in range(60):
+        own = base[draw.randrange(60) : draw.randrange(80, 200)]
+        own[draw.randrange(len(own))] = f"other{k % 7}"
+        texts.append((k, "\t ".join(own) if k % 2 else " ".join(own)))
+    check_passages(spark.createDataFrame(texts, COLUMNS), 9)
+
+
+def test_paths_with_equal_hashes_are_told_apart_by_their_words():
+    texts = [Windows(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 3) for text in (b"a b c d e", b"a b  c d e", b"a b c d f")]
+    for windows in texts:
+        windows.hashes = texts[0].hashes
+    paths = [w.paths(np.sort(texts[0].hashes), np.zeros(3, np.uint8)) for w in texts]
+    assert [(first.tolist(), last.tolist()) for first, last in paths] == [([0], [2])] * 3
+    same, spaced, other = (w.digests(*path).tolist() for w, path in zip(texts, paths))
+    assert same == spaced != other
+
+
 def test_empty_tables(no_documents):
     for found in (find_copies(no_documents), drop_copies(no_documents), find_near_copies(no_documents), drop_repeated_passages(no_documents)):
         assert found.count() == 0
