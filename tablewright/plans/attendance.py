@@ -133,7 +133,7 @@ def _subjects(run: Run):
 
 def _students(run: Run, n: int):
     rows = load_students_rows(run.source("persons"), n)
-    return load_table(run, "students", rows, lambda r: Validation("students").add("unique_file_no", duplicates(r, ["file_no"]))).rows
+    return load_table(run, "students", rows, lambda r: Validation("students").add("unique_file_no", duplicates(r, ["file_no"])))
 
 
 def run_class_load_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,18 +146,19 @@ def run_class_load_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_class_load_students(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Make the n persons with a phone and the smallest ids year-two students; a repeated file number rejects the load."""
-    return _students(Run.open(spark, "attendance", source_dir), n)
+    return _students(Run.open(spark, "attendance", source_dir), n).rows
 
 
 def class_set_study_mode(spark: SparkSession, source_dir: str, requests: DataFrame, n: int = 10) -> DataFrame:
-    """Apply study-mode requests to the students of the run and write the students table."""
+    """Apply study-mode requests to the students of the run and write the students table, unless their load was refused."""
     run = Run.open(spark, "attendance", source_dir)
-    return run.warehouse.write("students", set_study_mode(_students(run, n), requests))
+    students = _students(run, n)
+    return students.change(run, set_study_mode(students.rows, requests))
 
 
 def _add_sessions(run: Run, n: int):
     subjects, sessions = _subjects(run)
-    students = _students(run, n)
+    students = _students(run, n).rows
     attendance = mark_everyone_present(sessions, students)
     wh = run.warehouse
     token = delivery_token(run.source("class_records"))

@@ -74,6 +74,13 @@ class LoadResult:
     written: bool
     violations: dict[str, DataFrame]
 
+    def change(self, run: Run, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, changed ones of this load, the stored table.
+
+        After a refused load they are only returned, and the table stays as it was.
+        """
+        return run.warehouse.write(self.table, rows) if self.written else rows
+
 
 def load_table(run: Run, table: str, rows: DataFrame, checks: Callable[[DataFrame], Validation] | None = None) -> LoadResult:
     """Make ``rows`` the stored ``table`` only if every check passes.

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.change import ForeignKey, delete_cascade
+from tablewright.operators.quality import Validation, duplicates
 from tablewright.operators.spec import TableSpec, validation
 from tablewright.plans import attendance, bank, maintenance, people, sales, travel
+from tablewright.plans.common import Run, load_table
 from tablewright.sources.raw import SchemaMismatch, read_source
 from tablewright.sources.schemas import RAW_TABLES
 from tablewright.sources.warehouse import Warehouse, WarehouseError
@@ -150,3 +152,15 @@ def test_products_added_later_are_guarded(spark, sf0001, tmp_path):
     assert sales.run_sales_protect_products(spark, str(tmp_path)).isEmpty()
     products.where("product_id = 707").write.mode("append").parquet(path)
     assert sales.run_sales_protect_products(spark, str(tmp_path)).count() == 1
+
+
+def test_changes_of_a_refused_load_are_not_stored(spark, tmp_path):
+    run = Run.open(spark, "codes", str(tmp_path))
+    check = lambda rows: Validation("codes").add("unique", duplicates(rows, ["code"]))
+    offered = spark.createDataFrame([(1, "a"), (2, "a")], "id long, code string")
+    refused = load_table(run, "codes", offered, check)
+    assert {r.code for r in refused.change(run, refused.rows.withColumn("code", F.upper("code"))).collect()} == {"A"}
+    assert not run.warehouse.exists("codes")
+    loaded = load_table(run, "codes", offered.where("id = 1"), check)
+    loaded.change(run, loaded.rows.withColumn("code", F.upper("code")))
+    assert [tuple(r) for r in run.warehouse.read("codes").collect()] == [(1, "A")]
