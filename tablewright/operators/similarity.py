@@ -30,9 +30,14 @@ def similar_texts(texts: DataFrame, column: str, distance: int) -> DataFrame:
     compared, and the work grows with the texts and their similar pairs, not
     with all pairs.  Each text has about length ** distance rests, so this is
     meant for names and codes and for small distances.
+
+    Spark takes the rests to be no larger than the texts.  So the texts are
+    spread over all tasks first, and the join must sort the rests, not broadcast them.
     """
-    rests = texts.select(F.col(column).alias("text"), F.explode(deletions(F.col(column), distance)).alias("rest"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.select(F.col(column).alias("text")).repartition(tasks, "text")
+    rests = spread.select("text", F.explode(deletions(F.col("text"), distance)).alias("rest"))
     hashed = rests.select("text", F.xxhash64("rest").alias("rest"))
-    pairs = hashed.withColumnRenamed("text", "a").join(hashed.withColumnRenamed("text", "b"), "rest").where("a < b")
+    pairs = hashed.withColumnRenamed("text", "a").join(hashed.withColumnRenamed("text", "b").hint("merge"), "rest").where("a < b")
     compared = pairs.select("a", "b").distinct().withColumn("distance", F.levenshtein("a", "b", distance))
     return compared.where(F.col("distance") >= 0)

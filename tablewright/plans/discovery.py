@@ -36,7 +36,8 @@ def similar_names(persons: DataFrame, distance: int) -> DataFrame:
     names = names_borne(persons).checkpoint()
     found = similar_texts(names, "name", distance).select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance")
     for side in ("a", "b"):
-        found = found.join(names.select(F.col("name").alias(f"name_{side}"), F.col("persons").alias(f"persons_{side}")), f"name_{side}")
+        borne = names.select(F.col("name").alias(f"name_{side}"), F.col("persons").alias(f"persons_{side}"))
+        found = found.join(borne.hint("merge"), f"name_{side}")
     return found.select("name_a", "name_b", "persons_a", "persons_b", "distance")
 
 

@@ -4,10 +4,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import discovery
 from tablewright.operators.similarity import similar_texts
-from tablewright.plans.discovery import run_discover_keys, run_persons_similar_names
+from tablewright.plans.discovery import run_discover_keys, run_persons_similar_names, similar_names
 
 
 def edits(a, b):
@@ -27,6 +28,13 @@ def test_similar_texts_match_brute_force(spark, distance):
     assert got == {(*sorted((a, b)), edits(a, b)) for a, b in combinations(names, 2) if edits(a, b) <= distance}
 
 
+def test_similar_names_are_never_broadcast(spark):
+    """The rests of a few short names, made up for the test, are many times larger than the names."""
+    persons = spark.createDataFrame([(n, "Ana", f"Horvat{n}", None) for n in range(20)], "person_id BIGINT, first_name STRING, last_name STRING, modified_at TIMESTAMP_NTZ")
+    plan = similar_names(persons.withColumn("modified_at", F.lit("2014-01-01").cast("timestamp_ntz")), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_similar_names_of_the_register(spark, odd):
     current = {}
     for r in spark.read.parquet(f"{odd}/persons.parquet").collect():
