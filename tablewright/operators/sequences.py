@@ -25,11 +25,15 @@ def running_total(rows: DataFrame, value: str, group: Sequence[str], part: str,
 
 
 def next_known(rows: DataFrame, columns: Sequence[str], group: Sequence[str], part: str, order: Sequence[str]) -> DataFrame:
-    """``rows`` with every NULL in ``columns`` replaced by the next value of its group that is not NULL."""
+    """``rows`` with every NULL in ``columns`` replaced by the next value of its group that is not NULL.
+
+    The windows run backwards and look back: one that looks ahead would read
+    the rest of its part again for every row.
+    """
     key = [*group, part]
-    later = Window.partitionBy(*group).orderBy(part).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*group).orderBy(F.desc(part)).rowsBetween(Window.unboundedPreceding, -1)
     firsts = rows.groupBy(*key).agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in columns])
-    after = firsts.select(*key, *[F.first(c, ignorenulls=True).over(later).alias(f"_next_{c}") for c in columns])
-    onward = Window.partitionBy(*key).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    found = {c: F.coalesce(F.first(c, ignorenulls=True).over(onward), F.col(f"_next_{c}")) for c in columns}
+    after = firsts.select(*key, *[F.last(c, ignorenulls=True).over(later).alias(f"_next_{c}") for c in columns])
+    onward = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    found = {c: F.coalesce(F.last(c, ignorenulls=True).over(onward), F.col(f"_next_{c}")) for c in columns}
     return rows.join(after, key).select(*[found[c].alias(c) if c in found else F.col(c) for c in rows.columns])

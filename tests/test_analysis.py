@@ -89,6 +89,13 @@ def test_sequences_cross_their_parts(spark):
         assert marks[g, n] == next((r[4] for r in own if r[2] >= n and r[4]), None)
 
 
+def test_carried_values_never_read_a_part_again(spark):
+    """A window up to the end of its part reads what is left of it for every row."""
+    df = spark.createDataFrame([(1, 1, 1, None)], "g INT, part INT, n INT, mark STRING")
+    plan = next_known(df, ["mark"], ["g"], "part", ["n"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 # -- customers -------------------------------------------------------------------
 def test_an_order_gets_the_version_of_its_day(spark):
     t = lambda *d: dt.datetime(*d, 15)
