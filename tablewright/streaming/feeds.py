@@ -28,13 +28,17 @@ from tablewright.sources.warehouse import Warehouse
 
 BATCH = "_batch"
 
+#: Bytes of new files in one micro-batch.  Every batch commits the state of all
+#: partitions, so their number must not follow the number of files.
+BATCH_BYTES = 1 << 30
 
-def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_batch: int = 8) -> DataFrame:
+
+def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A raw table's feed folder as a stream with the declared schema.
 
     ``glob`` selects the feed's files inside the folder (for example the
     one file of a table in a folder of tables)."""
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(declared_schema(table)).option("maxBytesPerTrigger", batch_bytes)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
@@ -57,6 +61,8 @@ def run_to_end(updates: DataFrame, warehouse: Warehouse, name: str) -> None:
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
+    # Counting the rows of the state would look up each key once more before it is stored.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(changelog_sink(warehouse, name))

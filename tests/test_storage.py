@@ -1,6 +1,7 @@
 """Warehouse commits, snapshots and streaming restarts."""
 
 import datetime as dt
+import shutil
 import tempfile
 from decimal import Decimal as D
 
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.operators.snapshot import IncompleteSnapshot, apply_diff, diff, export_snapshot, restore_snapshot
+from tablewright.sources.schemas import declared_schema
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming import feeds
 
@@ -92,6 +94,18 @@ def test_stream_restart_counts_each_move_once(spark, scratch):
     assert rows(feeds.stock_levels(spark, f"{feed}/*", wh)) == rows(second)
 
 
+@pytest.mark.parametrize("table, job, log", [
+    ("payments", feeds.payments_daily, "payments_daily"),
+])
+def test_many_small_files_are_one_batch(spark, scratch, table, job, log):
+    spark.createDataFrame([], declared_schema(table)).write.parquet(f"{scratch}/feed/none")
+    for n in range(9):
+        shutil.copytree(f"{scratch}/feed/none", f"{scratch}/feed/{n}")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    job(spark, f"{scratch}/feed/*", wh)
+    assert wh.tokens(log) == {"batch-0"}
+
+
 def test_mismatching_source_is_refused(spark, scratch):
     from tablewright.sources.raw import SchemaMismatch, read_source
 
