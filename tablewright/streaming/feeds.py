@@ -90,7 +90,7 @@ def current(warehouse: Warehouse, name: str, key: Sequence[str], updates: DataFr
     log = compact(warehouse, name, key)
     if log is None:
         return warehouse.spark.createDataFrame([], updates.schema)
-    return latest_version(log, list(key), BATCH).select(*updates.columns)
+    return log.select(*updates.columns)
 
 
 # -- the state updates of each job -------------------------------------------------------

@@ -98,6 +98,7 @@ def test_stream_restart_counts_each_move_once(spark, scratch):
     ("payments", feeds.payments_daily, "payments_daily"),
     ("stock_moves", feeds.stock_levels, "stock_levels"),
     ("class_records", feeds.class_attendance, "presence"),
+    ("bookings", feeds.trip_bookings, "first_bookings"),
 ])
 def test_many_small_files_are_one_batch(spark, scratch, table, job, log):
     spark.createDataFrame([], declared_schema(table)).write.parquet(f"{scratch}/feed/none")
