@@ -16,36 +16,70 @@ ColumnSet = tuple[str, tuple[str, ...]]
 #: Rows of a table that rule out most sets of columns before all rows are read.
 SAMPLE_ROWS = 100_000
 
+#: One in so many values rules out most references before all values are read.
+VALUES_SHARE = 16
+
+#: Repeated values of a table's nearly unique columns that are sent to all tasks at most.
+SHARED_VALUES = 1_000_000
+
 
 def scalar_columns(rows: DataFrame) -> list[str]:
     """Columns that hold single values."""
     return [f.name for f in rows.schema.fields if not isinstance(f.dataType, (ArrayType, MapType, StructType))]
 
 
-def _digest(columns: Iterable[str]):
-    """96 bits that stand for the values of some columns."""
-    names = [f"`{c}`" for c in columns]
-    return F.struct(F.xxhash64(*names).alias("h"), F.hash(*names).alias("g"))
+def _entry(number: int, columns: Iterable[str]):
+    """The number of a set of columns and 96 bits, ``h`` and ``g``, that stand for its values."""
+    names = [F.col(f"`{c}`") for c in columns]
+    return F.struct(F.lit(number).alias("set"), F.xxhash64(*names).alias("h"), F.hash(*names).alias("g"))
 
 
-def _exploded(tables: Mapping[str, DataFrame], sets: list[ColumnSet]) -> DataFrame:
-    """(number of the set, digest of its values) for every row of its table; rows with a NULL in it are left out."""
+def _exploded(tables: Mapping[str, DataFrame], sets: list[ColumnSet], share: int = 1) -> DataFrame:
+    """The entry of each set for every row of its table; rows with a NULL in it are left out.
+
+    With ``share``, only one in so many values is taken, with all rows that hold it.
+    """
     parts = []
     for name, rows in tables.items():
-        own = [(n, columns) for n, (table, columns) in enumerate(sets) if table == name]
-        if own:
-            known = lambda columns: reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in columns])
-            entries = F.array(*[F.when(known(columns), F.struct(F.lit(n).alias("set"), _digest(columns).alias("value"))) for n, columns in own])
-            parts.append(rows.select(F.explode(entries).alias("_e")).where("_e IS NOT NULL").select("_e.*"))
+        entries = []
+        for n, (table, columns) in enumerate(sets):
+            if table == name:
+                names = [F.col(f"`{c}`") for c in columns]
+                taken = reduce(lambda a, b: a & b, [c.isNotNull() for c in names])
+                if share > 1:
+                    taken &= F.pmod(F.xxhash64(*names), F.lit(share)) == 0
+                entries.append(F.when(taken, _entry(n, columns)))
+        if entries:
+            parts.append(rows.select(F.explode(F.array(*entries)).alias("_e")).where("_e IS NOT NULL").select("_e.*"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _repeated(tables: Mapping[str, DataFrame], sets: list[ColumnSet]) -> DataFrame:
+    """The entries that two rows share."""
+    values = _exploded(tables, sets).groupBy("set", "h", "g").agg(F.count(F.lit(1)).alias("rows"))
+    return values.where("rows > 1").select(F.struct("set", "h", "g").alias("shared"))
+
+
 def repeated_sets(tables: Mapping[str, DataFrame], sets: list[ColumnSet]) -> set[ColumnSet]:
     """The sets of columns in which two rows agree."""
     if not sets:
         return set()
-    values = _exploded(tables, sets).groupBy("set", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return {sets[r[0]] for r in values.where("rows > 1").select("set").distinct().collect()}
+    return {sets[r[0]] for r in _repeated(tables, sets).select("shared.set").distinct().collect()}
+
+
+def _sharing(rows: DataFrame, sets: dict[int, ColumnSet], shared: DataFrame) -> DataFrame:
+    """The rows that agree with another one in any of the numbered sets, each once."""
+    entries = F.explode(F.array(*[_entry(n, columns) for n, (_, columns) in sets.items()]))
+    own = F.broadcast(shared.where(F.col("shared.set").isin(list(sets))))
+    found = rows.withColumn("_row", F.monotonically_increasing_id()).select("*", entries.alias("_entry"))
+    return found.join(own, found["_entry"] == own["shared"], "left_semi").dropDuplicates(["_row"]).select(*[f"`{c}`" for c in rows.columns])
+
+
+def _known(rows: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and of values that are not NULL in each column."""
+    columns = scalar_columns(rows)
+    found = rows.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in columns]).first()
+    return found[0], dict(zip(columns, found[1:]))
 
 
 def smallest_keys(tables: Mapping[str, DataFrame], most: int) -> list[ColumnSet]:
@@ -53,17 +87,21 @@ def smallest_keys(tables: Mapping[str, DataFrame], most: int) -> list[ColumnSet]
     rows agree and which contain no smaller such set.
 
     ``tables`` hold each row once.  The sets are tried by size, those of all
-    tables together.  A part of the rows rules out most of them, and only the
-    others are tested on all rows.
+    tables together.  A part of the rows rules out most of them.  Of the others,
+    those that contain a nearly unique set are tested on the rows that agree in
+    it, since no other rows can agree in more columns, and the rest on all rows.
     """
-    counts, candidates, parts = {}, {}, {}
+    candidates, parts, larger = {}, {}, {}
     for name, rows in tables.items():
-        columns = scalar_columns(rows)
-        found = rows.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in columns]).first()
-        counts[name] = found[0]
-        candidates[name] = [c for c, known in zip(columns, found[1:]) if known == found[0] > 0]
-        share = max(1, counts[name] // SAMPLE_ROWS)
-        parts[name] = rows.where(F.pmod(F.xxhash64(*[f"`{c}`" for c in columns]), F.lit(share)) == 0)
+        count, known = _known(rows)
+        candidates[name] = [c for c, n in known.items() if n == count > 0]
+        share = max(1, count // SAMPLE_ROWS)
+        parts[name] = rows
+        if share > 1:
+            larger[name] = rows
+            parts[name] = rows.where(F.pmod(F.xxhash64(*[f"`{c}`" for c in known]), F.lit(share)) == 0).persist()
+    kept = [parts[name] for name in larger]
+    nearly: list[tuple[list[ColumnSet], dict[str, DataFrame]]] = []
     keys: list[ColumnSet] = []
     for size in range(1, most + 1):
         sets = [
@@ -72,38 +110,68 @@ def smallest_keys(tables: Mapping[str, DataFrame], most: int) -> list[ColumnSet]
             for columns in combinations(names, size)
             if not any(table == name and set(key) <= set(columns) for table, key in keys)
         ]
-        for rows in (parts, tables):
-            repeated = repeated_sets(rows, sets)
-            sets = [one for one in sets if one not in repeated]
-        keys += sets
+        repeated = repeated_sets(parts, sets)
+        left = [one for one in sets if one[0] in larger and one not in repeated]
+        for unique, sharing in nearly:
+            within = [one for one in left if any(one[0] == table and set(columns) <= set(one[1]) for table, columns in unique)]
+            repeated |= repeated_sets(sharing, within)
+            left = [one for one in left if one not in within]
+        if left:
+            shared = _repeated(larger, left).persist()
+            kept.append(shared)
+            counts = dict(shared.groupBy("shared.set").count().collect())
+            repeated |= {left[n] for n in counts}
+            few: dict[str, dict[int, ColumnSet]] = {}
+            total = dict.fromkeys(larger, 0)
+            for n in sorted(counts, key=counts.get):
+                total[left[n][0]] += counts[n]
+                if size < most and total[left[n][0]] <= SHARED_VALUES:
+                    few.setdefault(left[n][0], {})[n] = left[n]
+            sharing = {name: _sharing(larger[name], own, shared).persist() for name, own in few.items()}
+            kept += sharing.values()
+            nearly.append(([one for own in few.values() for one in own.values()], sharing))
+        keys += [one for one in sets if one not in repeated]
+    for rows in kept:
+        rows.unpersist()
     return keys
 
 
+def _matched(tables: Mapping[str, DataFrame], columns: list[ColumnSet], keys: list[ColumnSet], share: int = 1) -> dict[tuple[ColumnSet, ColumnSet | None], int]:
+    """Rows of each column whose value is in each of the keys, and under None all its rows with a value.
+
+    Each value becomes one row with its count in every column, so that the
+    values are sorted out among the tasks only once.  ``share`` is that of
+    :func:`_exploded`.
+    """
+    sets = list(dict.fromkeys([*columns, *keys]))
+    counts = [f"in_{n}" for n in range(len(sets))]
+    values = _exploded(tables, sets, share).groupBy("h", "g").agg(*[F.count(F.when(F.col("set") == n, 1)).alias(c) for n, c in enumerate(counts)])
+    totals = [F.sum(c).alias(c) for c in counts]
+    held = F.array(F.lit(True), *[F.col(counts[sets.index(key)]) > 0 for key in keys])
+    alike = values.groupBy(held.alias("held")).agg(*totals)
+    by_key = alike.select(F.posexplode("held").alias("key", "is_held"), *counts).where("is_held").groupBy("key").agg(*totals)
+    return {(column, [None, *keys][r["key"]]): r[counts[n]] for r in by_key.collect() for n, column in enumerate(sets)}
+
+
 def references(tables: Mapping[str, DataFrame], keys: list[ColumnSet], least: float) -> list[tuple[str, str, str, str, float]]:
     """(table, column, parent, its key column, share) where at least the share
     ``least`` of the known values are in a one-column key of another table
     and of the same type.
 
-    All values are read once and grouped across the tables; a group holds at
-    most one row for each column.
+    Columns are compared by type.  A part of the values, with all their rows,
+    rules out the pairs that miss too many rows there already, and only the
+    columns of the others are compared in all values.
     """
-    kind = {(name, c): rows.schema[c].dataType.simpleString() for name, rows in tables.items() for c in scalar_columns(rows)}
-    parents = {(table, columns[0]) for table, columns in keys if len(columns) == 1}
-    types = {kind[parent] for parent in parents}
-    sets: list[ColumnSet] = [(name, (c,)) for (name, c), of in kind.items() if of in types]
-    if not sets:
-        return []
-    is_key = F.array(*[F.lit((name, c) in parents) for name, (c,) in sets])
-    values = _exploded(tables, sets).groupBy("value", "set").agg(F.count(F.lit(1)).alias("rows"))
-    met = values.groupBy("value").agg(F.collect_list(F.struct("set", "rows")).alias("held"))
-    pairs = met.select("held", F.explode("held").alias("child")).select(
-        F.col("child.set").alias("child"), F.col("child.rows").alias("rows"), F.explode(F.filter("held", lambda h: F.get(is_key, h["set"]))).alias("key")
-    )
-    matched = {(r[0], r[1]): r[2] for r in pairs.groupBy("child", "key.set").agg(F.sum("rows")).collect()}
-    known = {r[0]: r[1] for r in values.groupBy("set").agg(F.sum("rows")).collect()}
+    known = {(name, (c,)): n for name, rows in tables.items() for c, n in _known(rows)[1].items() if n}
+    kind = {(name, (c,)): tables[name].schema[c].dataType.simpleString() for name, (c,) in known}
     found = []
-    for (child, parent), rows in matched.items():
-        (table, (column,)), (other, (key,)) = sets[child], sets[parent]
-        if table != other and kind[table, column] == kind[other, key] and rows >= least * known[child]:
-            found.append((table, column, other, key, rows / known[child]))
+    for of in sorted({kind[key] for key in keys if len(key[1]) == 1}):
+        parents = [key for key in keys if kind.get(key) == of]
+        pairs = [(column, key) for column in known for key in parents if kind[column] == of and column[0] != key[0]]
+        for share in (VALUES_SHARE, 1):
+            if pairs:
+                rows = _matched(tables, list(dict.fromkeys(c for c, _ in pairs)), list(dict.fromkeys(k for _, k in pairs)), share)
+                missed = {(c, k): (rows.get((c, None)) or 0) - (rows.get((c, k)) or 0) for c, k in pairs}
+                pairs = [(c, k) for c, k in pairs if known[c] - missed[c, k] >= least * known[c]]
+        found += [(c[0], *c[1], k[0], *k[1], (known[c] - missed[c, k]) / known[c]) for c, k in pairs if missed[c, k] < known[c]]
     return found

@@ -74,3 +74,19 @@ def test_keys_and_references_match_brute_force(spark, monkeypatch, sample):
     found = {r[:4]: r[4] for r in discovery.references(tables, keys, 0.5)}
     assert found == {("left", "a", "right", "k"): 0.5, ("left", "b", "right", "k"): 0.5, ("left", "c", "right", "k"): 0.5, ("left", "d", "right", "k"): 0.5,
                      ("right", "k", "left", "a"): 0.6, ("right", "t", "left", "a"): 1.0}
+
+
+def test_columns_beside_a_nearly_unique_one_are_tested_on_few_rows(spark, monkeypatch):
+    """Rows 0 and 1 share their number, so only they can agree in it and another column."""
+    read, explode = {}, discovery._exploded
+
+    def counted(tables, sets, *share):
+        for name, columns in sets:
+            read[columns] = max(read.get(columns, 0), tables[name].count())
+        return explode(tables, sets, *share)
+
+    monkeypatch.setattr(discovery, "SAMPLE_ROWS", 20)
+    monkeypatch.setattr(discovery, "_exploded", counted)
+    rows = spark.range(2000).selectExpr("greatest(id, 1) AS number", "id % 2 AS side", "id % 3 DIV 2 AS other")
+    assert discovery.smallest_keys({"rows": rows}, 2) == [("rows", ("number", "side"))]
+    assert read["number",] == 2000 and read["number", "side"] < 100
