@@ -32,6 +32,10 @@ BATCH = "_batch"
 #: partitions, so their number must not follow the number of files.
 BATCH_BYTES = 1 << 30
 
+#: Most partitions of a stream's state.  Every task reports a figure for each of them
+#: to Spark's driver, so what is sent in a batch grows with their square.
+STATE_PARTITIONS = 100
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A raw table's feed folder as a stream with the declared schema.
@@ -55,7 +59,8 @@ def changelog_sink(warehouse: Warehouse, name: str) -> Callable[[DataFrame, int]
 
 def run_to_end(updates: DataFrame, warehouse: Warehouse, name: str) -> None:
     """Process everything available in the feed, then stop.  A rerun with
-    the same warehouse resumes from the checkpoint."""
+    the same warehouse resumes from the checkpoint, with the partitions of
+    its first run."""
     spark = updates.sparkSession
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
@@ -63,13 +68,18 @@ def run_to_end(updates: DataFrame, warehouse: Warehouse, name: str) -> None:
     )
     # Counting the rows of the state would look up each key once more before it is stored.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(changelog_sink(warehouse, name))
         .option("checkpointLocation", warehouse.table_path(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        query = writer.start()  # keeps the settings of this moment
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
 
 

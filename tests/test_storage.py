@@ -1,6 +1,7 @@
 """Warehouse commits, snapshots and streaming restarts."""
 
 import datetime as dt
+import os
 import shutil
 import tempfile
 from decimal import Decimal as D
@@ -109,6 +110,22 @@ def test_many_small_files_are_one_batch(spark, scratch, table, job, log):
     assert wh.tokens(log) == {"batch-0"}
 
 
+@pytest.mark.parametrize("table, job, log", [
+    ("stock_moves", feeds.stock_levels, "stock_levels"),
+])
+def test_state_partitions_do_not_follow_the_session(spark, scratch, table, job, log):
+    spark.createDataFrame([], declared_schema(table)).write.parquet(f"{scratch}/feed")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "120")
+    try:
+        job(spark, f"{scratch}/feed", Warehouse(spark, f"{scratch}/wh"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "120"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stores = [s for s in os.listdir(f"{scratch}/wh/_checkpoints/{log}/state/0") if s.isdigit()]
+    assert len(stores) == 100
+
+
 def test_mismatching_source_is_refused(spark, scratch):
     from tablewright.sources.raw import SchemaMismatch, read_source
 
