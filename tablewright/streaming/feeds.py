@@ -33,8 +33,9 @@ BATCH = "_batch"
 BATCH_BYTES = 1 << 30
 
 #: Most partitions of a stream's state.  Every task reports a figure for each of them
-#: to Spark's driver, so what is sent in a batch grows with their square.
-STATE_PARTITIONS = 100
+#: to Spark's driver, so what is sent in a batch grows with their square.  A full batch
+#: gives each of them 32 MB of new files.
+STATE_PARTITIONS = 32
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -124,7 +124,7 @@ def test_state_partitions_do_not_follow_the_session(spark, scratch, table, job,
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     stores = [s for s in os.listdir(f"{scratch}/wh/_checkpoints/{log}/state/0") if s.isdigit()]
-    assert len(stores) == 100
+    assert len(stores) == 32
 
 
 def test_mismatching_source_is_refused(spark, scratch):
