@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import join_or_null, trimmed
-from tablewright.operators.discovery import references, smallest_keys
+from tablewright.operators.discovery import known_values, references, smallest_keys
 from tablewright.operators.similarity import similar_texts
 from tablewright.operators.versions import current_persons
 from tablewright.plans.common import Run
@@ -19,9 +19,10 @@ def run_discover_keys(spark: SparkSession, source_dir: str, most_columns: int =
     """Smallest keys of all tables, and columns that refer to them, chance finds included."""
     run = Run.open(spark, "discovery", source_dir)
     tables = {name: run.warehouse.stage(f"distinct/{name}", run.source(name).distinct())[1] for name in ALL_TABLES}
-    keys = smallest_keys(tables, most_columns)
+    known = known_values(tables)
+    keys = smallest_keys(tables, most_columns, known)
     found = [("key", table, ",".join(columns), None, None, None) for table, columns in keys]
-    found += [("reference", *reference) for reference in references(tables, keys, least_matched)]
+    found += [("reference", *reference) for reference in references(tables, keys, least_matched, known)]
     return spark.createDataFrame(found, KEY_SCHEMA)
 
 

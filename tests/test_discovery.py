@@ -90,3 +90,33 @@ def test_columns_beside_a_nearly_unique_one_are_tested_on_few_rows(spark, monkey
     rows = spark.range(2000).selectExpr("greatest(id, 1) AS number", "id % 2 AS side", "id % 3 DIV 2 AS other")
     assert discovery.smallest_keys({"rows": rows}, 2) == [("rows", ("number", "side"))]
     assert read["number",] == 2000 and read["number", "side"] < 100
+
+
+def test_few_rows_rule_out_most_sets(spark, monkeypatch):
+    read, explode = {}, discovery._exploded
+
+    def counted(tables, sets, *share):
+        for name, columns in sets:
+            read[columns] = max(read.get(columns, 0), tables[name].count())
+        return explode(tables, sets, *share)
+
+    monkeypatch.setattr(discovery, "FIRST_ROWS", 20)
+    monkeypatch.setattr(discovery, "_exploded", counted)
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS side", "id % 3 AS other")
+    assert discovery.smallest_keys({"rows": rows}, 2) == [("rows", ("id",))]
+    assert read["id",] == 2000 and max(read["side",], read["other",], read["side", "other"]) < 100
+
+
+def test_columns_of_all_types_are_compared_together(spark, monkeypatch):
+    """Days have the hashes of their numbers, but only columns of the same type are compared."""
+    passes, explode = [], discovery._exploded
+    monkeypatch.setattr(discovery, "_exploded", lambda tables, sets, *share: passes.append(share) or explode(tables, sets, *share))
+    days = "date_add(DATE '1970-01-01', n) AS day"
+    tables = {
+        "parent": spark.range(40).selectExpr("CAST(id AS INT) AS n").selectExpr("n", days, "CAST(n AS STRING) AS code"),
+        "child": spark.range(80).selectExpr("CAST(id DIV 2 AS INT) AS n", "id").selectExpr("IF(n = 0, NULL, n) AS n", days, "IF(n < 20, CAST(n AS STRING), NULL) AS code", "CAST(NULL AS STRING) AS empty"),
+    }
+    keys = [("parent", ("n",)), ("parent", ("day",)), ("parent", ("code",))]
+    found = discovery.references(tables, keys, 0.98)
+    assert sorted(found) == [("child", c, "parent", c, 1.0) for c in ("code", "day", "n")]
+    assert len(passes) == 2
