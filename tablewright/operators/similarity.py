persons_similar_names: send short numbers instead of names to compare them

Symptom: persons_similar_names shuffled far more than it read.
Evidence: Each name has over a hundred rests with characters left out, and each went through the shuffle with the whole name and a 64-bit hash. Whole person rows were sorted out only to find the current names.
Fix: Number the names and send the numbers with 40-bit hashes; look up the names only of the pairs that were found, which are compared as before. Read only the columns that make up the names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 543 -> 512 s, shuffle 1.91 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 438 MB; at 6 GB of input CPU 684 -> 654 s, shuffle 3.61 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 505 MB; with hot keys, at 1 GB of input CPU 545 -> 461 s, shuffle 1.86 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.03 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 505 MB.

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Different hashes of rests.  Rests that share one by chance cost a comparison, so
+#: shorter hashes than those of 64 bits will do, and there is less to send.
+REST_HASHES = 2**40
+
+
 def _without(text: Column, place: Column) -> Column:
     """``text`` without the character at ``place``."""
     return F.concat(text.substr(F.lit(1), place - 1), text.substr(place + 1, F.length(text)))
@@ -21,7 +26,7 @@ def deletions(text: Column, most: int) -> Column:
     return found
 
 
-def similar_texts(texts: DataFrame, column: str, distance: int) -> DataFrame:
+def similar_texts(texts: DataFrame, column: str, distance: int, number: str | None = None) -> DataFrame:
     """Pairs of different texts at most ``distance`` edits apart: ``a`` before ``b``, and their distance.
 
     ``texts`` holds each text once.  If so few insertions, deletions and
@@ -31,13 +36,20 @@ def similar_texts(texts: DataFrame, column: str, distance: int) -> DataFrame:
     with all pairs.  Each text has about length ** distance rests, so this is
     meant for names and codes and for small distances.
 
+    Every rest is sent to other tasks with its text.  If the stored column
+    ``number`` has a number of each text's own, that is sent instead, which is
+    shorter, and only the texts of the pairs that were found are looked up.
+
     Spark takes the rests to be no larger than the texts.  So the texts are
     spread over all tasks first, and the join must sort the rests, not broadcast them.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.select(F.col(column).alias("text")).repartition(tasks, "text")
-    rests = spread.select("text", F.explode(deletions(F.col("text"), distance)).alias("rest"))
-    hashed = rests.select("text", F.xxhash64("rest").alias("rest"))
-    pairs = hashed.withColumnRenamed("text", "a").join(hashed.withColumnRenamed("text", "b").hint("merge"), "rest").where("a < b")
-    compared = pairs.select("a", "b").distinct().withColumn("distance", F.levenshtein("a", "b", distance))
-    return compared.where(F.col("distance") >= 0)
+    own = texts.select(F.col(number or column).alias("own"), F.col(column).alias("text"))
+    rests = own.repartition(tasks, "own").select("own", F.explode(deletions(F.col("text"), distance)).alias("rest"))
+    hashed = rests.select("own", F.pmod(F.xxhash64("rest"), F.lit(REST_HASHES)).alias("rest"))
+    pairs = hashed.withColumnRenamed("own", "a").join(hashed.withColumnRenamed("own", "b").hint("merge"), "rest").where("a < b").select("a", "b").distinct()
+    if number:
+        for side in ("a", "b"):
+            pairs = pairs.join(own.withColumnRenamed("own", side).hint("merge"), side).drop(side).withColumnRenamed("text", f"text_{side}")
+        pairs = pairs.select(F.least("text_a", "text_b").alias("a"), F.greatest("text_a", "text_b").alias("b"))
+    return pairs.withColumn("distance", F.levenshtein("a", "b", distance)).where(F.col("distance") >= 0)

@@ -29,13 +29,14 @@ def run_discover_keys(spark: SparkSession, source_dir: str, most_columns: int =
 def names_borne(persons: DataFrame) -> DataFrame:
     """Full names of the current persons in lower case and with single spaces, and how many bear each."""
     full = F.regexp_replace(trimmed(F.lower(join_or_null(["first_name", "last_name"], " "))), r"\s+", " ")
-    return current_persons(persons).select(full.alias("name")).where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("persons"))
+    named = persons.select("person_id", "modified_at", "first_name", "last_name")
+    return current_persons(named).select(full.alias("name")).where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("persons"))
 
 
 def similar_names(persons: DataFrame, distance: int) -> DataFrame:
     """Pairs of different names at most ``distance`` characters apart, with the people who bear each."""
-    names = names_borne(persons).checkpoint()
-    found = similar_texts(names, "name", distance).select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance")
+    names = names_borne(persons).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    found = similar_texts(names, "name", distance, "number").select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance")
     for side in ("a", "b"):
         borne = names.select(F.col("name").alias(f"name_{side}"), F.col("persons").alias(f"persons_{side}"))
         found = found.join(borne.hint("merge"), f"name_{side}")

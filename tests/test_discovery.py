@@ -6,9 +6,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import discovery
+from tablewright.operators import discovery, similarity
 from tablewright.operators.similarity import similar_texts
-from tablewright.plans.discovery import run_discover_keys, run_persons_similar_names, similar_names
+from tablewright.plans.discovery import names_borne, run_discover_keys, run_persons_similar_names, similar_names
 
 
 def edits(a, b):
@@ -28,6 +28,21 @@ def test_similar_texts_match_brute_force(spark, distance):
     assert got == {(*sorted((a, b)), edits(a, b)) for a, b in combinations(names, 2) if edits(a, b) <= distance}
 
 
+@pytest.mark.parametrize("hashes", [50, similarity.REST_HASHES])
+def test_numbered_texts_match_brute_force(spark, monkeypatch, hashes):
+    """Names made up for the test; rests that share a hash by chance change nothing, nor does the order of the numbers."""
+    monkeypatch.setattr(similarity, "REST_HASHES", hashes)
+    names = ["", "ana kovač", "anna kovac", "ana kovac", "an kova", "🙂 li", "li", "marko horvat", "mrako horvat", "horvat marko"]
+    texts = spark.createDataFrame([(n, 7 * k % 10) for k, n in enumerate(names)], "name STRING, number BIGINT")
+    got = [tuple(r) for r in similar_texts(texts, "name", 2, "number").collect()]
+    assert sorted(got) == sorted((*sorted((a, b)), edits(a, b)) for a, b in combinations(names, 2) if edits(a, b) <= 2)
+
+
+def test_only_names_and_versions_are_sorted_out(spark, odd):
+    plan = names_borne(spark.read.parquet(f"{odd}/persons.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "last_name" in plan and "phones" not in plan
+
+
 def test_similar_names_are_never_broadcast(spark):
     """The rests of a few short names, made up for the test, are many times larger than the names."""
     persons = spark.createDataFrame([(n, "Ana", f"Horvat{n}", None) for n in range(20)], "person_id BIGINT, first_name STRING, last_name STRING, modified_at TIMESTAMP_NTZ")
