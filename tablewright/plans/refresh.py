@@ -67,9 +67,11 @@ TABLES = {
 def offered_rows(run: Run, feeds: Mapping[str, DataFrame], subjects: DataFrame) -> dict[str, DataFrame]:
     """Valid rows of a delivery by the table that they are for; the others are stored with their reason."""
     payments = run.screened("transactions", check_payments(feeds["payments"], run.source("accounts")))
-    bookings = run.screened("bookings", check_bookings(feeds["bookings"], run.source("persons"), run.source("trips")))
+    persons = run.source("persons").select("person_id").distinct().persist()
+    bookings = run.screened("bookings", check_bookings(feeds["bookings"], persons, run.source("trips")))
     records = feeds["class_records"]
-    grades = run.screened("grades", check_grades(records, run.source("persons"), subjects), records.columns)
+    grades = run.screened("grades", check_grades(records, persons, subjects), records.columns)
+    persons.unpersist()
     return {
         "transactions": transactions_of(payments),
         "bookings": bookings.select(*BOOKING_COLUMNS),
@@ -82,7 +84,8 @@ def apply_delivery(run: Run, feeds: Mapping[str, DataFrame], subjects: DataFrame
     """Bring all stored tables up to date with a delivery and return them.
 
     The stock keeps the ids of the moves that it holds, and both change in one
-    commit, so that a move counts once, however often it is delivered.
+    commit, so that a move counts once, however often it is delivered.  The
+    delivered moves are kept meanwhile, since rejects, stock and ids need them.
     """
     wh, stored = run.warehouse, {}
     for name, rows in offered_rows(run, feeds, subjects).items():
@@ -91,13 +94,17 @@ def apply_delivery(run: Run, feeds: Mapping[str, DataFrame], subjects: DataFrame
         stored[name] = rule.content(wh.write(name, merge_first(known, rows, rule.key, rule.order, rule.latest)))
     stock = wh.read("stock") if wh.exists("stock") else initial_stock(run.source("products"))
     moves, unmatched = matched_moves(stock, once_per_key(feeds["stock_moves"], "move_id"))
+    kept = [moves.persist()]
     run.report("stock.rejected", unmatched.withColumn("reason", F.lit("unknown_warehouse_or_product")))
     ids = moves.select("move_id")
     if wh.exists("stock_moves"):
         held = wh.read("stock_moves")
-        moves = moves.join(held, "move_id", "left_anti")
+        moves = moves.join(held, "move_id", "left_anti").persist()
+        kept.append(moves)
         ids = held.unionByName(moves.select("move_id"))
     stored["stock"] = wh.write_many({"stock": adjust_stock(stock, moves), "stock_moves": ids})["stock"]
+    for rows in kept:
+        rows.unpersist()
     return stored
 
 

@@ -36,6 +36,20 @@ def test_deliveries_in_any_order_equal_one_run(spark, odd, tmp_path, parts):
         assert_same(stored[name], con, sql)
 
 
+def test_delivered_moves_are_computed_once(spark, odd, tmp_path, monkeypatch):
+    plans, report = {}, Run.report
+
+    def planned(run, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return report(run, name, rows)
+
+    monkeypatch.setattr(Run, "report", planned)
+    run = Run(spark, odd, Warehouse(spark, str(tmp_path)))
+    feeds = {name: run.source(name) for name in refresh.ARRIVAL}
+    refresh.apply_delivery(run, feeds, load_subjects_rows(run.source("class_records")))
+    assert "InMemoryTableScan" in plans["stock.rejected"]
+
+
 def test_refresh_counts_new_and_changed_rows(spark, sf001):
     got = {r.table: r for r in refresh.run_refresh_tables(spark, sf001, dt.datetime(2014, 1, 1)).collect()}
     con = duck(sf001)
